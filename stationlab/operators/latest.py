@@ -113,6 +113,8 @@ class LatestReadings:
         snapshot, covered = self._snapshot()
         parts = [self.spark.read.parquet(f"{self.path}/batches/{b}") for b in self._list("batches") if b not in covered]
         if snapshot is not None:
+            if not parts:
+                return self.spark.read.parquet(snapshot).select(*CURRENT_COLUMNS)
             parts.append(self.spark.read.parquet(snapshot))
         if not parts:
             return self.spark.createDataFrame(

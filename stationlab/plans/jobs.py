@@ -20,15 +20,11 @@ from stationlab.plans import readings as reading_queries
 from stationlab.plans import sql
 from stationlab.schemas import INGESTED_COLUMNS, READING_FIELDS, LAYOUTS
 from stationlab.session import work_dir
-from stationlab.sinks.files import read_csv_text, write_csv, write_partitioned
+from stationlab.sinks.files import read_csv_text, write_csv
 from stationlab.sources import tables
 from stationlab.sources.daily import ingest_readings
 from stationlab.sources.fixed_width import parse_with_checks
 
-# Tasks writing each year of the observation table; adaptive execution
-# merges buckets that turn out small.
-FILES_PER_YEAR = 16
-
 CLEAN = "clean"
 QUARANTINE = "quarantine"
 
@@ -48,25 +44,19 @@ class IngestOutput:
         return f"{self.root}/status={QUARANTINE}"
 
 
-def run_daily_ingest(raw: DataFrame, output: str, files_per_year: int = FILES_PER_YEAR) -> IngestOutput:
+def run_daily_ingest(raw: DataFrame, output: str) -> IngestOutput:
     """Type and validate raw readings and write them in one pass over the input.
 
     Clean rows land in ``<output>/status=clean``, a table partitioned by
     year; rows with a problem land in ``<output>/status=quarantine``. A rerun
-    overwrites both. Rows are shuffled on (status, year, hash bucket) so a
-    year is written by a bounded number of tasks and a busy station is
-    spread across them.
+    overwrites both. The rebalance hint lets adaptive execution cut each
+    (status, year) into evenly sized files: small years are merged into one
+    task and a large year, or a busy station, is split across several.
     """
     typed = ingest_readings(raw).withColumn(
         "status", F.when(F.col("problem").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
     )
-    bucket = F.pmod(F.xxhash64("station_id", "obs_date", "element", "loaded_at"), F.lit(files_per_year))
-    (
-        typed.repartition(F.col("status"), F.col("year"), bucket)
-        .write.mode("overwrite")
-        .partitionBy("status", "year")
-        .parquet(output)
-    )
+    typed.hint("rebalance", "status", "year").write.mode("overwrite").partitionBy("status", "year").parquet(output)
     return IngestOutput(output)
 
 

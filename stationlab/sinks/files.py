@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", header: bool = False) -> str:
@@ -19,6 +18,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", header: boo
         .option("header", str(header).lower())
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
     return path
@@ -27,28 +28,21 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", header: boo
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read a headerless CSV export back with every column as text, empty as NULL."""
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return spark.read.schema(schema).option("header", "false").csv(path)
-
-
-def write_partitioned(
-    df: DataFrame,
-    path: str,
-    partition_col: str,
-    files_per_partition: int = 1,
-    spread_cols: Sequence[str] = (),
-    mode: str = "overwrite",
-) -> str:
-    """Write a Parquet table partitioned by one column.
-
-    Rows are shuffled on (partition value, spread bucket) so each partition
-    value is written by ``files_per_partition`` tasks: no task writes a file
-    for every partition value, and a large value is split across tasks by a
-    hash of ``spread_cols``. Adaptive execution merges small buckets.
+    return (
+        spark.read.schema(schema)
+        .option("header", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+
+
+def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], mode: str = "overwrite") -> str:
+    """Write a Parquet table partitioned by columns, with evenly sized files.
+
+    The rebalance hint shuffles on the partition columns and lets adaptive
+    execution merge small partitions and split large ones, so no task
+    writes a file for every partition value and no value lands in one task.
     """
-    if files_per_partition > 1 and spread_cols:
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread_cols]), F.lit(files_per_partition))
-        shaped = df.repartition(F.col(partition_col), bucket)
-    else:
-        shaped = df.repartition(F.col(partition_col))
-    shaped.write.mode(mode).partitionBy(partition_col).parquet(path)
+    df.hint("rebalance", *partition_cols).write.mode(mode).partitionBy(*partition_cols).parquet(path)
     return path
