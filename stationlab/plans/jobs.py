@@ -210,27 +210,27 @@ def arrival_cuts(raw: DataFrame, batches: int) -> list:
     if batches <= 1:
         return []
     fractions = [i / batches for i in range(1, batches)]
-    micros = raw.agg(F.percentile_approx(F.unix_micros("loaded_at"), fractions, 1000).alias("q")).first()["q"]
-    return sorted(set(micros or []))
+    cuts = raw.agg(F.percentile_approx("loaded_at", fractions, 1000).alias("q")).first()["q"]
+    return sorted(set(cuts or []))
 
 
 def run_latest_upsert(spark: SparkSession, raw: DataFrame, path: str, batches: int = 4) -> LatestReadings:
     """Merge the dated readings into a current-readings table in batches of arrival time.
 
-    Each batch is one upsert; the table is compacted at the end.
+    Each batch is one upsert; the table is compacted at the end. Batches are
+    plain comparisons on ``loaded_at``, so they reach the Parquet scan and
+    skip row groups of an archive stored in arrival order.
     """
     table = LatestReadings(spark, path)
-    rows = dated_readings(raw)
     cuts = arrival_cuts(raw, batches)
     bounds = [None, *cuts, None]
-    arrival = F.unix_micros("loaded_at")
     for i, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:])):
         test = F.lit(True)
         if lo is not None:
-            test = test & (arrival >= F.lit(lo))
+            test = test & (F.col("loaded_at") >= F.lit(lo))
         if hi is not None:
-            test = test & (arrival < F.lit(hi))
-        table.upsert(rows.where(test), f"batch-{i:04d}")
+            test = test & (F.col("loaded_at") < F.lit(hi))
+        table.upsert(dated_readings(raw.where(test)), f"batch-{i:04d}")
     table.compact()
     return table
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationlab.operators import climate
 from stationlab.operators import inventory as inv
 from stationlab.operators import observations as obs
 from stationlab.operators import stations as st
@@ -323,3 +324,41 @@ LEFT JOIN summary m ON s.station_id = m.station_id
 LEFT JOIN ({sql.DAILY_TYPED}) d ON s.station_id = d.station_id
 """
 
+
+
+_CLEAN_CURRENT_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY station_id, obs_date, element
+    ORDER BY loaded_at DESC, value DESC NULLS LAST, measurement_flag DESC NULLS LAST, quality_flag DESC NULLS LAST,
+             source_flag DESC NULLS LAST, obs_time DESC NULLS LAST) AS rn
+  FROM ({sql.DAILY_TYPED}) WHERE obs_date IS NOT NULL
+) WHERE rn = 1 AND quality_flag IS NULL AND value IS NOT NULL
+"""
+
+
+def temperature_range_by_station_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and year: days with both TMAX and TMIN, and the mean daily temperature range."""
+    return climate.daily_temperature_range(tables.raw_daily(spark, root))
+
+
+TEMPERATURE_RANGE_BY_STATION_YEAR_SQL = f"""
+WITH days AS (
+  SELECT station_id, obs_date, max(value) FILTER (WHERE element = 'TMAX') AS tmax,
+         max(value) FILTER (WHERE element = 'TMIN') AS tmin
+  FROM ({_CLEAN_CURRENT_SQL}) WHERE element IN ('TMAX', 'TMIN') GROUP BY station_id, obs_date
+)
+SELECT station_id, CAST(year(obs_date) AS INTEGER) AS year, count(*) AS day_count, avg(tmax - tmin) AS mean_range
+FROM days WHERE tmax IS NOT NULL AND tmin IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def annual_precipitation_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and year: total precipitation and days reported, from clean current readings."""
+    return climate.annual_precipitation(tables.raw_daily(spark, root))
+
+
+ANNUAL_PRECIPITATION_TOTALS_SQL = f"""
+SELECT station_id, CAST(year(obs_date) AS INTEGER) AS year, count(*) AS day_count, sum(value) AS total_precipitation
+FROM ({_CLEAN_CURRENT_SQL}) WHERE element = 'PRCP' GROUP BY 1, 2
+"""

@@ -34,6 +34,8 @@ CASES = [
     (readings.daily_head, readings.DAILY_HEAD_SQL),
     (readings.late_arrival_report, readings.LATE_ARRIVAL_REPORT_SQL),
     (readings.daily_validation_report, readings.DAILY_VALIDATION_REPORT_SQL),
+    (readings.temperature_range_by_station_year, readings.TEMPERATURE_RANGE_BY_STATION_YEAR_SQL),
+    (readings.annual_precipitation_totals, readings.ANNUAL_PRECIPITATION_TOTALS_SQL),
     (metadata.stations_scan, metadata.STATIONS_SCAN_SQL),
     (metadata.countries_scan, metadata.COUNTRIES_SCAN_SQL),
     (metadata.states_scan, metadata.STATES_SCAN_SQL),
