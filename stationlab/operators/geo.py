@@ -34,6 +34,14 @@ FINEST_LEVEL = 40
 # Stations per bucket when all pairs of a set are listed.
 PAIR_BUCKET_ROWS = 2_000
 
+# Levels up to here have cells of side s >= 8·2^-9. A cell meeting the unit
+# sphere lies in the shell of radii 1 ± √3·s, so a level has at most
+# 8π√3/s² of them: fewer than 250,000 over all these levels together,
+# whatever the data. Their counts may therefore be broadcast; they are also
+# the cells holding many points each, which a shuffle join would send to
+# few tasks.
+COARSE_LEVEL = 9
+
 _NEIGHBOURS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
 
@@ -213,6 +221,11 @@ def closest_pairs(stations: DataFrame, group_cols: Sequence[str] = ("country_cod
     shared = cells.groupBy(*keys, "level", "cx", "cy", "cz").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
     scale = shared.groupBy(*keys).agg((F.max("level") - 1).alias("search_level"))
     scaled = pts.join(broadcast_if_small(scale), keys)
+    return _closest_within(scaled, keys)
+
+
+def _closest_within(scaled: DataFrame, keys: list[str]) -> DataFrame:
+    """The closest positive pair per group, searching each point's 27 cells at its ``search_level``."""
     own = scaled.select(*keys, "rep", "latitude", "longitude", F.col("search_level").alias("level"), *_cell(F.col("search_level")))
     around = _neighbour_cells(scaled, [*keys, "rep", "latitude", "longitude"], F.col("search_level")).select(
         *keys,
@@ -229,15 +242,28 @@ def closest_pairs(stations: DataFrame, group_cols: Sequence[str] = ("country_cod
     candidates = pairs.select(
         *keys, dist.alias("distance_m"), F.col("rep").alias("station_a"), F.col("rep_b").alias("station_b")
     ).where(F.col("distance_m") > 0)
-    best = candidates.groupBy(*keys).agg(F.min(F.struct("distance_m", "station_a", "station_b")).alias("best"))
+    if keys:
+        best = candidates.groupBy(*keys).agg(F.min(F.struct("distance_m", "station_a", "station_b")).alias("best"))
+    else:
+        best = candidates.agg(F.min(F.struct("distance_m", "station_a", "station_b")).alias("best")).where(
+            F.col("best").isNotNull()
+        )
     return best.select(*keys, "best.station_a", "best.station_b", "best.distance_m")
 
 
 def closest_pair(stations: DataFrame, finest: int = FINEST_LEVEL) -> DataFrame:
-    """The two stations of a set closest together at a positive distance (zero or one row)."""
-    return closest_pairs(stations.withColumn("all_stations", F.lit(0)), ("all_stations",), finest).drop(
-        "all_stations"
-    )
+    """The two stations of a set closest together at a positive distance (zero or one row).
+
+    The search scale of a single set is one number, computed first and used
+    as a literal.
+    """
+    pts = _with_vector(_distinct_points(stations, []))
+    cells = _level_cells(pts, ["rep"], finest)
+    shared = cells.groupBy("level", "cx", "cy", "cz").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+    top = shared.agg(F.max("level").alias("top")).first()["top"]
+    if top is None:
+        return stations.sparkSession.createDataFrame([], "station_a string, station_b string, distance_m double")
+    return _closest_within(pts.withColumn("search_level", F.lit(int(top) - 1)), [])
 
 
 def nearest_stations(stations: DataFrame, finest: int = FINEST_LEVEL) -> DataFrame:
@@ -268,13 +294,15 @@ def nearest_stations(stations: DataFrame, finest: int = FINEST_LEVEL) -> DataFra
     )
     # Stations alone at their coordinates: grid search over distinct coordinates.
     cells = _level_cells(points, ["rep", "latitude", "longitude"], finest)
-    counts = cells.groupBy("level", "cx", "cy", "cz").agg(F.count(F.lit(1)).alias("n"))
-    levels = (
-        cells.join(counts, ["level", "cx", "cy", "cz"])
-        .where(F.col("n") >= 2)
-        .groupBy("rep")
-        .agg((F.max("level") - 1).alias("search_level"))
+    cell_keys = ["level", "cx", "cy", "cz"]
+    shared_cells = (
+        cells.groupBy(*cell_keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select(*cell_keys)
+    )
+    coarse = F.col("level") <= COARSE_LEVEL
+    in_shared = cells.where(coarse).join(F.broadcast(shared_cells.where(coarse)), cell_keys).unionByName(
+        cells.where(~coarse).join(shared_cells.where(~coarse), cell_keys)
     )
+    levels = in_shared.groupBy("rep").agg((F.max("level") - 1).alias("search_level"))
     alone = points.where(F.col("stations") == 1).join(levels, "rep")
     around = _neighbour_cells(alone, ["rep", "latitude", "longitude"], F.col("search_level"))
     targets = cells.select(
