@@ -34,10 +34,13 @@ FINEST_LEVEL = 40
 # Stations per bucket when all pairs of a set are listed.
 PAIR_BUCKET_ROWS = 2_000
 
+# Shifted copies of the grid used to find each point's search scale.
+GRID_SHIFTS = 4
+
 # Levels up to here have cells of side s >= 8·2^-9. A cell meeting the unit
 # sphere lies in the shell of radii 1 ± √3·s, so a level has at most
-# 8π√3/s² of them: fewer than 250,000 over all these levels together,
-# whatever the data. Their counts may therefore be broadcast; they are also
+# 8π√3/s² of them: fewer than 250,000 per grid over all these levels
+# together, whatever the data. Their counts may therefore be broadcast; they are also
 # the cells holding many points each, which a shuffle join would send to
 # few tasks.
 COARSE_LEVEL = 9
@@ -183,6 +186,25 @@ def _level_cells(points: DataFrame, keys: Sequence[str], finest: int) -> DataFra
     return levels.select(*keys, "level", *_cell(F.col("level")))
 
 
+def _shifted_level_cells(points: DataFrame, keys: Sequence[str], finest: int, shifts: int) -> DataFrame:
+    """Each point's cell at every level in ``shifts`` grids offset by i/shifts of a cell along each axis.
+
+    Two close points split by a cell face at every level of one grid share a
+    cell of a shifted grid, so the finest shared level reflects their distance.
+    """
+    levels = points.select(
+        *keys,
+        "x",
+        "y",
+        "z",
+        F.explode(F.sequence(F.lit(0), F.lit(finest))).alias("level"),
+    ).select("*", F.explode(F.sequence(F.lit(0), F.lit(shifts - 1))).alias("shift"))
+    side = _side(F.col("level"))
+    offset = F.col("shift").cast("double") * side / F.lit(float(shifts))
+    cells = [F.floor((F.col(c) + F.lit(1.0) + offset) / side).cast("long").alias(f"c{c}") for c in ("x", "y", "z")]
+    return levels.select(*keys, "shift", "level", *cells)
+
+
 def _neighbour_cells(points: DataFrame, keys: Sequence[str], level: Column) -> DataFrame:
     """Each point's 27 cells (its own and the adjacent ones) at a per-row level."""
     offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz")) for a, b, c in _NEIGHBOURS])
@@ -294,13 +316,14 @@ def nearest_stations(stations: DataFrame, finest: int = FINEST_LEVEL) -> DataFra
     )
     # Stations alone at their coordinates: grid search over distinct coordinates.
     cells = _level_cells(points, ["rep", "latitude", "longitude"], finest)
-    cell_keys = ["level", "cx", "cy", "cz"]
+    shifted = _shifted_level_cells(points, ["rep"], finest, GRID_SHIFTS)
+    cell_keys = ["shift", "level", "cx", "cy", "cz"]
     shared_cells = (
-        cells.groupBy(*cell_keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select(*cell_keys)
+        shifted.groupBy(*cell_keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select(*cell_keys)
     )
     coarse = F.col("level") <= COARSE_LEVEL
-    in_shared = cells.where(coarse).join(F.broadcast(shared_cells.where(coarse)), cell_keys).unionByName(
-        cells.where(~coarse).join(shared_cells.where(~coarse), cell_keys)
+    in_shared = shifted.where(coarse).join(F.broadcast(shared_cells.where(coarse)), cell_keys).unionByName(
+        shifted.where(~coarse).join(shared_cells.where(~coarse), cell_keys)
     )
     levels = in_shared.groupBy("rep").agg((F.max("level") - 1).alias("search_level"))
     alone = points.where(F.col("stations") == 1).join(levels, "rep")

@@ -2,6 +2,7 @@
 
 from stationlab.sources.daily import (
     ingest_readings,
+    profile_files,
     read_daily_csv,
     select_files,
     type_readings,
@@ -26,6 +27,7 @@ __all__ = [
     "parse_states",
     "parse_stations",
     "parse_with_checks",
+    "profile_files",
     "read_daily_csv",
     "read_fixed_width",
     "select_files",

@@ -43,6 +43,19 @@ def read_daily_csv(spark: SparkSession, root: str, years: Iterable[int] | None =
     )
 
 
+def profile_files(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and bytes per yearly CSV file of an archive folder: file name, size in bytes, row count.
+
+    Each file's name and size come from the reader's file metadata, so the
+    profile is one scan and one small aggregation; no file is listed on the
+    driver beyond what the reader itself does.
+    """
+    frame = spark.read.schema(DAILY_CSV_SCHEMA).option("header", "false").csv(f"{root.rstrip('/')}/*.csv.gz")
+    return frame.groupBy(
+        F.col("_metadata.file_name").alias("source_file"), F.col("_metadata.file_size").alias("file_size")
+    ).agg(F.count(F.lit(1)).alias("row_count"))
+
+
 def select_files(raw: DataFrame, years: Iterable[int]) -> DataFrame:
     """Rows of an archive table whose ``source_file`` is one of the years' files.
 

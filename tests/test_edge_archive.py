@@ -49,6 +49,17 @@ def test_year_scans_select_files(spark, archive):
     assert per_file == {"2010.csv.gz": 8, "2015.csv.gz": 1, "2016.csv.gz": 1, "2017.csv.gz": 3}
 
 
+def test_file_profile_reports_sizes(spark, archive):
+    import os
+
+    from stationlab.sources import profile_files
+
+    rows = {r.source_file: (r.file_size, r.row_count) for r in profile_files(spark, archive["daily_root"]).collect()}
+    sizes = {name: os.path.getsize(os.path.join(archive["daily_root"], name)) for name in rows}
+    assert {k: v[1] for k, v in rows.items()} == {"2010.csv.gz": 8, "2015.csv.gz": 1, "2016.csv.gz": 1, "2017.csv.gz": 3}
+    assert {k: v[0] for k, v in rows.items()} == sizes
+
+
 def test_core_element_counts(archive):
     counts = as_dict(obs.element_counts(archive["daily"]), "element", "observation_count")
     assert counts == {"PRCP": 6, "SNOW": 1, "TMAX": 2, "TMIN": 1}
