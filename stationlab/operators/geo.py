@@ -307,7 +307,7 @@ def nearest_stations(stations: DataFrame, finest: int = FINEST_LEVEL) -> DataFra
         .agg(F.min("station_id").alias("m2"))
     )
     colocated = (
-        pts.join(shared.join(seconds, ["latitude", "longitude"]), ["latitude", "longitude"])
+        pts.join(broadcast_if_small(shared.join(seconds, ["latitude", "longitude"])), ["latitude", "longitude"])
         .select(
             "station_id",
             F.when(F.col("station_id") == F.col("m1"), F.col("m2")).otherwise(F.col("m1")).alias("nearest_station_id"),
@@ -398,6 +398,6 @@ def proximity_groups(stations: DataFrame, link_m: float = 1_000.0) -> DataFrame:
     )
     sizes = grouped.groupBy("group_id").agg(F.sum("stations").alias("group_size")).where(F.col("group_size") >= 2)
     coords = grouped.join(sizes, "group_id").select("latitude", "longitude", "group_id", "group_size")
-    return located(stations).join(coords, ["latitude", "longitude"]).select(
+    return located(stations).join(broadcast_if_small(coords), ["latitude", "longitude"]).select(
         "station_id", "group_id", F.col("group_size").cast("long").alias("group_size")
     )

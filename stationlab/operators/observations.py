@@ -206,16 +206,13 @@ def orphan_observations(raw: DataFrame, stations: DataFrame) -> DataFrame:
 def duplicate_report(raw: DataFrame) -> DataFrame:
     """Per yearly file: raw rows, distinct readings and keys with conflicting versions.
 
-    One shuffle on (file, station, date, element) serves both levels of
-    aggregation: distinct readings and conflicting keys are computed inside
-    the partitions it creates.
+    Three chained aggregations, each combining map-side: exact copies
+    collapse before the first shuffle, so even a reading repeated millions
+    of times moves as one row per task; versions then collapse per key.
     """
     key = ["source_file", "station_id", "obs_date", "element"]
-    by_key = raw.repartition(*key)
-    per_reading = by_key.groupBy("source_file", *READING_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
-    per_key = per_reading.groupBy(*key).agg(
-        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions")
-    )
+    per_reading = raw.groupBy("source_file", *READING_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
+    per_key = per_reading.groupBy(*key).agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions"))
     return per_key.groupBy("source_file").agg(
         F.sum("rows").alias("row_count"),
         F.sum("versions").alias("distinct_row_count"),

@@ -69,3 +69,11 @@ def test_distance_searches_have_no_cartesian_product(spark, folder):
 def test_no_python_udf_in_plans(spark, folder, query):
     plan = plan_of(query(spark, folder))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_duplicate_report_collapses_copies_before_shuffling(spark, folder):
+    plan = plan_of(readings.duplicate_observation_report(spark, folder))
+    assert "REPARTITION_BY_COL" not in plan
+    lines = [line.strip(" :+-") for line in plan.splitlines()]
+    scan = next(i for i, line in enumerate(lines) if line.startswith("FileScan parquet"))
+    assert lines[scan - 1].startswith("HashAggregate") and "functions=[partial_count" in lines[scan - 1]
