@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.schemas import EARTH_RADIUS_M
@@ -29,6 +29,13 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_m
     return F.lit(2.0 * radius_m) * F.asin(F.sqrt(h))
 
 
+def with_distance(
+    df: DataFrame, *, lat1: str, lon1: str, lat2: str, lon2: str, name: str = "distance_m"
+) -> DataFrame:
+    """Add the great-circle distance in metres between two points held in columns of each row."""
+    return df.withColumn(name, haversine_m(F.col(lat1), F.col(lon1), F.col(lat2), F.col(lon2)))
+
+
 def unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     """The point as a 3-D unit vector (x, y, z); chord length grows with distance."""
     p, l = F.radians(lat), F.radians(lon)

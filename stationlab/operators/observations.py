@@ -89,6 +89,11 @@ def observations_per_year(extract: DataFrame) -> DataFrame:
     return extract.groupBy(year.alias("year")).agg(F.count(F.lit(1)).alias("observation_count"))
 
 
+def with_year(df: DataFrame) -> DataFrame:
+    """Add ``year``: the year of the parsed ``obs_date`` text, NULL when the date is malformed."""
+    return df.withColumn("year", F.year(parse_obs_date(F.col("obs_date"))))
+
+
 def years_covered(per_year: DataFrame) -> DataFrame:
     """One row: the number of non-NULL years in a per-year count."""
     return per_year.agg(F.count("year").alias("years_covered"))

@@ -70,6 +70,11 @@ def test_mean_precipitation_keeps_flags_and_distinct_rows(archive):
     assert rows == {("FR", 2017): 8.0, ("NZ", 2010): 20.0, ("US", 2015): 0.0}
 
 
+def test_with_year_keeps_malformed_dates_as_null(spark):
+    df = spark.createDataFrame([("20170301",), ("2017031",), ("20170230",)], "obs_date string")
+    assert [r.year for r in obs.with_year(df).collect()] == [2017, None, None]
+
+
 def test_temperature_extract_and_years(archive):
     extract = obs.temperature_extract(archive["daily"], "NZ")
     assert extract.count() == 3

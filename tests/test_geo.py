@@ -185,3 +185,12 @@ def test_symmetry_and_bounds(spark):
     for r in pairs:
         assert r.distance_m == rev[(r.station_a, r.station_b)]
         assert 0 <= r.distance_m <= math.pi * 6371000.0
+
+
+def test_with_distance_column(spark):
+    from stationlab.functions import with_distance
+
+    rows = spark.createDataFrame([(-40.9, 174.983, -41.333, 174.8), (10.0, 179.9, 10.0, -179.9)], "a double, b double, c double, d double")
+    got = [r.distance_m for r in with_distance(rows, lat1="a", lon1="b", lat2="c", lon2="d").collect()]
+    assert got[0] == pytest.approx(50529.0, abs=0.1)
+    assert got[1] == pytest.approx(haversine((10.0, 179.9), (10.0, -179.9)), rel=1e-12) and got[1] < 25_000
