@@ -112,6 +112,27 @@ def mean_by_country_year(raw: DataFrame, element: str = "PRCP") -> DataFrame:
     ).agg(F.avg(parse_value(F.col("value"))).alias("mean_value"))
 
 
+def mean_by_country_month(raw: DataFrame, element: str = "TMAX") -> DataFrame:
+    """Mean parsed value of an element's distinct readings per country code, year and month.
+
+    The seasonal counterpart of ``mean_by_country_year``; readings with a
+    malformed date are left out, since they have no month.
+    """
+    distinct = select_elements(raw, [element])
+    date = parse_obs_date(F.col("obs_date"))
+    return (
+        distinct.select(
+            country_code(F.col("station_id")).alias("country_code"),
+            F.year(date).alias("year"),
+            F.month(date).alias("month"),
+            parse_value(F.col("value")).alias("value"),
+        )
+        .where(F.col("year").isNotNull())
+        .groupBy("country_code", "year", "month")
+        .agg(F.avg("value").alias("mean_value"))
+    )
+
+
 def mean_by_state_year(raw: DataFrame, station_states: DataFrame, element: str = "PRCP") -> DataFrame:
     """Mean parsed value of an element's distinct readings per state and year.
 

@@ -362,3 +362,15 @@ ANNUAL_PRECIPITATION_TOTALS_SQL = f"""
 SELECT station_id, CAST(year(obs_date) AS INTEGER) AS year, count(*) AS day_count, sum(value) AS total_precipitation
 FROM ({_CLEAN_CURRENT_SQL}) WHERE element = 'PRCP' GROUP BY 1, 2
 """
+
+
+def monthly_element_means(spark: SparkSession, root: str, element: str = "TMAX") -> DataFrame:
+    """Mean of a chosen element's distinct readings per country code, year and month."""
+    return obs.mean_by_country_month(tables.raw_daily(spark, root), element)
+
+
+MONTHLY_MAXIMUM_TEMPERATURE_SQL = f"""
+SELECT substr(station_id, 1, 2) AS country_code, CAST(year({sql.OBS_DATE}) AS INTEGER) AS year,
+       CAST(month({sql.OBS_DATE}) AS INTEGER) AS month, avg({sql.VALUE}) AS mean_value
+FROM ({sql.DISTINCT_READINGS}) WHERE element = 'TMAX' AND {sql.OBS_DATE} IS NOT NULL GROUP BY 1, 2, 3
+"""
