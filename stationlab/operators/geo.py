@@ -28,8 +28,8 @@ from stationlab.operators.components import connected_components
 from stationlab.operators.sizing import broadcast_if_small
 from stationlab.schemas import EARTH_RADIUS_M
 
-# Finest grid level: cells of side 8·2^-40 on the unit sphere, about 0.05 mm.
-FINEST_LEVEL = 40
+# Finest grid level: cells of side 8·2^-30 on the unit sphere, about 5 cm.
+FINEST_LEVEL = 30
 
 # Stations per bucket when all pairs of a set are listed.
 PAIR_BUCKET_ROWS = 2_000

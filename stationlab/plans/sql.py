@@ -1,9 +1,9 @@
-"""Reference SQL fragments: how the archive tables parse, written for DuckDB.
+"""SQL fragments stating how the archive tables parse, written for DuckDB.
 
-The queries' reference SQL runs over the raw tables registered as views
+Each query's expected-result SQL runs over the raw tables registered as views
 under their own names (daily_obs, station_lines, inventory_lines,
 country_lines, state_lines). These fragments restate the parsing rules
-once, so every query's reference SQL parses the same way the library does.
+once, so every query's expected-result SQL parses the same way the library does.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB running that SQL over the tables."""
+"""Every query with expected-result SQL returns the same rows as DuckDB running that SQL over the tables."""
 
 import datetime as dt
 import math
@@ -111,11 +111,11 @@ def duck(folder):
     return con
 
 
-@pytest.mark.parametrize("query,reference", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, duck, folder, query, reference):
+@pytest.mark.parametrize("query,expected_sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_query_matches_expected_sql(spark, duck, folder, query, expected_sql):
     df = query(spark, folder)
     got = [tuple(normal(v) for v in r) for r in df.collect()]
-    res = duck.execute(reference)
+    res = duck.execute(expected_sql)
     assert df.columns == [d[0] for d in res.description]
     want = [tuple(normal(v) for v in r) for r in res.fetchall()]
     assert len(got) == len(want)
