@@ -60,6 +60,34 @@ def run_daily_ingest(raw: DataFrame, output: str) -> IngestOutput:
     return IngestOutput(output)
 
 
+def run_archive_layout(raw: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write raw readings as a Parquet table partitioned by yearly file, sorted by station and date.
+
+    Reading a year then prunes to that file's partition, and inside each file
+    rows are ordered by station and date, so row-group statistics let a
+    station or country filter skip most of the data. The rebalance hint cuts
+    each yearly file into evenly sized output files.
+    """
+    (
+        raw.hint("rebalance", "source_file")
+        .sortWithinPartitions("source_file", "station_id", "obs_date")
+        .write.mode(mode)
+        .partitionBy("source_file")
+        .parquet(path)
+    )
+    return path
+
+
+def archive_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Lay the raw archive out by yearly file; returns the laid-out table, columns as delivered."""
+    raw = tables.raw_daily(spark, root)
+    path = run_archive_layout(raw, work_dir(spark, "archive-layout"))
+    return spark.read.parquet(path).select(*raw.columns)
+
+
+ARCHIVE_LAYOUT_SQL = "SELECT * FROM daily_obs"
+
+
 def read_ingested(spark: SparkSession, output: IngestOutput) -> DataFrame:
     """All ingested rows, clean and quarantined, in the ingest column order."""
     return spark.read.parquet(output.root).select(*INGESTED_COLUMNS)

@@ -77,3 +77,21 @@ def test_duplicate_report_collapses_copies_before_shuffling(spark, folder):
     lines = [line.strip(" :+-") for line in plan.splitlines()]
     scan = next(i for i, line in enumerate(lines) if line.startswith("FileScan parquet"))
     assert lines[scan - 1].startswith("HashAggregate") and "functions=[partial_count" in lines[scan - 1]
+
+
+def test_laid_out_archive_prunes_year_files(spark, folder, tmp_dir):
+    import shutil
+
+    from stationlab.plans import jobs
+    from stationlab.sources import tables
+
+    root = f"{tmp_dir}/archive"
+    jobs.run_archive_layout(tables.raw_daily(spark, folder), f"{root}/daily_obs.parquet")
+    for name in ("station_lines", "inventory_lines", "country_lines", "state_lines"):
+        shutil.copy(f"{folder}/{name}.parquet", f"{root}/{name}.parquet")
+    plan = plan_of(readings.daily_year_scan(spark, root))
+    assert "PartitionFilters: [isnotnull(source_file" in plan and "2017.csv.gz" in plan
+    laid = sorted(map(tuple, readings.mean_precipitation(spark, root).collect()), key=str)
+    flat = sorted(map(tuple, readings.mean_precipitation(spark, folder).collect()), key=str)
+    assert laid == flat
+    assert readings.daily_year_scan(spark, root).count() == readings.daily_year_scan(spark, folder).count()

@@ -76,6 +76,7 @@ CASES = [
     (jobs.temperature_extract_export, readings.TEMPERATURE_EXTRACT_SQL),
     (jobs.mean_precipitation_export, readings.MEAN_PRECIPITATION_SQL),
     (jobs.daily_latest_upsert, jobs.DAILY_LATEST_UPSERT_SQL),
+    (jobs.archive_layout, jobs.ARCHIVE_LAYOUT_SQL),
 ]
 
 
