@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.operators.latest import dated_readings, latest_by_key
+from stationlab.schemas import CORE_ELEMENTS
+from stationlab.sources.daily import type_readings
 
 
 def clean_current_readings(raw: DataFrame, elements) -> DataFrame:
@@ -45,3 +47,46 @@ def annual_precipitation(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("day_count"),
         F.sum("value").alias("total_precipitation"),
     )
+
+
+def coverage_gaps(raw: DataFrame, elements=CORE_ELEMENTS) -> DataFrame:
+    """Per station, element and year: reported days, missing days and runs of missing days.
+
+    A day is reported when any reading of the element has that date. Missing
+    days and gaps are counted between the year's first and last reported
+    day. A reported day starts a gap when the next day of the same year is
+    not reported and it is not the year's last reported day; that test is
+    one aggregation over the reported days together with the same days
+    moved back by one (1 January excepted), so no window sorts a station's
+    history in one task and no join is needed.
+    """
+    days = (
+        type_readings(raw.where(F.col("element").isin(list(elements))))
+        .where(F.col("obs_date").isNotNull() & F.col("station_id").isNotNull())
+        .select("station_id", "element", "obs_date")
+        .distinct()
+    )
+    key = ["station_id", "element"]
+    marks = days.select(*key, "obs_date", F.lit(1).alias("reported"), F.lit(0).alias("next_reported")).unionByName(
+        days.where(F.dayofyear("obs_date") != 1).select(
+            *key, F.date_sub("obs_date", 1).alias("obs_date"), F.lit(0).alias("reported"), F.lit(1).alias("next_reported")
+        )
+    )
+    per_day = (
+        marks.groupBy(*key, "obs_date")
+        .agg(F.max("reported").alias("reported"), F.max("next_reported").alias("next_reported"))
+        .where(F.col("reported") == 1)
+    )
+    per_year = per_day.groupBy(*key, F.year("obs_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("reported_days"),
+        F.min("obs_date").alias("first_day"),
+        F.max("obs_date").alias("last_day"),
+        F.count_if(F.col("next_reported") == 0).alias("unfollowed_days"),
+    )
+    return per_year.select(
+        *key,
+        "year",
+        "reported_days",
+        (F.datediff("last_day", "first_day") + 1 - F.col("reported_days")).cast("long").alias("missing_days"),
+        (F.col("unfollowed_days") - 1).alias("gap_count"),
+    )

@@ -374,3 +374,27 @@ SELECT substr(station_id, 1, 2) AS country_code, CAST(year({sql.OBS_DATE}) AS IN
        CAST(month({sql.OBS_DATE}) AS INTEGER) AS month, avg({sql.VALUE}) AS mean_value
 FROM ({sql.DISTINCT_READINGS}) WHERE element = 'TMAX' AND {sql.OBS_DATE} IS NOT NULL GROUP BY 1, 2, 3
 """
+
+
+def station_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per station, core element and year: reported days, missing days and runs of missing days."""
+    return climate.coverage_gaps(tables.raw_daily(spark, root))
+
+
+STATION_COVERAGE_GAPS_SQL = f"""
+WITH days AS (
+  SELECT DISTINCT station_id, element, obs_date FROM ({sql.DAILY_TYPED})
+  WHERE element IN ('PRCP', 'SNOW', 'SNWD', 'TMAX', 'TMIN') AND obs_date IS NOT NULL AND station_id IS NOT NULL
+), flagged AS (
+  SELECT d.*, EXISTS (
+    SELECT 1 FROM days n
+    WHERE n.station_id = d.station_id AND n.element = d.element AND n.obs_date = d.obs_date + INTERVAL 1 DAY
+      AND year(n.obs_date) = year(d.obs_date)
+  ) AS next_reported
+  FROM days d
+)
+SELECT station_id, element, CAST(year(obs_date) AS INTEGER) AS year, count(*) AS reported_days,
+       CAST(max(obs_date) - min(obs_date) + 1 - count(*) AS BIGINT) AS missing_days,
+       count(*) FILTER (WHERE NOT next_reported) - 1 AS gap_count
+FROM flagged GROUP BY 1, 2, 3
+"""
