@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from stationlab.functions.readings import country_code
 from stationlab.operators.inventory import active_stations, element_summary, station_year_range
-from stationlab.operators.sizing import broadcast_if_small
+from stationlab.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small, has_at_most
+from stationlab.operators.skew import ROWS_PER_SALT, salted_join
 from stationlab.schemas import STATIONS_LAYOUT
 from stationlab.sources.daily import typed_readings
 
@@ -59,21 +60,25 @@ def with_inventory(stations: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
-def with_observations(station_rows: DataFrame, raw_daily: DataFrame) -> DataFrame:
+def with_observations(station_rows: DataFrame, raw_daily: DataFrame, salt_min_rows: int = ROWS_PER_SALT) -> DataFrame:
     """Every station row joined to all its typed readings; stations without readings kept once.
 
     Written as an inner join plus the stations that have no readings rather
     than a left join, because a left join must shuffle the readings by
     station and a station holding a large share of them lands in one task.
-    The inner join broadcasts the station side when its size allows and
-    otherwise lets adaptive execution split skewed partitions; the stations
-    without readings come from an anti-join against the distinct station ids
-    of the readings, which are reduced map-side.
+    The inner join broadcasts the station side when its size allows;
+    otherwise the readings of busy stations (``salt_min_rows`` or more) are
+    spread over several tasks by a salted join. The stations without
+    readings come from an anti-join against the distinct station ids of the
+    readings, which are reduced map-side.
     """
     reading_cols = ["obs_date", "year", "element", "value", "measurement_flag", "quality_flag", "source_flag", "obs_time"]
     typed = typed_readings(raw_daily).where(F.col("station_id").isNotNull())
-    small = broadcast_if_small(station_rows)
-    matched = typed.join(small, "station_id", "inner").select(*station_rows.columns, *reading_cols)
+    if has_at_most(station_rows, BROADCAST_ROW_LIMIT):
+        matched = typed.join(F.broadcast(station_rows), "station_id", "inner")
+    else:
+        matched = salted_join(typed, station_rows, "station_id", "inner", min_rows=salt_min_rows)
+    matched = matched.select(*station_rows.columns, *reading_cols)
     reporting = typed.select("station_id").distinct()
     silent = station_rows.join(reporting, "station_id", "left_anti").select(
         *station_rows.columns, *[F.lit(None).cast(typed.schema[c].dataType).alias(c) for c in reading_cols]

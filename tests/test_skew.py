@@ -55,3 +55,30 @@ def test_station_join_with_a_busy_station(spark, skewed):
     joined = st.with_observations(stations, raw)
     want = sum(1 for r in rows if r[0] in {"HOT00000001", "AA000000001"}) + 1
     assert joined.count() == want
+
+
+def test_salted_join_equals_plain_join(spark, skewed):
+    from stationlab.operators.skew import hot_keys, salted_join
+
+    rows, raw = skewed
+    small = spark.createDataFrame(
+        [("HOT00000001", "busy"), ("AA000000001", "quiet"), ("ZZ000000001", "silent")], "station_id string, label string"
+    )
+    assert [r.station_id for r in hot_keys(raw, "station_id", 1000).collect()] == ["HOT00000001"]
+    for how in ("inner", "left"):
+        plain = raw.join(small, "station_id", how)
+        salted = salted_join(raw, small, "station_id", how, min_rows=1000)
+        assert sorted(map(str, salted.collect())) == sorted(map(str, plain.collect()))
+
+
+def test_station_join_salted_path(spark, skewed, monkeypatch):
+    from stationlab.operators import stations as stations_module
+
+    rows, raw = skewed
+    monkeypatch.setattr(stations_module, "BROADCAST_ROW_LIMIT", 1)
+    stations = spark.createDataFrame(
+        [("HOT00000001", 1.0, 2.0), ("AA000000001", 3.0, 4.0), ("ZZ000000001", 5.0, 6.0)],
+        "station_id string, latitude double, longitude double",
+    )
+    joined = stations_module.with_observations(stations, raw, salt_min_rows=1000)
+    assert joined.count() == sum(1 for r in rows if r[0] in {"HOT00000001", "AA000000001"}) + 1
