@@ -20,7 +20,7 @@ from stationlab.plans import readings as reading_queries
 from stationlab.plans import sql
 from stationlab.schemas import INGESTED_COLUMNS, READING_FIELDS, LAYOUTS
 from stationlab.session import work_dir
-from stationlab.sinks.files import read_csv_text, write_csv
+from stationlab.sinks.files import read_csv_text, write_csv, write_partitioned
 from stationlab.sources import tables
 from stationlab.sources.daily import ingest_readings
 from stationlab.sources.fixed_width import parse_with_checks
@@ -56,7 +56,7 @@ def run_daily_ingest(raw: DataFrame, output: str) -> IngestOutput:
     typed = ingest_readings(raw).withColumn(
         "status", F.when(F.col("problem").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
     )
-    typed.hint("rebalance", "status", "year").write.mode("overwrite").partitionBy("status", "year").parquet(output)
+    write_partitioned(typed, output, ["status", "year"])
     return IngestOutput(output)
 
 

@@ -7,7 +7,8 @@ from stationlab.operators import inventory as inv
 from stationlab.operators import observations as obs
 from stationlab.operators import stations as st
 from stationlab.schemas import COUNTRIES_LAYOUT, INVENTORY_LAYOUT, STATES_LAYOUT, STATIONS_LAYOUT
-from stationlab.sources import read_daily_csv, read_fixed_width, typed_readings
+from stationlab.sources import read_daily_csv, read_fixed_width
+from stationlab.sources.daily import type_readings
 from tests import edge_cases
 
 
@@ -187,8 +188,6 @@ def test_typed_readings_flag_problems(spark):
     )
     for c in ("measurement_flag", "quality_flag", "source_flag", "obs_time"):
         raw = raw.withColumn(c, F.lit(None).cast("string"))
-    from stationlab.sources.daily import type_readings
-
     got = [(r.year, r.value, r.problem) for r in type_readings(raw).collect()]
     assert got == [
         (None, 5.0, "bad_date"),
