@@ -352,52 +352,83 @@ def nearest_stations(stations: DataFrame, finest: int = FINEST_LEVEL) -> DataFra
     return colocated.unionByName(best)
 
 
-def proximity_links(stations: DataFrame, link_m: float) -> DataFrame:
-    """Pairs of distinct coordinates (by smallest station id) at most ``link_m`` metres apart."""
-    points = _with_vector(_distinct_points(stations, []))
-    side = chord_for_distance(link_m) * 1.001 + 1e-15
-    own_cell = [F.floor((F.col(c) + F.lit(1.0)) / F.lit(side)).cast("long").alias(f"c{c}") for c in ("x", "y", "z")]
-    own = points.select("rep", "latitude", "longitude", *own_cell)
-    offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz")) for a, b, c in _NEIGHBOURS])
-    around = own.select(
-        F.col("rep").alias("rep_b"),
-        F.col("latitude").alias("lat_b"),
-        F.col("longitude").alias("lon_b"),
-        "cx",
-        "cy",
-        "cz",
-        F.explode(offsets).alias("o"),
+def _clique_cells(points: DataFrame, link_m: float) -> tuple[DataFrame, float]:
+    """Each distinct coordinate with its cell in a grid whose cells are cliques under ``link_m``.
+
+    The cell side is the link chord over √3 (shrunk a little against
+    rounding), so any two points of one cell are within ``link_m`` of each
+    other, and linked points are at most two cells apart along each axis.
+    """
+    side = chord_for_distance(link_m) / math.sqrt(3.0) * (1 - 1e-6)
+    cells = [F.floor((F.col(c) + F.lit(1.0)) / F.lit(side)).cast("long").alias(f"c{c}") for c in ("x", "y", "z")]
+    return _with_vector(points).select("rep", "stations", "latitude", "longitude", *cells), side
+
+
+def proximity_cell_links(points: DataFrame, link_m: float) -> DataFrame:
+    """Pairs of occupied clique cells with some point of one within ``link_m`` of some point of the other.
+
+    Each point looks at the cells up to two steps away on one side only
+    (the link relation is symmetric) and keeps a neighbouring cell when a
+    left semi join finds any point there within ``link_m``: the join stops
+    at the first such point, and its output is one row per point and
+    neighbouring cell, never one per pair of points.
+    """
+    cells, _ = _clique_cells(points, link_m)
+    offsets = [
+        (a, b, c)
+        for a in range(-2, 3)
+        for b in range(-2, 3)
+        for c in range(-2, 3)
+        if (a, b, c) > (0, 0, 0)
+    ]
+    offset_array = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz")) for a, b, c in offsets])
+    probes = cells.select(
+        "cx", "cy", "cz", "latitude", "longitude", F.explode(offset_array).alias("o")
     ).select(
-        "rep_b",
-        "lat_b",
-        "lon_b",
-        (F.col("cx") + F.col("o.dx")).alias("cx"),
-        (F.col("cy") + F.col("o.dy")).alias("cy"),
-        (F.col("cz") + F.col("o.dz")).alias("cz"),
+        F.struct("cx", "cy", "cz").alias("cell"),
+        "latitude",
+        "longitude",
+        (F.col("cx") + F.col("o.dx")).alias("nx"),
+        (F.col("cy") + F.col("o.dy")).alias("ny"),
+        (F.col("cz") + F.col("o.dz")).alias("nz"),
     )
-    dist = haversine_m(F.col("latitude"), F.col("longitude"), F.col("lat_b"), F.col("lon_b"))
-    return (
-        own.join(around, ["cx", "cy", "cz"])
-        .where(F.col("rep") < F.col("rep_b"))
-        .where(dist <= F.lit(float(link_m)))
-        .select(F.col("rep").alias("src"), F.col("rep_b").alias("dst"))
+    targets = cells.select(
+        F.col("cx").alias("nx"), F.col("cy").alias("ny"), F.col("cz").alias("nz"),
+        F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b"),
+    )
+    close = (
+        (probes["nx"] == targets["nx"])
+        & (probes["ny"] == targets["ny"])
+        & (probes["nz"] == targets["nz"])
+        & (haversine_m(probes["latitude"], probes["longitude"], targets["lat_b"], targets["lon_b"]) <= F.lit(float(link_m)))
     )
+    linked = probes.join(targets, close, "left_semi")
+    return linked.select(
+        F.col("cell").alias("src"), F.struct(F.col("nx").alias("cx"), F.col("ny").alias("cy"), F.col("nz").alias("cz")).alias("dst")
+    ).distinct()
 
 
 def proximity_groups(stations: DataFrame, link_m: float = 1_000.0) -> DataFrame:
     """Stations chained together by links of at most ``link_m`` metres, in groups of two or more.
 
     ``group_id`` is the smallest station id of the group and ``group_size``
-    its number of stations. Co-located stations are linked at distance 0;
-    they are merged before the search so their pairs are never listed.
+    its number of stations. Co-located stations are linked at distance 0.
+    Stations are merged into distinct coordinates and those into clique
+    cells (all points of a cell are linked), so the graph whose connected
+    components are taken has one node per occupied cell and one edge per
+    pair of linked neighbouring cells.
     """
     points = _distinct_points(stations, [])
-    labels = connected_components(proximity_links(stations, link_m))
-    grouped = points.join(labels.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "latitude", "longitude", "rep", "stations", F.coalesce("component", "rep").alias("group_id")
+    cells, _ = _clique_cells(points, link_m)
+    cells = cells.withColumn("cell", F.struct("cx", "cy", "cz"))
+    labels = connected_components(proximity_cell_links(points, link_m))
+    grouped = cells.join(labels.withColumnRenamed("node", "cell"), "cell", "left").select(
+        "latitude", "longitude", "rep", "stations", F.coalesce("component", "cell").alias("component")
     )
-    sizes = grouped.groupBy("group_id").agg(F.sum("stations").alias("group_size")).where(F.col("group_size") >= 2)
-    coords = grouped.join(sizes, "group_id").select("latitude", "longitude", "group_id", "group_size")
+    sizes = grouped.groupBy("component").agg(
+        F.sum("stations").alias("group_size"), F.min("rep").alias("group_id")
+    ).where(F.col("group_size") >= 2)
+    coords = grouped.join(sizes, "component").select("latitude", "longitude", "group_id", "group_size")
     return located(stations).join(broadcast_if_small(coords), ["latitude", "longitude"]).select(
         "station_id", "group_id", F.col("group_size").cast("long").alias("group_size")
     )

@@ -194,3 +194,15 @@ def test_with_distance_column(spark):
     got = [r.distance_m for r in with_distance(rows, lat1="a", lon1="b", lat2="c", lon2="d").collect()]
     assert got[0] == pytest.approx(50529.0, abs=0.1)
     assert got[1] == pytest.approx(haversine((10.0, 179.9), (10.0, -179.9)), rel=1e-12) and got[1] < 25_000
+
+
+def test_proximity_groups_dense_cluster_and_chain(spark):
+    # Made-up sites: a dense cluster of 300 points within ~300 m, a chain of links 900 m
+    # apart that reaches the cluster, a separate pair, and loners.
+    rng = random.Random(9)
+    rows = [(f"CL{i:09d}", round(45.0 + rng.uniform(0, 0.0027), 4), round(7.0 + rng.uniform(0, 0.0038), 4)) for i in range(300)]
+    step = 900 / 6371000.0 * 180 / math.pi
+    rows += [(f"CH{i:09d}", round(45.0 - step * (i + 1), 6), 7.0) for i in range(8)]
+    rows += [("PA000000001", -10.0, 100.0), ("PA000000002", -10.0, 100.005), ("LO000000001", 0.0, 0.0), ("LO000000002", 60.0, -60.0)]
+    got = {r.station_id: (r.group_id, r.group_size) for r in geo.proximity_groups(spark.createDataFrame(rows, SCHEMA), 1000.0).collect()}
+    assert got == union_find_groups(rows, 1000.0)
