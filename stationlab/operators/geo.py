@@ -26,6 +26,7 @@ from stationlab.functions.geo import chord_for_distance, haversine_m, unit_vecto
 from stationlab.functions.readings import country_code
 from stationlab.operators.components import connected_components
 from stationlab.operators.sizing import broadcast_if_small
+from stationlab.session import checkpoint_dir
 from stationlab.schemas import EARTH_RADIUS_M
 
 # Finest grid level: cells of side 8·2^-30 on the unit sphere, about 5 cm.
@@ -37,6 +38,10 @@ PAIR_BUCKET_ROWS = 2_000
 # Shifted copies of the grid used to find each point's search scale.
 GRID_SHIFTS = 4
 
+# Cells holding at most this many coordinates are compared point by point in
+# the nearest-neighbour search; busier cells are opened into sub-cells first.
+LEAF_POINTS = 256
+
 # Levels up to here have cells of side s >= 8·2^-9. A cell meeting the unit
 # sphere lies in the shell of radii 1 ± √3·s, so a level has at most
 # 8π√3/s² of them: fewer than 250,000 per grid over all these levels
@@ -292,8 +297,9 @@ def nearest_stations(stations: DataFrame, finest: int = FINEST_LEVEL) -> DataFra
     """Each located station's nearest other station and the distance; zero allowed, ties to the smallest id.
 
     Stations sharing coordinates are each other's nearest at distance 0.
-    Every other station searches the 27 cells around it at twice the
-    finest scale where its own cell holds a second coordinate.
+    Every other station starts from the 27 cells around it at twice the
+    finest scale where one of its cells holds a second coordinate, and
+    narrows busy cells down by a best-first descent.
     """
     pts = located(stations)
     points = _with_vector(_distinct_points(stations, []))
@@ -314,8 +320,8 @@ def nearest_stations(stations: DataFrame, finest: int = FINEST_LEVEL) -> DataFra
             F.lit(0.0).alias("distance_m"),
         )
     )
-    # Stations alone at their coordinates: grid search over distinct coordinates.
-    cells = _level_cells(points, ["rep", "latitude", "longitude"], finest)
+    # Stations alone at their coordinates: search the distinct coordinates.
+    cells = _level_cells(points, ["rep", "latitude", "longitude", "x", "y", "z"], finest)
     shifted = _shifted_level_cells(points, ["rep"], finest, GRID_SHIFTS)
     cell_keys = ["shift", "level", "cx", "cy", "cz"]
     shared_cells = (
@@ -327,29 +333,122 @@ def nearest_stations(stations: DataFrame, finest: int = FINEST_LEVEL) -> DataFra
     )
     levels = in_shared.groupBy("rep").agg((F.max("level") - 1).alias("search_level"))
     alone = points.where(F.col("stations") == 1).join(levels, "rep")
-    around = _neighbour_cells(alone, ["rep", "latitude", "longitude"], F.col("search_level"))
-    targets = cells.select(
+    best = _nearest_by_descent(alone, cells, finest)
+    return colocated.unionByName(best)
+
+
+def _occupied_cells(cells: DataFrame) -> DataFrame:
+    """Per occupied cell of every level: its coordinate count and two of its points."""
+    point = F.struct("rep", "x", "y", "z")
+    return cells.groupBy("level", "cx", "cy", "cz").agg(
+        F.count(F.lit(1)).alias("n"), F.min(point).alias("r1"), F.max(point).alias("r2")
+    )
+
+
+def _chord_to(point: str) -> Column:
+    return F.sqrt(
+        F.pow(F.col("qx") - F.col(f"{point}.x"), 2)
+        + F.pow(F.col("qy") - F.col(f"{point}.y"), 2)
+        + F.pow(F.col("qz") - F.col(f"{point}.z"), 2)
+    )
+
+
+def _box_chord() -> Column:
+    """Smallest chord from the query point to any point of the row's cell box."""
+    side = _side(F.col("level"))
+    total = F.lit(0.0)
+    for axis in ("x", "y", "z"):
+        low = F.col(f"c{axis}").cast("double") * side - F.lit(1.0)
+        gap = F.greatest(low - F.col(f"q{axis}"), F.lit(0.0), F.col(f"q{axis}") - (low + side))
+        total = total + gap * gap
+    return F.sqrt(total)
+
+
+def _nearest_by_descent(queries: DataFrame, cells: DataFrame, finest: int) -> DataFrame:
+    """Nearest other coordinate for each query point, by a best-first descent over occupied cells.
+
+    Each point starts from the occupied cells among the 27 around it at its
+    search level. Every round, each kept cell gives a lower bound (the
+    distance to its box) and an upper bound (the distance to one of its
+    points); cells whose lower bound exceeds the point's best upper bound so
+    far are dropped, cells with at most ``LEAF_POINTS`` coordinates are kept
+    for the final comparison, and busier cells are opened into their
+    occupied sub-cells. A dense cluster next to a lone station is thus
+    narrowed down to the few sub-cells that can hold the nearest point,
+    instead of being compared point by point. Rounds are checkpointed.
+    """
+    spark = queries.sparkSession
+    checkpoint_dir(spark)
+    occupied = _occupied_cells(cells)
+    query_cols = [
+        F.col("rep").alias("q"),
+        F.col("latitude").alias("qlat"),
+        F.col("longitude").alias("qlon"),
+        F.col("x").alias("qx"),
+        F.col("y").alias("qy"),
+        F.col("z").alias("qz"),
+    ]
+    q_keys = ["q", "qlat", "qlon", "qx", "qy", "qz"]
+    start = _neighbour_cells(
+        queries.select(*query_cols, "search_level", "x", "y", "z"), q_keys, F.col("search_level")
+    )
+    frontier = start.join(occupied, ["level", "cx", "cy", "cz"])
+    children = occupied.select(
+        (F.col("level") - 1).alias("parent_level"),
+        F.floor(F.col("cx") / 2).cast("long").alias("pcx"),
+        F.floor(F.col("cy") / 2).cast("long").alias("pcy"),
+        F.floor(F.col("cz") / 2).cast("long").alias("pcz"),
         "level",
         "cx",
         "cy",
         "cz",
-        F.col("rep").alias("rep_b"),
-        F.col("latitude").alias("lat_b"),
-        F.col("longitude").alias("lon_b"),
+        "n",
+        "r1",
+        "r2",
     )
-    pairs = around.join(targets, ["level", "cx", "cy", "cz"]).where(F.col("rep") != F.col("rep_b"))
-    dist = haversine_m(F.col("latitude"), F.col("longitude"), F.col("lat_b"), F.col("lon_b"))
-    best = (
-        pairs.select("rep", dist.alias("distance_m"), "rep_b")
-        .groupBy("rep")
+    upper = F.when(F.col("r1.rep") != F.col("q"), _chord_to("r1")).when(F.col("n") >= 2, _chord_to("r2"))
+    margin = F.col("ub") * F.lit(1 + 1e-9) + F.lit(1e-12)
+    bound = None
+    leaves = []
+    for _ in range(finest + 2):
+        scored = frontier.withColumn("lb", _box_chord()).withColumn("cell_ub", upper).checkpoint()
+        round_bound = scored.groupBy("q").agg(F.min("cell_ub").alias("ub"))
+        merged = round_bound if bound is None else bound.unionByName(round_bound)
+        bound = merged.groupBy("q").agg(F.min("ub").alias("ub")).checkpoint()
+        kept = scored.join(bound, "q").where(F.col("ub").isNull() | (F.col("lb") <= margin))
+        is_leaf = (F.col("n") <= LEAF_POINTS) | (F.col("level") >= finest)
+        leaves.append(kept.where(is_leaf).select(*q_keys, "level", "cx", "cy", "cz", "lb"))
+        opened = kept.where(~is_leaf).select(
+            *q_keys,
+            F.col("level").alias("parent_level"),
+            F.col("cx").alias("pcx"),
+            F.col("cy").alias("pcy"),
+            F.col("cz").alias("pcz"),
+        )
+        if opened.isEmpty():
+            break
+        frontier = opened.join(children, ["parent_level", "pcx", "pcy", "pcz"]).select(
+            *q_keys, "level", "cx", "cy", "cz", "n", "r1", "r2"
+        )
+    leaf_cells = leaves[0]
+    for part in leaves[1:]:
+        leaf_cells = leaf_cells.unionByName(part)
+    leaf_cells = leaf_cells.join(bound, "q").where(F.col("ub").isNull() | (F.col("lb") <= margin))
+    members = cells.select(
+        "level", "cx", "cy", "cz", F.col("rep").alias("rep_b"), F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b")
+    )
+    pairs = leaf_cells.join(members, ["level", "cx", "cy", "cz"]).where(F.col("q") != F.col("rep_b"))
+    dist = haversine_m(F.col("qlat"), F.col("qlon"), F.col("lat_b"), F.col("lon_b"))
+    return (
+        pairs.select("q", dist.alias("distance_m"), "rep_b")
+        .groupBy("q")
         .agg(F.min(F.struct("distance_m", "rep_b")).alias("best"))
         .select(
-            F.col("rep").alias("station_id"),
+            F.col("q").alias("station_id"),
             F.col("best.rep_b").alias("nearest_station_id"),
             F.col("best.distance_m").alias("distance_m"),
         )
     )
-    return colocated.unionByName(best)
 
 
 def _clique_cells(points: DataFrame, link_m: float) -> tuple[DataFrame, float]:

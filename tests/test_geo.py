@@ -206,3 +206,26 @@ def test_proximity_groups_dense_cluster_and_chain(spark):
     rows += [("PA000000001", -10.0, 100.0), ("PA000000002", -10.0, 100.005), ("LO000000001", 0.0, 0.0), ("LO000000002", 60.0, -60.0)]
     got = {r.station_id: (r.group_id, r.group_size) for r in geo.proximity_groups(spark.createDataFrame(rows, SCHEMA), 1000.0).collect()}
     assert got == union_find_groups(rows, 1000.0)
+
+
+def test_nearest_lone_station_next_to_dense_cluster(spark):
+    import numpy as np
+
+    # Made-up sites: 1,500 distinct points packed within ~1 km, lone stations a few km
+    # away on either side of the cluster, and one far away.
+    rng = random.Random(10)
+    coords = set()
+    while len(coords) < 1500:
+        coords.add((round(52.0 + rng.uniform(0, 0.009), 4), round(13.0 + rng.uniform(0, 0.014), 4)))
+    rows = [(f"CL{i:09d}", lat, lon) for i, (lat, lon) in enumerate(sorted(coords))]
+    rows += [("LO000000001", 52.03, 13.0), ("LO000000002", 51.98, 13.03), ("LO000000003", -33.0, 151.0)]
+    got = {r.station_id: (r.nearest_station_id, r.distance_m) for r in geo.nearest_stations(spark.createDataFrame(rows, SCHEMA)).collect()}
+    lat = np.radians([r[1] for r in rows])
+    lon = np.radians([r[2] for r in rows])
+    for i, row in enumerate(rows):
+        h = np.sin((lat - lat[i]) / 2) ** 2 + np.cos(lat[i]) * np.cos(lat) * np.sin((lon - lon[i]) / 2) ** 2
+        d = 2 * 6371000.0 * np.arcsin(np.sqrt(np.minimum(h, 1.0)))
+        d[i] = np.inf
+        best = min((d[j], rows[j][0]) for j in np.flatnonzero(d <= d.min() * (1 + 1e-12)))
+        assert got[row[0]][0] == best[1]
+        assert got[row[0]][1] == pytest.approx(best[0], rel=1e-9)
