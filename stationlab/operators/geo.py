@@ -1,12 +1,17 @@
 """Distances between stations: to a point, all pairs, closest pairs, nearest neighbours, groups.
 
-All searches are exact and none compares every pair. Points become 3-D
-unit vectors, where chord length grows with great-circle distance and
-there is no seam at the poles or the 180° meridian. A hierarchy of grids
-with cell sides 8·2^-j bounds each search:
+All searches are exact, and only the listing of all pairs of a set
+compares every pair. Points become 3-D unit vectors, where chord length
+grows with great-circle distance and there is no seam at the poles or the
+180° meridian. A hierarchy of grids with cell sides 8·2^-j bounds each
+search:
 
 * if a cell of side s holds two points, those two are at most √3·s apart,
   so the answer lies within the 27 cells of side 2s around a point;
+* busy cells of a nearest-neighbour search are opened into sub-cells and
+  pruned by distance bounds instead of being compared point by point;
+* for proximity groups, cells small enough that all their points are
+  linked are joined to each other rather than their points;
 * stations at identical coordinates are merged first, keeping their
   smallest id, so a pile of co-located stations never becomes all-pairs work.
 
@@ -45,9 +50,9 @@ LEAF_POINTS = 256
 # Levels up to here have cells of side s >= 8·2^-9. A cell meeting the unit
 # sphere lies in the shell of radii 1 ± √3·s, so a level has at most
 # 8π√3/s² of them: fewer than 250,000 per grid over all these levels
-# together, whatever the data. Their counts may therefore be broadcast; they are also
-# the cells holding many points each, which a shuffle join would send to
-# few tasks.
+# together, whatever the data. Their counts may therefore be broadcast;
+# they are also the cells holding many points each, which a shuffle join
+# would send to few tasks.
 COARSE_LEVEL = 9
 
 _NEIGHBOURS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
@@ -451,7 +456,7 @@ def _nearest_by_descent(queries: DataFrame, cells: DataFrame, finest: int) -> Da
     )
 
 
-def _clique_cells(points: DataFrame, link_m: float) -> tuple[DataFrame, float]:
+def _clique_cells(points: DataFrame, link_m: float) -> DataFrame:
     """Each distinct coordinate with its cell in a grid whose cells are cliques under ``link_m``.
 
     The cell side is the link chord over √3 (shrunk a little against
@@ -460,7 +465,7 @@ def _clique_cells(points: DataFrame, link_m: float) -> tuple[DataFrame, float]:
     """
     side = chord_for_distance(link_m) / math.sqrt(3.0) * (1 - 1e-6)
     cells = [F.floor((F.col(c) + F.lit(1.0)) / F.lit(side)).cast("long").alias(f"c{c}") for c in ("x", "y", "z")]
-    return _with_vector(points).select("rep", "stations", "latitude", "longitude", *cells), side
+    return _with_vector(points).select("rep", "stations", "latitude", "longitude", *cells)
 
 
 def proximity_cell_links(points: DataFrame, link_m: float) -> DataFrame:
@@ -472,7 +477,7 @@ def proximity_cell_links(points: DataFrame, link_m: float) -> DataFrame:
     at the first such point, and its output is one row per point and
     neighbouring cell, never one per pair of points.
     """
-    cells, _ = _clique_cells(points, link_m)
+    cells = _clique_cells(points, link_m)
     offsets = [
         (a, b, c)
         for a in range(-2, 3)
@@ -518,8 +523,7 @@ def proximity_groups(stations: DataFrame, link_m: float = 1_000.0) -> DataFrame:
     pair of linked neighbouring cells.
     """
     points = _distinct_points(stations, [])
-    cells, _ = _clique_cells(points, link_m)
-    cells = cells.withColumn("cell", F.struct("cx", "cy", "cz"))
+    cells = _clique_cells(points, link_m).withColumn("cell", F.struct("cx", "cy", "cz"))
     labels = connected_components(proximity_cell_links(points, link_m))
     grouped = cells.join(labels.withColumnRenamed("node", "cell"), "cell", "left").select(
         "latitude", "longitude", "rep", "stations", F.coalesce("component", "cell").alias("component")
