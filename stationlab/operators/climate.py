@@ -90,3 +90,36 @@ def coverage_gaps(raw: DataFrame, elements=CORE_ELEMENTS) -> DataFrame:
         (F.datediff("last_day", "first_day") + 1 - F.col("reported_days")).cast("long").alias("missing_days"),
         (F.col("unfollowed_days") - 1).alias("gap_count"),
     )
+
+
+def temperature_extremes(raw: DataFrame) -> DataFrame:
+    """Per country code and year: the highest maximum and lowest minimum temperature, with where and when.
+
+    Uses clean current readings. Ties go to the smallest station id, then the
+    earliest date. A struct ``min`` (over the negated value for the maximum)
+    picks each extreme with its station and date in one aggregation that
+    combines map-side, so no ranking window gathers a country's readings in
+    one task.
+    """
+    current = clean_current_readings(raw, ["TMAX", "TMIN"])
+    keyed = current.select(
+        F.substring("station_id", 1, 2).alias("country_code"),
+        F.year("obs_date").alias("year"),
+        "element",
+        "value",
+        "station_id",
+        "obs_date",
+    )
+    hottest = F.min(F.when(F.col("element") == "TMAX", F.struct((-F.col("value")).alias("neg_value"), "station_id", "obs_date")))
+    coldest = F.min(F.when(F.col("element") == "TMIN", F.struct("value", "station_id", "obs_date")))
+    extremes = keyed.groupBy("country_code", "year").agg(hottest.alias("hi"), coldest.alias("lo"))
+    return extremes.select(
+        "country_code",
+        "year",
+        (-F.col("hi.neg_value")).alias("max_tmax"),
+        F.col("hi.station_id").alias("max_tmax_station"),
+        F.col("hi.obs_date").alias("max_tmax_date"),
+        F.col("lo.value").alias("min_tmin"),
+        F.col("lo.station_id").alias("min_tmin_station"),
+        F.col("lo.obs_date").alias("min_tmin_date"),
+    )

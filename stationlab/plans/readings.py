@@ -398,3 +398,30 @@ SELECT station_id, element, CAST(year(obs_date) AS INTEGER) AS year, count(*) AS
        count(*) FILTER (WHERE NOT next_reported) - 1 AS gap_count
 FROM flagged GROUP BY 1, 2, 3
 """
+
+
+def temperature_extremes_by_country_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per country and year: highest TMAX and lowest TMIN among clean current readings, with station and date."""
+    return climate.temperature_extremes(tables.raw_daily(spark, root))
+
+
+TEMPERATURE_EXTREMES_BY_COUNTRY_YEAR_SQL = f"""
+WITH r AS (
+  SELECT substr(station_id, 1, 2) AS country_code, CAST(year(obs_date) AS INTEGER) AS year, element, value,
+         station_id, obs_date
+  FROM ({_CLEAN_CURRENT_SQL}) WHERE element IN ('TMAX', 'TMIN')
+), hi AS (
+  SELECT country_code, year, value, station_id, obs_date,
+         row_number() OVER (PARTITION BY country_code, year ORDER BY value DESC, station_id, obs_date) AS rn
+  FROM r WHERE element = 'TMAX'
+), lo AS (
+  SELECT country_code, year, value, station_id, obs_date,
+         row_number() OVER (PARTITION BY country_code, year ORDER BY value, station_id, obs_date) AS rn
+  FROM r WHERE element = 'TMIN'
+), keys AS (SELECT DISTINCT country_code, year FROM r)
+SELECT k.country_code, k.year, hi.value AS max_tmax, hi.station_id AS max_tmax_station, hi.obs_date AS max_tmax_date,
+       lo.value AS min_tmin, lo.station_id AS min_tmin_station, lo.obs_date AS min_tmin_date
+FROM keys k
+LEFT JOIN hi ON hi.country_code = k.country_code AND hi.year = k.year AND hi.rn = 1
+LEFT JOIN lo ON lo.country_code = k.country_code AND lo.year = k.year AND lo.rn = 1
+"""

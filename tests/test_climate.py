@@ -51,3 +51,18 @@ def test_annual_precipitation_uses_latest_versions(spark):
     ]
     got = climate.annual_precipitation(raw_rows(spark, rows)).collect()
     assert [(r.day_count, r.total_precipitation) for r in got] == [(2, 35.0)]
+
+
+def test_temperature_extremes_break_ties_by_station_then_day(spark):
+    rows = [
+        ("BB000000002", "20160105", "TMAX", "300", None, T0),
+        ("BB000000001", "20160107", "TMAX", "300", None, T0),
+        ("BB000000001", "20160106", "TMAX", "300", None, T0),
+        ("BB000000003", "20160101", "TMAX", "400", "X", T0),  # failed a check, ignored
+        ("BB000000002", "20160103", "TMIN", "-50", None, T0),
+        ("BB000000001", "20160104", "TMIN", "-50", None, T0),
+        ("CC000000001", "20160101", "TMIN", "-10", None, T0),
+    ]
+    got = {(r.country_code, r.year): tuple(r)[2:] for r in climate.temperature_extremes(raw_rows(spark, rows)).collect()}
+    assert got[("BB", 2016)] == (300.0, "BB000000001", dt.date(2016, 1, 6), -50.0, "BB000000001", dt.date(2016, 1, 4))
+    assert got[("CC", 2016)] == (None, None, None, -10.0, "CC000000001", dt.date(2016, 1, 1))
