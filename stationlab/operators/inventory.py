@@ -48,6 +48,28 @@ def element_summary(inventory: DataFrame, core: Sequence[str] = CORE_ELEMENTS) -
     )
 
 
+def inventory_summary(inventory: DataFrame, core: Sequence[str] = CORE_ELEMENTS) -> DataFrame:
+    """Per station in one pass: distinct element counts (all, core, other) and the year range.
+
+    The inventory is first reduced to (station, element) with that pair's
+    years, then to stations: two chained aggregations, both combining
+    map-side, instead of two separate summaries joined together.
+    """
+    pairs = (
+        inventory.where(F.col("station_id").isNotNull())
+        .groupBy("station_id", "element")
+        .agg(F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year"))
+    )
+    is_core = F.col("element").isin(list(core))
+    return pairs.groupBy("station_id").agg(
+        F.count("element").alias("element_count"),
+        F.count_if(is_core).alias("core_element_count"),
+        F.count_if(F.col("element").isNotNull() & ~is_core).alias("other_element_count"),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+    )
+
+
 def stations_with_all_core(inventory: DataFrame, core: Sequence[str] = CORE_ELEMENTS) -> DataFrame:
     """Station ids whose inventory lists every core element."""
     return (

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.functions.readings import country_code
-from stationlab.operators.inventory import active_stations, element_summary, station_year_range
+from stationlab.operators.inventory import active_stations, element_summary, inventory_summary
 from stationlab.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small, has_at_most
 from stationlab.operators.skew import ROWS_PER_SALT, salted_join
 from stationlab.schemas import STATIONS_LAYOUT
@@ -183,7 +183,7 @@ def in_country(stations: DataFrame, code: str) -> DataFrame:
 
 def enrich_stations(stations: DataFrame, countries: DataFrame, states: DataFrame, inventory: DataFrame) -> DataFrame:
     """One row per station with country, state, element counts and inventory year range."""
-    summary = element_summary(inventory).join(station_year_range(inventory), "station_id", "full_outer")
+    summary = inventory_summary(inventory)
     named = with_state(with_country(stations, countries), states)
     return named.join(summary, "station_id", "left").select(
         *STATION_COLUMNS,
