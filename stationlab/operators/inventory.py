@@ -102,6 +102,21 @@ def active_station_count(inventory: DataFrame, year: int, mode: str = "boundary"
     return active_stations(inventory, year, mode).agg(F.count(F.lit(1)).alias("station_count"))
 
 
+def active_station_counts(inventory: DataFrame, year: int) -> DataFrame:
+    """One row with the stations active in ``year`` under both modes, from one pass over the inventory."""
+    per_station = (
+        inventory.where(F.col("station_id").isNotNull())
+        .groupBy("station_id")
+        .agg(
+            F.max(F.coalesce(year_filter(year, "boundary"), F.lit(False))).alias("boundary"),
+            F.max(F.coalesce(year_filter(year, "span"), F.lit(False))).alias("span"),
+        )
+    )
+    return per_station.agg(
+        F.count_if(F.col("boundary")).alias("active_boundary"), F.count_if(F.col("span")).alias("active_span")
+    )
+
+
 def station_year_range(inventory: DataFrame) -> DataFrame:
     """Per station: the smallest first year and the largest last year, NULLs ignored."""
     return (

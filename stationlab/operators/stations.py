@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.functions.readings import country_code
-from stationlab.operators.inventory import active_stations, element_summary, inventory_summary
+from stationlab.operators.inventory import active_station_counts, element_summary, inventory_summary
 from stationlab.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small, has_at_most
 from stationlab.operators.skew import ROWS_PER_SALT, salted_join
 from stationlab.schemas import STATIONS_LAYOUT
@@ -208,9 +208,9 @@ def census(
 ) -> DataFrame:
     """Station census figures as (metric, value) rows.
 
-    The station-level figures come from one aggregation over the stations;
-    the others are one-row aggregates over the inventory and the country and
-    state counts. The result always has the same metrics in the same order.
+    The station-level figures come from one aggregation over the stations,
+    both activity counts from one pass over the inventory, and the rest from
+    the country and state counts. The result always has the same metrics in the same order.
     """
     gsn = F.col("gsn_flag") == "GSN"
     hcn = F.col("hcn_crn_flag") == "HCN"
@@ -228,9 +228,10 @@ def census(
         ("gsn_and_crn", F.count_if(gsn & crn)),
         ("western", F.count_if(F.col("longitude") < 0)),
     ]
-    parts = [_metric_rows(stations.agg(*[e.alias(m) for m, e in station_metrics]), [m for m, _ in station_metrics])]
-    for metric, mode in (("active_boundary", "boundary"), ("active_span", "span")):
-        parts.append(_single_metric(active_stations(inventory, year, mode), metric))
+    parts = [
+        _metric_rows(stations.agg(*[e.alias(m) for m, e in station_metrics]), [m for m, _ in station_metrics]),
+        _metric_rows(active_station_counts(inventory, year), ["active_boundary", "active_span"]),
+    ]
     country_counts = countries_with_counts(countries, stations)
     parts.append(_single_metric(territories(country_counts, sovereign), "territories"))
     parts.append(_single_metric(country_counts.where(F.col("station_count") == 0), "countries_without_stations"))
