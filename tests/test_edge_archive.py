@@ -222,3 +222,20 @@ def test_short_and_bad_metadata_lines(spark):
     assert [r.bad_line for r in rows] == [False, True, True, False]
     assert rows[1].latitude is None and rows[1].wmo_id == "12345"
     assert rows[3].elevation == -999.9 and rows[3].station_name == "FALDÜNITH PÅSS" and rows[3].wmo_id == "54321"
+
+
+def test_pair_distances_and_closest_pair_on_the_archive(archive):
+    from stationlab.operators import geo
+
+    nz = st.in_country(archive["stations"], "NZ")
+    pairs = {(r.station_a, r.station_b): r.distance_m for r in geo.pairwise_distances(nz).collect()}
+    assert pairs[("NZ000000001", "NZ000000002")] == pytest.approx(50529.0, abs=0.1)
+    assert pairs[("NZ000000001", "NZ000000003")] == pytest.approx(771536.4, abs=0.1)
+    assert pairs[("NZ000000002", "NZ000000003")] == pytest.approx(763266.7, abs=0.1)
+    closest = geo.closest_pair(nz).collect()
+    assert [(r.station_a, r.station_b) for r in closest] == [("NZ000000001", "NZ000000002")]
+    us = st.in_country(archive["stations"], "US")
+    assert [r.distance_m for r in geo.pairwise_distances(us).collect()] == [0.0]
+    assert geo.closest_pair(us).count() == 0
+    per_country = {r.country_code: (r.station_a, r.station_b) for r in geo.closest_pairs(archive["stations"]).collect()}
+    assert per_country == {"NZ": ("NZ000000001", "NZ000000002")}
