@@ -239,3 +239,28 @@ def test_pair_distances_and_closest_pair_on_the_archive(archive):
     assert geo.closest_pair(us).count() == 0
     per_country = {r.country_code: (r.station_a, r.station_b) for r in geo.closest_pairs(archive["stations"]).collect()}
     assert per_country == {"NZ": ("NZ000000001", "NZ000000002")}
+
+
+def test_csv_reader_keeps_malformed_rows(spark, tmp_dir):
+    import gzip
+    import os
+
+    os.makedirs(f"{tmp_dir}/daily")
+    # Made-up yearly files: a short row, a row with an extra field, an impossible date,
+    # and an empty file for another year.
+    with gzip.open(f"{tmp_dir}/daily/2018.csv.gz", "wt") as f:
+        f.write("AA000000001,20180101,PRCP\n")
+        f.write("AA000000001,20180102,PRCP,5,,,S,0700,EXTRA\n")
+        f.write("AA000000001,20180230,TMAX,12,,,S,\n")
+    with gzip.open(f"{tmp_dir}/daily/2019.csv.gz", "wt") as f:
+        f.write("")
+    raw = read_daily_csv(spark, f"{tmp_dir}/daily", [2018, 2019, 2020])
+    rows = sorted(type_readings(raw).collect(), key=lambda r: r.station_id + str(r.obs_date) + (r.element or ""))
+    assert len(rows) == 3
+    short = [r for r in rows if r.value is None and r.element == "PRCP"][0]
+    assert short.obs_date is not None and short.problem is None and short.source_file == "2018.csv.gz"
+    extra = [r for r in rows if r.value == 5.0][0]
+    assert extra.obs_time == "0700"
+    bad = [r for r in rows if r.element == "TMAX"][0]
+    assert bad.obs_date is None and bad.problem == "bad_date"
+    assert raw.count() == 3
