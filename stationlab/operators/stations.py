@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.functions.readings import country_code
@@ -127,8 +127,8 @@ def stations_per_state(stations: DataFrame, states: DataFrame) -> DataFrame:
     return with_state(stations, states).groupBy("state_name").agg(F.count(F.lit(1)).alias("station_count"))
 
 
-def network_counts(stations: DataFrame) -> DataFrame:
-    """One row of network census counts, computed in a single pass over the stations.
+def _network_metrics() -> list[tuple[str, Column]]:
+    """The network census counts as (name, aggregate) pairs.
 
     "Neither HCN nor CRN" is null-safe, so a blank flag counts as neither.
     """
@@ -136,16 +136,21 @@ def network_counts(stations: DataFrame) -> DataFrame:
     hcn = F.col("hcn_crn_flag") == "HCN"
     crn = F.col("hcn_crn_flag") == "CRN"
     neither = ~F.col("hcn_crn_flag").eqNullSafe("HCN") & ~F.col("hcn_crn_flag").eqNullSafe("CRN")
-    return stations.agg(
-        F.count(F.lit(1)).alias("total_stations"),
-        F.count_if(gsn).alias("gsn"),
-        F.count_if(hcn).alias("hcn"),
-        F.count_if(crn).alias("crn"),
-        F.count_if(F.col("hcn_crn_flag").isNull()).alias("blank_hcn_crn"),
-        F.count_if(neither).alias("neither_hcn_crn"),
-        F.count_if(gsn & hcn).alias("gsn_and_hcn"),
-        F.count_if(gsn & crn).alias("gsn_and_crn"),
-    )
+    return [
+        ("total_stations", F.count(F.lit(1))),
+        ("gsn", F.count_if(gsn)),
+        ("hcn", F.count_if(hcn)),
+        ("crn", F.count_if(crn)),
+        ("blank_hcn_crn", F.count_if(F.col("hcn_crn_flag").isNull())),
+        ("neither_hcn_crn", F.count_if(neither)),
+        ("gsn_and_hcn", F.count_if(gsn & hcn)),
+        ("gsn_and_crn", F.count_if(gsn & crn)),
+    ]
+
+
+def network_counts(stations: DataFrame) -> DataFrame:
+    """One row of network census counts, computed in a single pass over the stations."""
+    return stations.agg(*[expr.alias(name) for name, expr in _network_metrics()])
 
 
 def in_networks(stations: DataFrame, *networks: str) -> DataFrame:
@@ -210,24 +215,10 @@ def census(
 
     The station-level figures come from one aggregation over the stations,
     both activity counts from one pass over the inventory, and the rest from
-    the country and state counts. The result always has the same metrics in the same order.
+    the country and state counts. The metrics always come in the same order.
     """
-    gsn = F.col("gsn_flag") == "GSN"
-    hcn = F.col("hcn_crn_flag") == "HCN"
-    crn = F.col("hcn_crn_flag") == "CRN"
-    neither = ~F.col("hcn_crn_flag").eqNullSafe("HCN") & ~F.col("hcn_crn_flag").eqNullSafe("CRN")
-    station_metrics = [
-        ("stations", F.count(F.lit(1))),
-        ("total_stations", F.count(F.lit(1))),
-        ("gsn", F.count_if(gsn)),
-        ("hcn", F.count_if(hcn)),
-        ("crn", F.count_if(crn)),
-        ("blank_hcn_crn", F.count_if(F.col("hcn_crn_flag").isNull())),
-        ("neither_hcn_crn", F.count_if(neither)),
-        ("gsn_and_hcn", F.count_if(gsn & hcn)),
-        ("gsn_and_crn", F.count_if(gsn & crn)),
-        ("western", F.count_if(F.col("longitude") < 0)),
-    ]
+    networks = _network_metrics()
+    station_metrics = [("stations", F.count(F.lit(1))), *networks, ("western", F.count_if(F.col("longitude") < 0))]
     parts = [
         _metric_rows(stations.agg(*[e.alias(m) for m, e in station_metrics]), [m for m, _ in station_metrics]),
         _metric_rows(active_station_counts(inventory, year), ["active_boundary", "active_span"]),
@@ -241,7 +232,7 @@ def census(
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    order = ["stations", "active_boundary", "active_span"] + [m for m, _ in station_metrics[1:9]] + [
+    order = ["stations", "active_boundary", "active_span", *[m for m, _ in networks]] + [
         "western",
         "territories",
         "countries_without_stations",
