@@ -24,3 +24,12 @@ def test_list_and_run(spark, data_dir, tmp_dir):
     assert main(["run", "network_counts", str(data_dir / "sf0.001"), "--out", target, "--format", "csv"]) == 0
     assert spark.read.option("header", "true").csv(target).count() == 1
     assert main(["run", "no_such_query", str(data_dir / "sf0.001")]) == 2
+
+
+def test_run_with_parameters(spark, data_dir, tmp_dir):
+    target = f"{tmp_dir}/extract"
+    folder = str(data_dir / "sf0.001")
+    assert main(["run", "active_station_count", folder, "--param", "year=2010", "--out", target]) == 0
+    assert spark.read.parquet(target).count() == 1
+    assert main(["run", "station_lookup", folder, "--param", "ids=EOW94669947,ZZX00000000", "--show", "5"]) == 0
+    assert main(["run", "active_station_count", folder, "--param", "colour=red"]) == 2
