@@ -110,3 +110,17 @@ def test_metadata_ingest_counts(spark, tmp_dir):
     }
     report = {r.table_name: tuple(r)[1:] for r in jobs.run_metadata_ingest(spark, lines, f"{tmp_dir}/meta").collect()}
     assert report == {"stations": (2, 2, 1), "inventory": (3, 2, 1), "countries": (1, 1, 0), "states": (1, 1, 0)}
+
+
+def test_work_dirs_are_new_folders_under_the_shared_location(spark):
+    from stationlab.session import checkpoint_dir, work_dir
+
+    base = checkpoint_dir(spark)
+    a, b = work_dir(spark, "export"), work_dir(spark, "export")
+    assert a != b
+    assert a.startswith(base.rstrip("/") + "/export-") and b.startswith(base.rstrip("/") + "/export-")
+    spark.conf.set("stationlab.output.dir", "/data/out")
+    try:
+        assert work_dir(spark, "x").startswith("/data/out/x-")
+    finally:
+        spark.conf.unset("stationlab.output.dir")
