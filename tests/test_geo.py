@@ -229,3 +229,27 @@ def test_nearest_lone_station_next_to_dense_cluster(spark):
         best = min((d[j], rows[j][0]) for j in np.flatnonzero(d <= d.min() * (1 + 1e-12)))
         assert got[row[0]][0] == best[1]
         assert got[row[0]][1] == pytest.approx(best[0], rel=1e-9)
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [],
+        [("AA000000001", 1.0, 2.0)],
+        [("AA000000001", 1.0, 2.0), ("AA000000002", 1.0, 2.0), ("AA000000003", None, 5.0)],
+    ],
+    ids=["empty", "one", "colocated"],
+)
+def test_distance_operators_on_degenerate_sets(spark, rows):
+    stations = spark.createDataFrame(rows, SCHEMA)
+    assert geo.closest_pair(stations).count() == 0
+    assert geo.closest_pairs(stations).count() == 0
+    nearest = {r.station_id: (r.nearest_station_id, r.distance_m) for r in geo.nearest_stations(stations).collect()}
+    groups = {r.station_id: (r.group_id, r.group_size) for r in geo.proximity_groups(stations).collect()}
+    pairs = geo.pairwise_distances(stations).collect()
+    if len(rows) == 3:
+        assert nearest == {"AA000000001": ("AA000000002", 0.0), "AA000000002": ("AA000000001", 0.0)}
+        assert groups == {"AA000000001": ("AA000000001", 2), "AA000000002": ("AA000000001", 2)}
+        assert [(r.station_a, r.station_b, r.distance_m) for r in pairs] == [("AA000000001", "AA000000002", 0.0)]
+    else:
+        assert nearest == {} and groups == {} and pairs == []
