@@ -307,7 +307,9 @@ def nearest_stations(stations: DataFrame, finest: int = FINEST_LEVEL) -> DataFra
     narrows busy cells down by a best-first descent.
     """
     pts = located(stations)
-    points = _with_vector(_distinct_points(stations, []))
+    # The distinct coordinates feed several jobs of the search; materialise them once.
+    checkpoint_dir(stations.sparkSession)
+    points = _with_vector(_distinct_points(stations, [])).checkpoint()
     # Co-located stations: the smallest other id at the same coordinates.
     firsts = points.select("latitude", "longitude", F.col("rep").alias("m1"), "stations")
     shared = firsts.where(F.col("stations") >= 2)
