@@ -28,7 +28,11 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 def read_daily_stream(spark: SparkSession, source: str, files_per_trigger: int | None = 1) -> DataFrame:
     """Raw readings from a folder of Parquet files (searched recursively), as a stream in file arrival order."""
-    reader = spark.readStream.schema(DAILY_RAW_SCHEMA).option("recursiveFileLookup", "true")
+    reader = (
+        spark.readStream.schema(DAILY_RAW_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        .option("latestFirst", "false")
+    )
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(source)
