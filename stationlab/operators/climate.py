@@ -123,3 +123,30 @@ def temperature_extremes(raw: DataFrame) -> DataFrame:
         F.col("lo.station_id").alias("min_tmin_station"),
         F.col("lo.obs_date").alias("min_tmin_date"),
     )
+
+
+def record_extremes(raw: DataFrame, elements=CORE_ELEMENTS) -> DataFrame:
+    """Per station and element: clean current readings, and the highest and lowest with their dates.
+
+    Ties go to the earliest date. Struct ``min`` aggregates (over the negated
+    value for the highest) combine map-side, so a station holding a large
+    share of the archive is reduced in every task before the shuffle.
+    """
+    current = clean_current_readings(raw, elements)
+    return (
+        current.groupBy("station_id", "element")
+        .agg(
+            F.count(F.lit(1)).alias("reading_count"),
+            F.min(F.struct((-F.col("value")).alias("neg_value"), "obs_date")).alias("hi"),
+            F.min(F.struct("value", "obs_date")).alias("lo"),
+        )
+        .select(
+            "station_id",
+            "element",
+            "reading_count",
+            (-F.col("hi.neg_value")).alias("max_value"),
+            F.col("hi.obs_date").alias("max_date"),
+            F.col("lo.value").alias("min_value"),
+            F.col("lo.obs_date").alias("min_date"),
+        )
+    )

@@ -425,3 +425,25 @@ FROM keys k
 LEFT JOIN hi ON hi.country_code = k.country_code AND hi.year = k.year AND hi.rn = 1
 LEFT JOIN lo ON lo.country_code = k.country_code AND lo.year = k.year AND lo.rn = 1
 """
+
+
+def station_record_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and core element: the highest and lowest clean current reading, with dates."""
+    return climate.record_extremes(tables.raw_daily(spark, root))
+
+
+STATION_RECORD_EXTREMES_SQL = f"""
+WITH r AS (
+  SELECT station_id, element, value, obs_date FROM ({_CLEAN_CURRENT_SQL})
+  WHERE element IN ('PRCP', 'SNOW', 'SNWD', 'TMAX', 'TMIN')
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id, element ORDER BY value DESC, obs_date) AS hi_rank,
+            row_number() OVER (PARTITION BY station_id, element ORDER BY value, obs_date) AS lo_rank,
+            count(*) OVER (PARTITION BY station_id, element) AS reading_count
+  FROM r
+)
+SELECT h.station_id, h.element, h.reading_count, h.value AS max_value, h.obs_date AS max_date,
+       l.value AS min_value, l.obs_date AS min_date
+FROM ranked h JOIN ranked l ON h.station_id = l.station_id AND h.element = l.element AND l.lo_rank = 1
+WHERE h.hi_rank = 1
+"""

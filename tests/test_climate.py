@@ -66,3 +66,15 @@ def test_temperature_extremes_break_ties_by_station_then_day(spark):
     got = {(r.country_code, r.year): tuple(r)[2:] for r in climate.temperature_extremes(raw_rows(spark, rows)).collect()}
     assert got[("BB", 2016)] == (300.0, "BB000000001", dt.date(2016, 1, 6), -50.0, "BB000000001", dt.date(2016, 1, 4))
     assert got[("CC", 2016)] == (None, None, None, -10.0, "CC000000001", dt.date(2016, 1, 1))
+
+
+def test_record_extremes_take_earliest_day_on_ties(spark):
+    rows = [
+        ("AA000000001", "20160105", "PRCP", "30", None, T0),
+        ("AA000000001", "20160103", "PRCP", "30", None, T0),
+        ("AA000000001", "20160104", "PRCP", "0", None, T0),
+        ("AA000000001", "20160106", "PRCP", "0", None, T0),
+        ("AA000000001", "20160107", "PRCP", "90", "X", T0),  # failed a check, ignored
+    ]
+    got = [tuple(r) for r in climate.record_extremes(raw_rows(spark, rows)).collect()]
+    assert got == [("AA000000001", "PRCP", 4, 30.0, dt.date(2016, 1, 3), 0.0, dt.date(2016, 1, 4))]

@@ -39,6 +39,7 @@ CASES = [
     (readings.monthly_element_means, readings.MONTHLY_MAXIMUM_TEMPERATURE_SQL),
     (readings.station_coverage_gaps, readings.STATION_COVERAGE_GAPS_SQL),
     (readings.temperature_extremes_by_country_year, readings.TEMPERATURE_EXTREMES_BY_COUNTRY_YEAR_SQL),
+    (readings.station_record_extremes, readings.STATION_RECORD_EXTREMES_SQL),
     (metadata.stations_scan, metadata.STATIONS_SCAN_SQL),
     (metadata.countries_scan, metadata.COUNTRIES_SCAN_SQL),
     (metadata.states_scan, metadata.STATES_SCAN_SQL),
