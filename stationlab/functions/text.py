@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 # A decimal number as the archive writes it: optional sign, digits, optional
 # fraction. Exponents, NaN, infinities and stray letters do not qualify.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # A decimal coordinate or elevation in the metadata files, which may omit the
 # integer part (".5") or end in a point ("12.").
-METADATA_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+METADATA_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 # An integer year in the metadata files.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def blank_to_null(col: Column) -> Column:

@@ -386,7 +386,7 @@ def _nearest_by_descent(queries: DataFrame, cells: DataFrame, finest: int) -> Da
     """
     spark = queries.sparkSession
     checkpoint_dir(spark)
-    occupied = _occupied_cells(cells)
+    occupied = _occupied_cells(cells).checkpoint()
     query_cols = [
         F.col("rep").alias("q"),
         F.col("latitude").alias("qlat"),
@@ -444,7 +444,12 @@ def _nearest_by_descent(queries: DataFrame, cells: DataFrame, finest: int) -> Da
     members = cells.select(
         "level", "cx", "cy", "cz", F.col("rep").alias("rep_b"), F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b")
     )
-    pairs = leaf_cells.join(members, ["level", "cx", "cy", "cz"]).where(F.col("q") != F.col("rep_b"))
+    # Few leaves are coarse, but every station lies in a coarse cell: only the cells asked for go on.
+    keys, coarse = ["level", "cx", "cy", "cz"], F.col("level") <= COARSE_LEVEL
+    leaf_cells = leaf_cells.checkpoint()
+    asked = leaf_cells.where(coarse).select(*keys).distinct()
+    members = members.where(coarse).join(F.broadcast(asked), keys, "left_semi").unionByName(members.where(~coarse))
+    pairs = leaf_cells.join(members, keys).where(F.col("q") != F.col("rep_b"))
     dist = haversine_m(F.col("qlat"), F.col("qlon"), F.col("lat_b"), F.col("lon_b"))
     return (
         pairs.select("q", dist.alias("distance_m"), "rep_b")

@@ -7,16 +7,17 @@ lowest. Taking that maximum is associative, commutative and idempotent, so
 any split of the input into batches, in any order, and any replay of a
 batch give the same table.
 
-The table is stored merge-on-read: each batch is written once under its own
-id (a replay overwrites that same folder), and the current view reduces
-the batches by key. ``compact`` writes the reduction as a new snapshot so
-reads stay cheap; batches already folded into a snapshot are skipped.
+The table is stored merge-on-read and by year: each batch goes to a folder of
+its own, and the current view reduces batches and snapshots by key.
+``compact`` folds the batches into a new snapshot of the years they touch.
+Nothing written is ever replaced, so no delivery can hide another one.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,10 @@ from stationlab.sources.daily import type_readings
 KEY = ("station_id", "obs_date", "element")
 VERSION_ORDER = ("loaded_at", "value", "measurement_flag", "quality_flag", "source_flag", "obs_time")
 CURRENT_COLUMNS = KEY + ("value", "measurement_flag", "quality_flag", "source_flag", "obs_time", "loaded_at")
+CURRENT_SCHEMA = (
+    "station_id string, obs_date date, element string, value double, measurement_flag string, "
+    "quality_flag string, source_flag string, obs_time string, loaded_at timestamp"
+)
 
 _BATCH_ID = re.compile(r"^[A-Za-z0-9_.-]+$")
 
@@ -70,6 +75,11 @@ class LatestReadings:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory())
 
+    def _written(self, sub: str) -> list[str]:
+        """Folders whose write was completed."""
+        fs, jvm = self._fs()
+        return [n for n in self._list(sub) if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{sub}/{n}/_SUCCESS"))]
+
     def _read_text(self, path: str) -> str | None:
         fs, jvm = self._fs()
         p = jvm.org.apache.hadoop.fs.Path(path)
@@ -90,49 +100,55 @@ class LatestReadings:
         finally:
             out.close()
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        years = rows.withColumn("year", F.year("obs_date"))
+        years.hint("rebalance", "year").write.partitionBy("year").parquet(f"{self.path}/{path}")
+
     def upsert(self, batch: DataFrame, batch_id: str) -> None:
-        """Merge one batch of typed, dated readings; replaying a batch id changes nothing.
+        """Merge one batch of typed, dated readings; replaying a batch changes nothing.
 
-        The batch is reduced by key and written under ``batches/<batch_id>``,
-        replacing any earlier write of the same id.
+        ``batch_id`` only names the delivery. Every call writes a new folder
+        under ``batches``, so an id used again adds its rows like any other.
         """
         if not _BATCH_ID.match(batch_id):
             raise ValueError(f"batch id {batch_id!r} may only hold letters, digits, '.', '_' and '-'")
-        latest_by_key(batch).write.mode("overwrite").parquet(f"{self.path}/batches/{batch_id}")
+        self._write(latest_by_key(batch), f"batches/{batch_id}-{uuid.uuid4().hex}")
 
-    def _snapshot(self) -> tuple[str | None, set[str]]:
-        snapshots = self._list("snapshots")
-        for name in reversed(snapshots):
-            manifest = self._read_text(f"{self.path}/snapshots/{name}/_batches.json")
+    def _snapshot(self) -> tuple[dict[str, str], set[str]]:
+        """The folder of each year in the latest complete snapshot, and the batches it covers."""
+        for name in reversed(self._written("snapshots")):
+            manifest = self._read_text(f"{self.path}/snapshots/{name}/_manifest.json")
             if manifest is not None:
-                return f"{self.path}/snapshots/{name}", set(json.loads(manifest))
-        return None, set()
+                found = json.loads(manifest)
+                return found["years"], set(found["batches"])
+        return {}, set()
+
+    def _year_folders(self, batches: list[str]) -> list[str]:
+        return [f"batches/{b}/{y}" for b in batches for y in self._list(f"batches/{b}") if y.startswith("year=")]
+
+    def _merged(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], CURRENT_SCHEMA)
+        # Schema given: reading many folders then needs no look into their files.
+        return self.spark.read.schema(CURRENT_SCHEMA).parquet(*[f"{self.path}/{f}" for f in folders])
 
     def current(self) -> DataFrame:
         """The current readings: the latest snapshot merged with the batches it does not cover."""
-        snapshot, covered = self._snapshot()
-        parts = [self.spark.read.parquet(f"{self.path}/batches/{b}") for b in self._list("batches") if b not in covered]
-        if snapshot is not None:
-            if not parts:
-                return self.spark.read.parquet(snapshot).select(*CURRENT_COLUMNS)
-            parts.append(self.spark.read.parquet(snapshot))
-        if not parts:
-            return self.spark.createDataFrame(
-                [],
-                "station_id string, obs_date date, element string, value double, measurement_flag string, "
-                "quality_flag string, source_flag string, obs_time string, loaded_at timestamp",
-            )
-        rows = parts[0]
-        for part in parts[1:]:
-            rows = rows.unionByName(part)
-        return latest_by_key(rows)
-
-    def compact(self) -> str:
-        """Write the current readings as a new snapshot covering every batch written so far."""
-        batches = self._list("batches")
-        existing = self._list("snapshots")
-        name = f"{len(existing):08d}"
-        target = f"{self.path}/snapshots/{name}"
-        self.current().write.mode("errorifexists").parquet(target)
-        self._write_text(f"{target}/_batches.json", json.dumps(batches))
-        return target
+        years, covered = self._snapshot()
+        fresh = self._year_folders([b for b in self._written("batches") if b not in covered])
+        rows = self._merged([*years.values(), *fresh]).select(*CURRENT_COLUMNS)
+        return latest_by_key(rows) if fresh else rows
+
+    def compact(self) -> None:
+        """Fold all batches into a snapshot; only years with new readings are rewritten."""
+        years, covered = self._snapshot()
+        batches = self._written("batches")
+        fresh = self._year_folders([b for b in batches if b not in covered])
+        if not fresh:
+            return
+        touched = {folder.rpartition("/")[2] for folder in fresh}
+        old = [folder for year, folder in years.items() if year in touched]
+        name = f"snapshots/{len(self._list('snapshots')):08d}"
+        self._write(latest_by_key(self._merged([*old, *fresh])), name)
+        manifest = {"batches": batches, "years": years | {y: f"{name}/{y}" for y in touched}}
+        self._write_text(f"{self.path}/{name}/_manifest.json", json.dumps(manifest))

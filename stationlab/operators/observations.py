@@ -18,11 +18,14 @@ from stationlab.functions.readings import country_code, parse_obs_date, parse_va
 from stationlab.functions.text import blank_to_null
 from stationlab.operators.sizing import broadcast_if_small
 from stationlab.schemas import CORE_ELEMENTS, READING_FIELDS, TEMPERATURE_ELEMENTS
+from stationlab.session import checkpoint_dir
 from stationlab.sources.daily import ingest_readings, type_readings
 
 # Register precision of the distinct-count sketch: 2^14 registers, about
 # 0.8% relative standard error, and exact while a group is small.
 SKETCH_LG_K = 14
+# Estimate up to which a group of stations is counted exactly.
+SMALL_GROUP = 110
 
 # Accuracy of the quantile sketch: rank error at most 1/accuracy of the count.
 QUANTILE_ACCURACY = 10_000
@@ -182,13 +185,19 @@ def station_year_activity(raw: DataFrame) -> DataFrame:
 def approx_station_counts(raw: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Approximate distinct stations per element and year with a mergeable HLL sketch.
 
-    The sketch keeps exact counts while a group is small and about 0.8%
-    error beyond; sketches merge map-side, so no group is gathered whole.
+    The error is about 0.8%; sketches merge map-side, so no group is gathered
+    whole. Groups estimated at ``SMALL_GROUP`` stations or fewer are counted
+    exactly in a second pass that reads only them.
     """
-    typed = type_readings(raw).where(F.col("year").isNotNull())
-    return typed.groupBy("element", "year").agg(
+    checkpoint_dir(raw.sparkSession)
+    typed = type_readings(raw).where(F.col("year").isNotNull()).select("element", "year", "station_id")
+    estimates = typed.groupBy("element", "year").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("station_id", lg_k)).alias("station_count")
-    )
+    ).checkpoint()
+    small = F.col("station_count") <= SMALL_GROUP
+    counted = typed.join(broadcast_if_small(estimates.where(small).select("element", "year")), ["element", "year"])
+    exact = counted.distinct().groupBy("element", "year").agg(F.count("station_id").alias("station_count"))
+    return estimates.where(~small).unionByName(exact)
 
 
 def approx_value_quantiles(

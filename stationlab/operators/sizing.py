@@ -11,12 +11,8 @@ BROADCAST_ROW_LIMIT = 500_000
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when the DataFrame has at most ``rows`` rows.
-
-    Only ``rows + 1`` rows are ever counted, so the check stays cheap for a
-    large input; it runs the DataFrame's plan up to that limit.
-    """
-    return df.limit(rows + 1).count() <= rows
+    """True when the DataFrame has at most ``rows`` rows; every partition counts its own."""
+    return df.count() <= rows
 
 
 def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

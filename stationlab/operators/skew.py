@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.operators.sizing import broadcast_if_small
+from stationlab.session import checkpoint_dir
 
 # Rows per salt bucket aimed for when a key is split.
 ROWS_PER_SALT = 2_000_000
@@ -43,7 +44,9 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    hot = broadcast_if_small(hot_keys(large, key, min_rows))
+    # Counted once: the size check and both sides of the join read the same result.
+    checkpoint_dir(large.sparkSession)
+    hot = broadcast_if_small(hot_keys(large, key, min_rows).checkpoint())
     salt_count = F.coalesce(F.col("salts"), F.lit(1))
     row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
     salted_large = large.join(hot, key, "left").withColumn("salt", F.pmod(row_hash, salt_count).cast("int")).drop("salts")

@@ -19,7 +19,7 @@ from stationlab.operators.latest import LatestReadings, dated_readings
 from stationlab.plans import readings as reading_queries
 from stationlab.plans import sql
 from stationlab.schemas import INGESTED_COLUMNS, READING_FIELDS, LAYOUTS
-from stationlab.session import work_dir
+from stationlab.session import checkpoint_dir, fixed_dir, work_dir
 from stationlab.sinks.files import read_csv_text, write_csv, write_partitioned
 from stationlab.sources import tables
 from stationlab.sources.daily import ingest_readings
@@ -93,9 +93,13 @@ def read_ingested(spark: SparkSession, output: IngestOutput) -> DataFrame:
     return spark.read.parquet(output.root).select(*INGESTED_COLUMNS)
 
 
-def daily_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest the archive's raw readings into a year-partitioned table and a quarantine folder."""
-    output = run_daily_ingest(tables.raw_daily(spark, root), work_dir(spark, "daily-ingest"))
+def daily_ingest(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Ingest the archive's raw readings into a year-partitioned table and a quarantine folder.
+
+    Both are written to ``output``, by default one folder per archive, where
+    a rerun replaces them.
+    """
+    output = run_daily_ingest(tables.raw_daily(spark, root), output or fixed_dir(spark, "daily-ingest", root))
     return read_ingested(spark, output)
 
 
@@ -191,14 +195,18 @@ LEFT JOIN years y ON s.station_id = y.station_id
 
 
 def run_temperature_export(raw: DataFrame, country: str, path: str, mode: str = "errorifexists") -> tuple[DataFrame, DataFrame]:
-    """Export one country's distinct TMAX/TMIN readings as headerless CSV.
+    """Export one country's distinct TMAX/TMIN readings, and their number per year, as headerless CSV.
 
-    Returns the extract and its row count per year. The write fails when
-    the folder exists, unless ``mode="overwrite"`` is asked for.
+    The readings go to ``<path>/readings``, the counts to ``<path>/per_year``;
+    both are returned. The archive is read once. The write fails when the
+    folders exist, unless ``mode="overwrite"`` is asked for.
     """
-    extract = obs.temperature_extract(raw, country)
-    write_csv(extract, path, mode=mode)
-    return extract, obs.observations_per_year(extract)
+    checkpoint_dir(raw.sparkSession)
+    extract = obs.temperature_extract(raw, country).checkpoint()
+    write_csv(extract, f"{path}/readings", mode=mode)
+    per_year = obs.observations_per_year(extract).checkpoint()
+    write_csv(per_year, f"{path}/per_year", mode=mode)
+    return extract, per_year
 
 
 def temperature_extract_export(spark: SparkSession, root: str, country: str = "SG") -> DataFrame:
@@ -213,7 +221,7 @@ def csv_export_roundtrip(spark: SparkSession, root: str, country: str = "SG") ->
     """Export the temperature extract and read it back with every field as text."""
     path = work_dir(spark, "temperature-roundtrip")
     run_temperature_export(tables.raw_daily(spark, root), country, path)
-    return read_csv_text(spark, path, READING_FIELDS)
+    return read_csv_text(spark, f"{path}/readings", READING_FIELDS)
 
 
 CSV_EXPORT_ROUNDTRIP_SQL = f"""
@@ -223,7 +231,8 @@ SELECT {', '.join(f"nullif({c}, '') AS {c}" for c in READING_FIELDS)} FROM ({rea
 
 def run_mean_precipitation_export(raw: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Export per country and year the mean of distinct precipitation readings as headerless CSV."""
-    means = obs.mean_by_country_year(raw, "PRCP").select("country_code", "year", "mean_value")
+    checkpoint_dir(raw.sparkSession)
+    means = obs.mean_by_country_year(raw, "PRCP").select("country_code", "year", "mean_value").checkpoint()
     write_csv(means, path, mode=mode)
     return means
 
@@ -242,7 +251,7 @@ def arrival_cuts(raw: DataFrame, batches: int) -> list:
     return sorted(set(cuts or []))
 
 
-def run_latest_upsert(spark: SparkSession, raw: DataFrame, path: str, batches: int = 4) -> LatestReadings:
+def run_latest_upsert(spark: SparkSession, raw: DataFrame, path: str, batches: int = 2) -> LatestReadings:
     """Merge the dated readings into a current-readings table in batches of arrival time.
 
     Each batch is one upsert; the table is compacted at the end. Batches are
@@ -258,7 +267,7 @@ def run_latest_upsert(spark: SparkSession, raw: DataFrame, path: str, batches: i
             test = test & (F.col("loaded_at") >= F.lit(lo))
         if hi is not None:
             test = test & (F.col("loaded_at") < F.lit(hi))
-        table.upsert(dated_readings(raw.where(test)), f"batch-{i:04d}")
+        table.upsert(dated_readings(raw.where(test)), f"part-{i:04d}")
     table.compact()
     return table
 

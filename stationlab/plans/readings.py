@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlab.operators import climate
+from stationlab.operators import climate, coverage
 from stationlab.operators import inventory as inv
 from stationlab.operators import observations as obs
 from stationlab.operators import stations as st
@@ -447,3 +447,76 @@ SELECT h.station_id, h.element, h.reading_count, h.value AS max_value, h.obs_dat
 FROM ranked h JOIN ranked l ON h.station_id = l.station_id AND h.element = l.element AND l.lo_rank = 1
 WHERE h.hi_rank = 1
 """
+
+
+def tmin_without_tmax(spark: SparkSession, root: str) -> DataFrame:
+    """Per country and year: station-days with a minimum temperature, and those without a maximum."""
+    return coverage.minimum_without_maximum(tables.raw_daily(spark, root))
+
+
+TMIN_WITHOUT_TMAX_SQL = f"""
+WITH days AS (
+  SELECT station_id, obs_date, bool_or(element = 'TMIN') AS tmin, bool_or(element = 'TMAX') AS tmax
+  FROM ({sql.DAILY_TYPED})
+  WHERE element IN ('TMIN', 'TMAX') AND value IS NOT NULL AND station_id IS NOT NULL AND obs_date IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT substr(station_id, 1, 2) AS country_code, CAST(year(obs_date) AS INTEGER) AS year, count(*) AS tmin_days,
+       count(*) FILTER (WHERE NOT tmax) AS missing_tmax_days, count(DISTINCT station_id) FILTER (WHERE NOT tmax) AS station_count
+FROM days WHERE tmin GROUP BY 1, 2
+"""
+
+_VALUED_DAYS_SQL = f"""
+SELECT DISTINCT station_id, element, obs_date FROM ({sql.DAILY_TYPED})
+WHERE element IN ('PRCP', 'SNOW', 'SNWD', 'TMAX', 'TMIN') AND value IS NOT NULL AND station_id IS NOT NULL AND obs_date IS NOT NULL
+"""
+_ARCHIVE_RANGE_SQL = f"SELECT min({sql.OBS_DATE}) AS low, max({sql.OBS_DATE}) AS high FROM daily_obs"
+
+
+def decade_element_availability(spark: SparkSession, root: str) -> DataFrame:
+    """Per country, decade and core element: the share of station-days with a reading."""
+    return coverage.decade_availability(tables.raw_daily(spark, root))
+
+
+DECADE_ELEMENT_AVAILABILITY_SQL = f"""
+WITH days AS ({_VALUED_DAYS_SQL}), span AS ({_ARCHIVE_RANGE_SQL}),
+stations AS (SELECT substr(station_id, 1, 2) AS country_code, element, count(DISTINCT station_id) AS station_count FROM days GROUP BY 1, 2),
+decades AS (
+  SELECT CAST(d AS INTEGER) AS decade,
+         least(make_date(d + 9, 12, 31), high) - greatest(make_date(d, 1, 1), low) + 1 AS days
+  FROM (SELECT unnest(range(year(low) // 10 * 10, year(high) + 1, 10)) AS d, low, high FROM span)
+),
+reported AS (
+  SELECT substr(station_id, 1, 2) AS country_code, year(obs_date) // 10 * 10 AS decade, element, count(*) AS n FROM days GROUP BY 1, 2, 3
+)
+SELECT s.country_code, d.decade, s.element, s.station_count, coalesce(r.n, 0) AS reported_days,
+       coalesce(r.n, 0) / (s.station_count * d.days) AS share
+FROM stations s CROSS JOIN decades d
+LEFT JOIN reported r ON r.country_code = s.country_code AND r.decade = d.decade AND r.element = s.element
+"""
+
+
+def inventory_span_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and core element: the days missing from the years that the inventory claims."""
+    return coverage.span_gaps(tables.inventory(spark, root), tables.raw_daily(spark, root))
+
+
+INVENTORY_SPAN_GAPS_SQL = f"""
+WITH days AS ({_VALUED_DAYS_SQL}), span AS ({_ARCHIVE_RANGE_SQL}),
+claimed AS (
+  SELECT station_id, element, min(first_year) AS first_year, max(last_year) AS last_year FROM ({sql.INVENTORY})
+  WHERE station_id IS NOT NULL AND element IN ('PRCP', 'SNOW', 'SNWD', 'TMAX', 'TMIN') GROUP BY 1, 2
+),
+spans AS (
+  SELECT c.*, make_date(first_year, 1, 1) AS a, make_date(last_year, 12, 31) AS b, low, high,
+         (SELECT count(*) FROM days d WHERE d.station_id = c.station_id AND d.element = c.element
+            AND year(d.obs_date) BETWEEN first_year AND last_year) AS reported
+  FROM claimed c CROSS JOIN span
+),
+counted AS (SELECT *, greatest(least(b, high) - greatest(a, low) + 1, 0) AS checked FROM spans)
+SELECT station_id, element, first_year, last_year,
+       CASE WHEN first_year <= last_year THEN reported END AS reported_days,
+       CASE WHEN first_year <= last_year THEN CAST(checked - reported AS BIGINT) END AS missing_days,
+       CASE WHEN first_year <= last_year THEN CAST(b - a + 1 - checked AS BIGINT) END AS unchecked_days
+FROM counted
+"""

@@ -38,6 +38,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def fixed_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of a job's output for one source, the same on every run, under the shared output folder."""
+    base = spark.conf.get(OUTPUT_DIR_CONF, None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
+
+
 def build_session(app_name: str = "stationlab", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the settings the operators are tuned for.
 
@@ -49,6 +55,8 @@ def build_session(app_name: str = "stationlab", master: str | None = None, shuff
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Sketches of a few thousand groups stay in hash aggregation instead of sorting the input.
+        .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "4096")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )

@@ -18,6 +18,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", header: boo
         .option("header", str(header).lower())
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
@@ -26,11 +27,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", header: boo
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a headerless CSV export back with every column as text, empty as NULL."""
+    """Read a headerless CSV export back with every column as text, empty as NULL.
+
+    Texts may hold line breaks, so each file is read by one task.
+    """
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (
         spark.read.schema(schema)
         .option("header", "false")
+        .option("multiLine", "true")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)

@@ -13,9 +13,9 @@ from collections import defaultdict
 
 STATIONS = [
     # station_id, latitude, longitude, elevation, state, name, gsn, hcn/crn, wmo
-    ("NZ000000001", -40.9, 174.983, 7.0, "", "COAST", "GSN", "", "93001"),
-    ("NZ000000002", -41.333, 174.8, 12.0, "", "HARBOUR", "", "", "93002"),
-    ("NZ000000003", -43.95, -176.567, 49.0, "", "ISLAND", "", "", ""),
+    ("NZ000000001", -18.75, 169.0, 7.0, "", "COAST", "GSN", "", "93001"),
+    ("NZ000000002", -18.5, 169.25, 12.0, "", "HARBOUR", "", "", "93002"),
+    ("NZ000000003", -16.25, -179.25, 49.0, "", "ISLAND", "", "", ""),
     ("US000000001", 40.0, -100.0, 800.5, "KS", "PLAINS", "GSN", "HCN", "07201"),
     ("US000000002", 40.0, -100.0, 800.5, "KS", "PLAINS TWIN", "", "CRN", ""),
     ("UK000000001", 51.5, -0.45, 25.0, "", "MERIDIAN", "", "", ""),
@@ -34,14 +34,14 @@ COUNTRIES = [
 STATES = [("KS", "KANSAS"), ("WY", "WYOMING")]
 
 INVENTORY = [
-    ("NZ000000001", -40.9, 174.983, "PRCP", 1990, 2017),
-    ("NZ000000001", -40.9, 174.983, "SNOW", 1995, 2000),
-    ("NZ000000001", -40.9, 174.983, "SNWD", 1995, 2000),
-    ("NZ000000001", -40.9, 174.983, "TMAX", 1972, 2016),
-    ("NZ000000001", -40.9, 174.983, "TMIN", 1972, 2016),
-    ("NZ000000001", -40.9, 174.983, "TAVG", 1980, 2010),
-    ("NZ000000002", -41.333, 174.8, "PRCP", 2017, 2018),
-    ("NZ000000003", -43.95, -176.567, "WT01", 1950, 1960),
+    ("NZ000000001", -18.75, 169.0, "PRCP", 1990, 2017),
+    ("NZ000000001", -18.75, 169.0, "SNOW", 1995, 2000),
+    ("NZ000000001", -18.75, 169.0, "SNWD", 1995, 2000),
+    ("NZ000000001", -18.75, 169.0, "TMAX", 1972, 2016),
+    ("NZ000000001", -18.75, 169.0, "TMIN", 1972, 2016),
+    ("NZ000000001", -18.75, 169.0, "TAVG", 1980, 2010),
+    ("NZ000000002", -18.5, 169.25, "PRCP", 2017, 2018),
+    ("NZ000000003", -16.25, -179.25, "WT01", 1950, 1960),
     ("US000000001", 40.0, -100.0, "PRCP", 2000, 2018),
     ("US000000001", 40.0, -100.0, "PRCP", 2000, 2018),
     ("US000000001", 40.0, -100.0, "SNOW", 2000, 2018),

@@ -5,6 +5,7 @@ import bisect
 import duckdb
 import pytest
 
+from stationlab.operators.observations import approx_station_counts
 from stationlab.plans import readings, sql
 
 
@@ -54,3 +55,17 @@ def test_quantiles_have_ranks_within_one_percent(spark, duck, folder):
             assert lo < hi
             target = q * n
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_small_groups_are_counted_exactly(spark):
+    # Made-up readings: 400 groups of exactly 100 stations, and one of 3,000.
+    loaded = "timestamp'2015-01-05 00:00:00'"
+    ids = spark.range(400 * 100).selectExpr("concat('E', id div 100) AS element", "concat('S', id) AS station_id")
+    big = spark.range(3000).selectExpr("'BIG' AS element", "concat('S', id) AS station_id")
+    raw = ids.unionByName(big).selectExpr(
+        "station_id", "'20150101' AS obs_date", "element", "'1' AS value", "string(null) AS measurement_flag",
+        "string(null) AS quality_flag", "'S' AS source_flag", "string(null) AS obs_time", "'2015.csv.gz' AS source_file", f"{loaded} AS loaded_at",
+    )
+    got = {r.element: r.station_count for r in approx_station_counts(raw).collect()}
+    assert abs(got.pop("BIG") - 3000) <= 150
+    assert len(got) == 400 and set(got.values()) == {100}

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from stationlab.operators.latest import LatestReadings, latest_by_key
+from stationlab.operators.latest import LatestReadings, dated_readings, latest_by_key
 from stationlab.plans import jobs
 from stationlab.schemas import DAILY_RAW_SCHEMA, READING_FIELDS
 from stationlab.sinks import read_csv_text, write_csv
@@ -68,6 +68,52 @@ def test_latest_upsert_is_split_and_replay_invariant(spark, tmp_dir):
     assert whole == sorted(brute_latest([tuple(r) for r in dated.collect()]).values())
 
 
+def test_deliveries_to_one_table_add_up(spark, tmp_dir):
+    first, second = made_up_raw(spark, seed=21, n=60), made_up_raw(spark, seed=22, n=60)
+    later = second.withColumn("obs_date", F.regexp_replace("obs_date", "^2015", "2016"))
+    whole = current_rows(latest_by_key(dated_readings(first.unionByName(second).unionByName(later))))
+    path = f"{tmp_dir}/deliveries"
+    jobs.run_latest_upsert(spark, first, path)
+    jobs.run_latest_upsert(spark, second, path, batches=3)
+    table = jobs.run_latest_upsert(spark, later, path, batches=1)
+    assert current_rows(table.current()) == whole
+    years, covered = table._snapshot()
+    # The last delivery touches one year, so the other one stays in its earlier snapshot.
+    assert years["year=2015"] != years["year=2016"].replace("2016", "2015")
+    jobs.run_latest_upsert(spark, first, path)
+    assert current_rows(table.current()) == whole
+
+
+def test_an_id_used_again_adds_its_rows(spark, tmp_dir):
+    rows = dated_readings(made_up_raw(spark, seed=23, n=80))
+    table = LatestReadings(spark, f"{tmp_dir}/again")
+    for element in ("PRCP", "TMAX"):
+        table.upsert(rows.where(F.col("element") == element), "daily")
+    assert current_rows(table.current()) == current_rows(latest_by_key(rows))
+
+
+def test_csv_export_keeps_line_breaks_quotes_and_backslashes(spark, tmp_dir):
+    # Made-up texts that a careless export would split or alter.
+    texts = ['a\nb', 'say "x"', "back\\slash", 'end\\', '"', "a,b\n\n\"c\\\"", "plain"]
+    df = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "id string, text string")
+    write_csv(df, f"{tmp_dir}/texts")
+    back = {r.id: r.text for r in read_csv_text(spark, f"{tmp_dir}/texts", ["id", "text"]).collect()}
+    assert back == {str(i): t for i, t in enumerate(texts)}
+
+
+def test_temperature_export_writes_counts_per_year(spark, tmp_dir):
+    raw = made_up_raw(spark, seed=24)
+    extract, per_year = jobs.run_temperature_export(raw, "AA", f"{tmp_dir}/temperature")
+    written = read_csv_text(spark, f"{tmp_dir}/temperature/per_year", per_year.columns)
+    assert sum(int(r[-1]) for r in written.collect()) == extract.count()
+
+
+def test_daily_ingest_replaces_its_output(spark, data_dir):
+    root = str(data_dir / "sf0.001")
+    count = jobs.daily_ingest(spark, root).count()
+    assert jobs.daily_ingest(spark, root).count() == count
+
+
 def test_csv_export_refuses_existing_folder_and_round_trips(spark, tmp_dir):
     # Made-up readings, including blanks, spaces, a comma and a quote.
     rows = [

@@ -73,6 +73,9 @@ CASES = [
     (distances.closest_pair_per_country, distances.CLOSEST_PAIR_PER_COUNTRY_SQL),
     (distances.nearest_station, distances.NEAREST_STATION_SQL),
     (distances.station_proximity_groups, distances.STATION_PROXIMITY_GROUPS_SQL),
+    (readings.tmin_without_tmax, readings.TMIN_WITHOUT_TMAX_SQL),
+    (readings.decade_element_availability, readings.DECADE_ELEMENT_AVAILABILITY_SQL),
+    (readings.inventory_span_gaps, readings.INVENTORY_SPAN_GAPS_SQL),
     (jobs.daily_ingest, jobs.DAILY_INGEST_SQL),
     (jobs.station_enrichment, jobs.STATION_ENRICHMENT_SQL),
     (jobs.csv_export_roundtrip, jobs.CSV_EXPORT_ROUNDTRIP_SQL),
