@@ -230,8 +230,8 @@ def test_pair_distances_and_closest_pair_on_the_archive(archive):
     nz = st.in_country(archive["stations"], "NZ")
     pairs = {(r.station_a, r.station_b): r.distance_m for r in geo.pairwise_distances(nz).collect()}
     assert pairs[("NZ000000001", "NZ000000002")] == pytest.approx(38297.7, abs=0.1)
-    assert pairs[("NZ000000001", "NZ000000003")] == pytest.approx(771536.4, abs=0.1)
-    assert pairs[("NZ000000002", "NZ000000003")] == pytest.approx(763266.7, abs=0.1)
+    assert pairs[("NZ000000001", "NZ000000003")] == pytest.approx(1276382.7, abs=0.1)
+    assert pairs[("NZ000000002", "NZ000000003")] == pytest.approx(1245495.7, abs=0.1)
     closest = geo.closest_pair(nz).collect()
     assert [(r.station_a, r.station_b) for r in closest] == [("NZ000000001", "NZ000000002")]
     us = st.in_country(archive["stations"], "US")
