@@ -10,20 +10,21 @@ so the counts compare directly.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationlab.llm.workers import held
+
 UNDETERMINED = "und"
 # The sample of each language: so many documents at most, so many leading
 # characters of each, and so many letters of distinct words in the end.
 SAMPLE_DOCUMENTS = 100
 SAMPLE_CHARACTERS = 4_000
-SAMPLE_LETTERS = 40_000
+SAMPLE_LETTERS = 30_000
 # Words whose phrase counts a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 _COUNT_BITS = 40
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -111,11 +112,6 @@ class LanguageModel:
         return self.languages[counts.index(best)], second / (best + second)
 
 
-@lru_cache(maxsize=2)
-def _model(samples: tuple[tuple[str, str], ...]) -> LanguageModel:
-    return LanguageModel(samples)
-
-
 def language_samples(labelled: DataFrame, language: str = "lang", text: str = "text", doc_id: str = "doc_id") -> tuple[tuple[str, str], ...]:
     """Sample text per language, from rows with a label and a text.
 
@@ -144,7 +140,7 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], text: str =
 
     @F.arrow_udf("struct<language:string,score:double>")
     def predict(texts: pa.Array) -> pa.Array:
-        model = _model(samples)
+        model = held(LanguageModel, samples)
         found = [model.predict(t) for t in texts.to_pylist()]
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["language", "score"])
 

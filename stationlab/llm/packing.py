@@ -12,7 +12,6 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stationlab.llm.workers import held
+
 # Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 # ASCII punctuation but the apostrophe, Latin letters and digits; the parts a
 # word of these is cut into.
 _PUNCTUATION, _LETTERS = r"!-&(-/:-@\[-`{-~", "a-zß-öø-ɏ"
@@ -84,11 +85,6 @@ class WordTokenizer:
         return out
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
-
-
 PIECES = "piece int, start long, length long, ids binary"
 
 
@@ -107,7 +103,7 @@ def tokenized_pieces(
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _tokenizer(tokenizer)
+        encoder = held(WordTokenizer, tokenizer)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)

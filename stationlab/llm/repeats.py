@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from stationlab.llm.anchors import segments
 from stationlab.llm.suffixes import merge, sorted_shard
+from stationlab.llm.workers import held
 from stationlab.session import work_dir
 
 WIDTH = 100
@@ -34,6 +35,8 @@ WIDTH = 100
 BUCKET_BYTES = 8 << 20
 # Bytes cut into segments at a time; longer texts are taken in slices.
 _CHUNK = 1 << 18
+# Bytes of text whose repeats are settled before anything is moved.
+_PART = 16 << 20
 # Suffixes per shard, and those merged at a time; one anchor is never split.
 _SHARD = 1 << 14
 _MERGED = 3 << 14
@@ -72,11 +75,19 @@ def _firsts(anchor: np.ndarray, content: np.ndarray, doc: np.ndarray, first: np.
     return order[other], new[other]
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``_PART`` bytes."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * _PART // max(batch.nbytes, 1))
+        yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def _segment_rows(width: int, buckets: int):
     """Cut batches of documents into one row per bucket: new segments by anchor, known repeats by document."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        held.cache_clear()
+        for batch in _parts(batches):
             docs, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
             found = []
             for rows, offsets, parts in _slices(texts, width):

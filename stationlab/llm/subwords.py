@@ -11,7 +11,6 @@ cut alike on every run and in every partition.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -20,6 +19,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stationlab.llm.workers import held
+
 SPACE = "▁"
 # Exponent of the piece probabilities, up to 2: 0 makes all pieces alike, larger values favour frequent pieces.
 SHARPNESS = 1.0
@@ -111,11 +112,6 @@ class PieceSampler:
         return b"".join(map(self.content.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def _sampler(model_file: str, sharpness: float) -> PieceSampler:
-    return PieceSampler(model_file, sharpness)
-
-
 def sample_pieces(text: Column, key: Column, model_file: str, seed: int = 0, sharpness: float = SHARPNESS) -> Column:
     """Piece ids of a sampled segmentation of ``text``, drawn by ``seed`` and the row's ``key``.
 
@@ -126,7 +122,7 @@ def sample_pieces(text: Column, key: Column, model_file: str, seed: int = 0, sha
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        sampler = _sampler(model_file, sharpness)
+        sampler = held(PieceSampler, model_file, sharpness)
         rows = [
             None if t is None else sampler.encode(t, xxhash.xxh64_intdigest(f"{seed}:{k}"))
             for t, k in zip(texts.to_pylist(), keys.to_pylist())
@@ -139,12 +135,12 @@ def sample_pieces(text: Column, key: Column, model_file: str, seed: int = 0, sha
     return encode(text, key.cast("string"))
 
 
-def decode_pieces(ids: Column, model_file: str) -> Column:
+def decode_pieces(ids: Column, model_file: str, sharpness: float = SHARPNESS) -> Column:
     """The text of an array of piece ids; the inverse of every segmentation. Null gives null."""
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        sampler = _sampler(model_file, SHARPNESS)
+        sampler = held(PieceSampler, model_file, sharpness)
         return pa.array([None if r is None else sampler.decode(r) for r in rows.to_pylist()], pa.string())
 
     return decode(ids)
