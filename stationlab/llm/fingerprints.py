@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlab.llm.workers import each
 from stationlab.operators.components import connected_components
 from stationlab.session import checkpoint_dir
 
@@ -63,7 +64,7 @@ def fingerprint(text: Column) -> Column:
 
     @F.arrow_udf("string")
     def prints(texts: pa.Array) -> pa.Array:
-        return pa.array([signature(shingle_hashes(t)).tobytes().hex() for t in texts.to_pylist()], pa.string())
+        return pa.array([signature(shingle_hashes(t)).tobytes().hex() for t in each(texts)], pa.string())
 
     return prints(text)
 
@@ -94,7 +95,7 @@ def near_duplicate_links(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     @F.arrow_udf("struct<shingles:array<bigint>,bands:array<string>>")
     def sketch(texts: pa.Array) -> pa.Array:
         rows = []
-        for t in texts.to_pylist():
+        for t in each(texts):
             hashes = np.unique(shingle_hashes(t))
             raw = signature(hashes).tobytes().hex()
             width = 4 * BAND_VALUES

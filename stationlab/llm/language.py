@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlab.llm.workers import held
+from stationlab.llm.workers import each, held
 
 UNDETERMINED = "und"
 # The sample of each language: so many documents at most, so many leading
@@ -141,9 +141,10 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], text: str =
     @F.arrow_udf("struct<language:string,score:double>")
     def predict(texts: pa.Array) -> pa.Array:
         model = held(LanguageModel, samples)
-        found = [model.predict(t) for t in texts.to_pylist()]
+        found = [model.predict(t) for t in each(texts)]
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["language", "score"])
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "lang_score", "_found")]
-    found = docs.select(*kept, predict(F.col(text)).alias("_found"))
+    # Taken as nondeterministic, so that a filter on the result doesn't run the model twice.
+    found = docs.select(*kept, predict.asNondeterministic()(F.col(text)).alias("_found"))
     return found.select(*kept, F.col("_found.language").alias("lang_pred"), F.col("_found.score").alias("lang_score"))

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from stationlab.llm.workers import held
 
 # Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 # ASCII punctuation but the apostrophe, Latin letters and digits; the parts a
 # word of these is cut into.
 _PUNCTUATION, _LETTERS = r"!-&(-/:-@\[-`{-~", "a-zß-öø-ɏ"

@@ -22,12 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.llm.anchors import segments
 from stationlab.llm.suffixes import merge, sorted_shard
-from stationlab.llm.workers import held
+from stationlab.llm.workers import each, held
 from stationlab.session import work_dir
 
 WIDTH = 100
@@ -36,7 +36,7 @@ BUCKET_BYTES = 8 << 20
 # Bytes cut into segments at a time; longer texts are taken in slices.
 _CHUNK = 1 << 18
 # Bytes of text whose repeats are settled before anything is moved.
-_PART = 16 << 20
+_PART = 8 << 20
 # Suffixes per shard, and those merged at a time; one anchor is never split.
 _SHARD = 1 << 14
 _MERGED = 3 << 14
@@ -248,24 +248,31 @@ def repeated_windows(docs: DataFrame, width: int = WIDTH, doc_id: str = "doc_id"
     return compared.where("anchor is null").drop("anchor").unionByName(spark.read.parquet(f"{folder}/merged"))
 
 
-def cut_repeats(docs: DataFrame, width: int = WIDTH, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def cut_repeats(
+    docs: DataFrame, width: int = WIDTH, doc_id: str = "doc_id", text: str = "text", as_text: bool = False
+) -> DataFrame:
     """All columns of ``docs``, ``kept`` (the bytes left of the text), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     Overlapping repeats are one span. A null text is empty. Bytes are
-    removed whatever characters they belong to, so ``kept`` may begin or end
-    within one. Input columns with these names are replaced.
+    removed whatever characters they belong to; with ``as_text`` what is left
+    is a string without the characters that lost some of their bytes. Input
+    columns with these names are replaced.
     """
-    results = [("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]
+    results = [("kept", pa.string() if as_text else pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]
     kept = [c for c in docs.columns if c not in dict(results)]
     runs = repeated_windows(docs, width, doc_id, text).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("_runs"))
     joined = docs.select(*kept).join(runs.withColumnRenamed("doc_id", "_doc"), F.col(doc_id) == F.col("_doc"), "left")
 
-    @F.arrow_udf("struct<kept:binary,n_bytes:bigint,n_removed:bigint,n_spans:bigint>")
+    @F.arrow_udf(f"struct<kept:{'string' if as_text else 'binary'},n_bytes:bigint,n_removed:bigint,n_spans:bigint>")
     def remove(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-        rows = [_without(width, t or b"", r) for t, r in zip(texts.to_pylist(), repeats.to_pylist())]
-        return pa.StructArray.from_arrays([pa.array(x, kind) for x, (_, kind) in zip(zip(*rows), results)], [n for n, _ in results])
-
-    left = joined.select(*kept, remove(F.col(text).cast("binary"), F.col("_runs")).alias("_left"))
+        rows = [_without(width, t or b"", r) for t, r in zip(each(texts), each(repeats))]
+        if as_text:
+            rows = [(left.decode("utf-8", "ignore"), *counts) for left, *counts in rows]
+        columns = zip(*rows) if rows else [()] * len(results)
+        return pa.StructArray.from_arrays([pa.array(x, kind) for x, (_, kind) in zip(columns, results)], [n for n, _ in results])
+
+    # Taken as nondeterministic, so that a filter on the result doesn't make Spark run it twice.
+    left = joined.select(*kept, remove.asNondeterministic()(F.col(text).cast("binary"), F.col("_runs")).alias("_left"))
     return left.select(*kept, *[F.col("_left")[n].alias(n) for n, _ in results])
 
 
@@ -283,12 +290,3 @@ def _without(width: int, text: bytes, runs: list[dict] | None) -> tuple[bytes, i
             at = end
     return b"".join([*parts, text[at:]]), len(text), removed, spans
 
-
-def whole_characters(kept: Column) -> Column:
-    """Bytes left of a UTF-8 text as a string, without characters that lost some of their bytes."""
-
-    @F.arrow_udf("string")
-    def decode(rows: pa.Array) -> pa.Array:
-        return pa.array([None if r is None else r.decode("utf-8", "ignore") for r in rows.to_pylist()], pa.string())
-
-    return decode(kept)

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlab.llm.workers import each
+
 BASE_KINDS = ("assign", "access", "hex")
 NAMED = "named"
 _ORDER = {kind: i for i, kind in enumerate((*BASE_KINDS, NAMED))}
@@ -145,7 +147,7 @@ def _spans_udf():
     @F.arrow_udf(f"array<{SPAN}>")
     def spans(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
-        rows = [[dict(zip(("kind", "start", "end", "score"), s)) for s in secret_spans(t)] for t in texts.to_pylist()]
+        rows = [[dict(zip(("kind", "start", "end", "score"), s)) for s in secret_spans(t)] for t in each(texts)]
         return pa.array(rows, kind)
 
     return spans
@@ -160,7 +162,7 @@ def redact_secrets(docs: DataFrame, text: str = "text", mark: str = "[SECRET]")
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
         out = []
-        for t in texts.to_pylist():
+        for t in each(texts):
             parts, at = [], 0
             for _, start, end, _ in secret_spans(t) if t else ():
                 if start >= at:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.llm.lookups import attach
+from stationlab.llm.workers import each
 from stationlab.operators.components import connected_components
 from stationlab.session import checkpoint_dir
 
@@ -128,7 +129,7 @@ def with_fingerprint(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     @F.arrow_udf("long")
     def prints(texts: pa.Array) -> pa.Array:
-        return pa.array(np.array([fingerprint(t) for t in texts.to_pylist()], np.uint64).view(np.int64))
+        return pa.array(np.array([fingerprint(t) for t in each(texts)], np.uint64).view(np.int64))
 
     return docs.select(F.col(doc_id).alias("doc_id"), prints(F.col(text)).alias("fingerprint"))
 

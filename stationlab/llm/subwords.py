@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stationlab.llm.workers import held
+from stationlab.llm.workers import each, held
 
 SPACE = "▁"
 # Exponent of the piece probabilities, up to 2: 0 makes all pieces alike, larger values favour frequent pieces.
@@ -125,7 +125,7 @@ def sample_pieces(text: Column, key: Column, model_file: str, seed: int = 0, sha
         sampler = held(PieceSampler, model_file, sharpness)
         rows = [
             None if t is None else sampler.encode(t, xxhash.xxh64_intdigest(f"{seed}:{k}"))
-            for t, k in zip(texts.to_pylist(), keys.to_pylist())
+            for t, k in zip(each(texts), each(keys))
         ]
         values = np.concatenate([np.zeros(0, np.int32), *(np.array(r, np.int32) for r in rows if r)])
         offsets = np.array([0, *accumulate(len(r or ()) for r in rows)], np.int32)
@@ -141,6 +141,6 @@ def decode_pieces(ids: Column, model_file: str, sharpness: float = SHARPNESS) ->
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         sampler = held(PieceSampler, model_file, sharpness)
-        return pa.array([None if r is None else sampler.decode(r) for r in rows.to_pylist()], pa.string())
+        return pa.array([None if r is None else sampler.decode(r) for r in each(rows)], pa.string())
 
     return decode(ids)

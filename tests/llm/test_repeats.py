@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from stationlab.llm.repeats import cut_repeats, whole_characters
+from stationlab.llm.repeats import cut_repeats
 from stationlab.llm.suffixes import merge, sorted_shard
 
 WIDTH = 40
@@ -63,8 +63,11 @@ def test_empty_table(spark):
 
 
 def test_cut_characters_are_dropped(spark):
-    rows = spark.createDataFrame([(bytearray("é".encode()[1:] + "aé".encode()[:2]),), (None,)], "kept binary")
-    assert [r[0] for r in rows.select(whole_characters(rows.kept)).collect()] == ["a", None]
+    # Both letters begin with the same byte, which repeats along with the passage before them.
+    passage = "".join(chr(0x4E00 + i) for i in range(20))
+    docs = spark.createDataFrame([(1, passage + "é"), (2, passage + "è!")], "doc_id long, text string")
+    left = {r.doc_id: (r.kept, r.n_removed) for r in cut_repeats(docs, WIDTH, as_text=True).collect()}
+    assert left == {1: (passage + "é", 0), 2: ("!", 61)}
 
 
 def test_merged_order_equals_sorted_order():
