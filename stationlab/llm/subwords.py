@@ -132,7 +132,8 @@ def sample_pieces(text: Column, key: Column, model_file: str, seed: int = 0, sha
         missing = pa.array([r is None for r in rows], pa.bool_())
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values), mask=missing)
 
-    return encode(text, key.cast("string"))
+    # Taken as nondeterministic, so that several uses of the pieces don't sample them several times.
+    return encode.asNondeterministic()(text, key.cast("string"))
 
 
 def decode_pieces(ids: Column, model_file: str, sharpness: float = SHARPNESS) -> Column:
