@@ -3,18 +3,20 @@
 Texts are cut into pieces of a SentencePiece model at random, each cut with
 its probability under the model. Forward filtering sums the probabilities of
 all cuts up to every character of a word; backward sampling then draws pieces
-from its end. Pieces never cross words, so the sums are made once per distinct
-word. Draws depend only on the seed, the row's key and the text, so a row is
-cut alike on every run and in every partition.
+from its end, for all words of many texts at once. Pieces never cross words,
+so the sums are made once per distinct word. Draws depend only on the seed,
+the row's key and the text, so a row is cut alike on every run and in every
+partition.
 """
 
 from __future__ import annotations
 
 import re
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,10 +26,16 @@ from stationlab.llm.workers import each, held
 SPACE = "▁"
 # Exponent of the piece probabilities, up to 2: 0 makes all pieces alike, larger values favour frequent pieces.
 SHARPNESS = 1.0
-# Distinct words whose lattices a worker remembers; frequent words are among the first it meets.
-REMEMBERED_WORDS = 30_000
+# Distinct words whose sums a worker holds before it starts anew.
+REMEMBERED_WORDS = 200_000
+# Characters of text that are cut together; a longer text is cut alone.
+BLOCK_CHARS = 1 << 20
 # Probability of spelling a character that no piece covers in bytes.
 _BYTES_WEIGHT = 1e-9
+# Draws and probabilities are whole multiples of 2 ** -32, so that equal draws decide alike in every worker.
+_BITS = 32
+# Stands between words; half of a surrogate pair is in no text and no piece.
+_BREAK = "\ud800"
 
 # A space mark with the letters after it, or what stands between letters; longer runs are cut.
 _WORDS = re.compile(f"{SPACE}?[^\\W\\d_]{{1,32}}|{SPACE}?[\\W\\d_]{{1,8}}?(?=[^\\W\\d_]|{SPACE}|\\Z)|{SPACE}?[\\W\\d_]{{1,8}}|{SPACE}")
@@ -35,6 +43,14 @@ _WORDS = re.compile(f"{SPACE}?[^\\W\\d_]{{1,32}}|{SPACE}?[\\W\\d_]{{1,8}}?(?=[^\
 _SWAP = str.maketrans({" ": SPACE, SPACE: " "})
 
 
+def _swapped(text: str) -> str:
+    return text.translate(_SWAP) if SPACE in text else text.replace(" ", SPACE)
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+
+
 class PieceSampler:
     """Draws segmentations of texts under one model, and decodes piece ids."""
 
@@ -44,72 +60,139 @@ class PieceSampler:
 
         model = SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
-        self.byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
-        if len(self.byte_ids) != 256:
+        byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
+        if len(byte_ids) != 256:
             raise ValueError("the model has no piece for every byte, so it cannot encode all texts")
         special = {i for i in ids if model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i)}
         ranked = sorted((i for i in ids if i not in special), key=lambda i: (-model.get_score(i), i))
+        self.byte_ids = np.array([byte_ids[b] for b in range(256)], np.int32)
+        # A symbol is a piece id, or the number of pieces plus the code point of a character spelled in bytes.
+        self.n_pieces = len(ids)
+        self.lengths = np.ones(self.n_pieces + 0x110000, np.int32)
+        self.weights = np.full(len(self.lengths), _BYTES_WEIGHT)
+        self.covered = np.zeros(0x110000, bool)
+        self.covered[ord(_BREAK)] = True
         # Models built by merging only rank their pieces; frequency falls about as 1 / rank.
-        self.content = [b""] * len(ids)
+        content = [b""] * self.n_pieces
         self.pieces = Automaton()
         for rank, i in enumerate(ranked):
             piece = model.id_to_piece(i)
-            self.pieces.add_word(piece, (len(piece), (rank + 10.0) ** -sharpness, (i,)))
-            self.content[i] = piece.replace(SPACE, " ").encode()
+            self.pieces.add_word(piece, i)
+            self.lengths[i], self.weights[i] = len(piece), (rank + 10.0) ** -sharpness
+            if len(piece) == 1:
+                self.covered[ord(piece)] = True
+            content[i] = piece.replace(SPACE, " ").encode()
         self.pieces.make_automaton()
-        self.covered = {p for p in map(model.id_to_piece, ranked) if len(p) == 1}
-        for byte, i in self.byte_ids.items():
-            self.content[i] = bytes([byte])
-        self.known: dict[str, tuple] = {}
-
-    def lattice(self, word: str) -> tuple[list[float], list[list[tuple[int, float, tuple[int, ...]]]]]:
-        """For each n: the probability of all cuts of the first n characters, and the pieces that end there."""
-        found = list(self.pieces.iter(word))
-        if not self.covered.issuperset(word):
-            # Stable sort: a character without a piece is spelled in bytes.
-            spelled = [
-                (i, (1, _BYTES_WEIGHT, tuple(self.byte_ids[b] for b in reversed(ch.translate(_SWAP).encode()))))
-                for i, ch in enumerate(word) if ch not in self.covered
-            ]
-            found = sorted(found + spelled, key=lambda match: match[0])
-        total, last, ends = [1.0] + [0.0] * len(word), -1, [()]
-        for end, match in found:
-            if end != last:
-                last = end
-                here = []
-                ends.append(here)
-            here.append(match)
-            total[end + 1] += total[end + 1 - match[0]] * match[1]
-        return total, ends
-
-    def encode(self, text: str, key: int) -> list[int]:
-        """Piece ids of one sampled segmentation; an empty text has none."""
-        if not text:
-            return []
-        known, out = self.known, []
-        draws = iter(np.random.Generator(np.random.PCG64(key)).random(len(text) + 1).tolist())
-        for word in reversed(_WORDS.findall(SPACE + text.translate(_SWAP))):
-            lattice = known.get(word)
-            if lattice is None:
-                lattice = self.lattice(word)
-                if len(known) < REMEMBERED_WORDS:
-                    known[word] = lattice
-            total, ends = lattice
-            end = len(word)
-            while end:
-                left = next(draws) * total[end]
-                for length, weight, ids in ends[end]:
-                    left -= total[end - length] * weight
-                    if left < 0:
-                        break
-                out += ids
-                end -= length
-        out.reverse()
-        return out
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of piece ids; without the space that every encoded text begins with."""
-        return b"".join(map(self.content.__getitem__, ids))[1:].decode("utf-8", "replace")
+        for byte, i in byte_ids.items():
+            content[i] = bytes([byte])
+        self.content = pa.array(content, pa.binary())
+        self._forget()
+
+    def _forget(self) -> None:
+        self.last_place: dict[str, int] = {}
+        self.places = 0
+        self.limits, self.symbols = np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def _filter_forward(self, words: list[str]) -> None:
+        """Add words to the tables of draws.
+
+        Each character of a word has a place, and each place the symbols that
+        may end there. A symbol is drawn if the place and the draw, read as
+        one number, are below its limit and not below the one before.
+        """
+        joined = _BREAK + _BREAK.join(words)
+        codes = _code_points(joined)
+        found = np.fromiter(chain.from_iterable(self.pieces.iter(joined)), np.int64).reshape(-1, 2)
+        bare = np.flatnonzero(~self.covered[codes])
+        ends = np.concatenate([found[:, 0], bare])
+        spelled = _code_points("".join(map(joined.__getitem__, bare)).translate(_SWAP))
+        symbols = np.concatenate([found[:, 1], self.n_pieces + spelled])
+        order = np.argsort(ends, kind="stable")
+        ends, symbols = ends[order], symbols[order]
+        starts, weights = ends - self.lengths[symbols], self.weights[symbols]
+
+        breaks = np.flatnonzero(codes == ord(_BREAK))
+        depth = np.arange(len(codes)) - np.repeat(breaks, np.diff(breaks, append=len(codes)))
+        total = (depth == 0).astype(float)
+        by_depth = np.argsort(depth[ends], kind="stable")
+        for at in np.split(by_depth, np.cumsum(np.bincount(depth[ends]))[:-1]):
+            np.add.at(total, ends[at], total[starts[at]] * weights[at])
+
+        shares = np.cumsum((total[starts] * weights / total[ends] * (1 << _BITS)).astype(np.int64))
+        last = np.append(ends[1:] != ends[:-1], True)
+        before = np.concatenate([[0], shares[last][:-1]])
+        within = shares - np.repeat(before, np.diff(np.flatnonzero(last), prepend=-1))
+        limits = ((ends + self.places) << _BITS) + np.where(last, 1 << _BITS, within)
+        self.limits = np.concatenate([self.limits, limits])
+        self.symbols = np.concatenate([self.symbols, symbols.astype(np.int32)])
+        self.last_place.update(zip(words, (np.append(breaks[1:], len(codes)) - 1 + self.places).tolist()))
+        self.places += len(codes)
+
+    def encode(self, texts: list[str], keys: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of one sampled segmentation per text, end to end, and how many each text has; an empty one has none."""
+        split = [_WORDS.findall(SPACE + _swapped(text)) if text else [] for text in texts]
+        words = list(chain.from_iterable(split))
+        if not words:
+            return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
+        distinct = set(words)
+        new = distinct.difference(self.last_place)
+        if len(self.last_place) + len(new) > REMEMBERED_WORDS:
+            self._forget()
+            new = distinct
+        if new:
+            self._filter_forward(list(new))
+
+        # The draw for a piece belongs to the character that it ends with, so it does not depend on other texts.
+        chars = [len(text) + 1 if text else 0 for text in texts]
+        draws = np.concatenate([np.random.Generator(np.random.PCG64(k)).random(n) for k, n in zip(keys, chars)])
+        draws = (draws * (1 << _BITS)).astype(np.int64)
+        place = np.fromiter(map(self.last_place.__getitem__, words), np.int64, len(words))
+        left = np.fromiter(map(len, words), np.int64, len(words))
+        char = np.cumsum(left) - 1
+        drawn = np.full(len(draws), -1, np.int32)
+        while len(char):
+            symbol = self.symbols[np.searchsorted(self.limits, (place << _BITS) + draws[char], "right")]
+            drawn[char] = symbol
+            length = self.lengths[symbol]
+            left = left - length
+            more = left > 0
+            place, char, left = (place - length)[more], (char - length)[more], left[more]
+        return self._spelled(drawn, np.cumsum(chars))
+
+    def _spelled(self, drawn: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of the symbols drawn (-1: none), and how many each text has; texts end after the given symbols."""
+        point = drawn - self.n_pieces
+        sizes = (drawn >= 0).astype(np.int64) + (point >= 0x80) + (point >= 0x800) + (point >= 0x10000)
+        ids, bare = np.repeat(drawn, sizes), point[point >= 0]
+        if len(bare):
+            spelled = np.frombuffer(bare.astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)
+            ids[ids >= self.n_pieces] = self.byte_ids[spelled]
+        return ids, np.diff(np.concatenate([[0], np.cumsum(sizes)])[text_ends], prepend=0)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of lists of piece ids; without the space that every encoded text begins with."""
+        pieces = self.content.take(ids.values)
+        _, ends, content = pieces.buffers()
+        ends = np.frombuffer(ends, np.int32, len(pieces) + 1)[ids.offsets.to_numpy()]
+        joined = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), content])
+        texts = pc.binary_replace_slice(pc.if_else(ids.is_null(), None, joined), 0, 1, b"")
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([None if t is None else t.decode("utf-8", "replace") for t in each(texts)], pa.string())
+
+
+def _blocks(texts: pa.Array, keys: pa.Array, seed: int):
+    """Texts and the seeds of their draws, in blocks of about BLOCK_CHARS characters; a null text counts as empty."""
+    block, seeds, chars = [], [], 0
+    for text, key in zip(each(texts), each(keys)):
+        block.append(text or "")
+        seeds.append(xxhash.xxh64_intdigest(f"{seed}:{key}"))
+        chars += len(block[-1])
+        if chars >= BLOCK_CHARS:
+            yield block, seeds
+            block, seeds, chars = [], [], 0
+    yield block, seeds
 
 
 def sample_pieces(text: Column, key: Column, model_file: str, seed: int = 0, sharpness: float = SHARPNESS) -> Column:
@@ -123,14 +206,9 @@ def sample_pieces(text: Column, key: Column, model_file: str, seed: int = 0, sha
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
         sampler = held(PieceSampler, model_file, sharpness)
-        rows = [
-            None if t is None else sampler.encode(t, xxhash.xxh64_intdigest(f"{seed}:{k}"))
-            for t, k in zip(each(texts), each(keys))
-        ]
-        values = np.concatenate([np.zeros(0, np.int32), *(np.array(r, np.int32) for r in rows if r)])
-        offsets = np.array([0, *accumulate(len(r or ()) for r in rows)], np.int32)
-        missing = pa.array([r is None for r in rows], pa.bool_())
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values), mask=missing)
+        ids, counts = zip(*(sampler.encode(*block) for block in _blocks(texts, keys, seed)))
+        offsets = np.concatenate([[0], *counts]).cumsum().astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)), mask=texts.is_null())
 
     # Taken as nondeterministic, so that several uses of the pieces don't sample them several times.
     return encode.asNondeterministic()(text, key.cast("string"))
@@ -141,7 +219,6 @@ def decode_pieces(ids: Column, model_file: str, sharpness: float = SHARPNESS) ->
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        sampler = held(PieceSampler, model_file, sharpness)
-        return pa.array([None if r is None else sampler.decode(r) for r in each(rows)], pa.string())
+        return held(PieceSampler, model_file, sharpness).decode(rows)
 
     return decode(ids)

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -121,6 +122,35 @@ def test_sampled_pieces_decode_to_the_text(spark):
     assert {r.doc_id: r.ids for r in other} != {r.doc_id: r.ids for r in rows}
 
 
+def test_cuts_are_drawn_with_their_probabilities(spark):
+    sampler = subwords.PieceSampler(queries.tokenizer_file(queries.PIECE_MODEL), 1.0)
+    pieces = {p.decode(): w for p, w in zip(sampler.content.to_pylist(), sampler.weights) if w > 1e-8}
+
+    def cuts(text):
+        if not text:
+            return {(): 1.0}
+        return {(text[:n], *rest): pieces[text[:n]] * w for n in range(1, len(text) + 1) if text[:n] in pieces for rest, w in cuts(text[n:]).items()}
+
+    expected, n = cuts(" then"), 20_000
+    ids, counts = sampler.encode(["then"] * n, list(range(n)))
+    drawn = Counter(tuple(sampler.content[i].as_py().decode() for i in part.tolist()) for part in np.split(ids, np.cumsum(counts)[:-1]))
+    assert set(drawn) <= set(expected) and len(drawn) > 3
+    for cut, weight in expected.items():
+        share = weight / sum(expected.values())
+        assert abs(drawn[cut] - n * share) <= 5 * (n * share * (1 - share)) ** 0.5 + 1
+
+
+def test_segmentations_do_not_depend_on_the_texts_beside_them(monkeypatch):
+    model = queries.tokenizer_file(queries.PIECE_MODEL)
+    texts = [t or "" for t in ODD] + [f"row {i} has some words" for i in range(50)]
+    ids, counts = subwords.PieceSampler(model, 1.0).encode(texts, list(range(len(texts))))
+    # So few that the tables are started anew again and again.
+    monkeypatch.setattr(subwords, "REMEMBERED_WORDS", 9)
+    alone = subwords.PieceSampler(model, 1.0)
+    for key, part in reversed(list(enumerate(np.split(ids, np.cumsum(counts)[:-1])))):
+        assert alone.encode([texts[key]], [key])[0].tolist() == part.tolist()
+
+
 def test_words_are_tokenized_as_whole_texts_are(data_dir, spark):
     words = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], queries.WORD_TOKENIZER))
     texts = [r.text or "" for r in spark.read.parquet(str(data_dir / "sf0.001" / "documents.parquet")).select("text").collect()]
