@@ -148,7 +148,9 @@ class PieceSampler:
         draws = (draws * (1 << _BITS)).astype(np.int64)
         place = np.fromiter(map(self.last_place.__getitem__, words), np.int64, len(words))
         left = np.fromiter(map(len, words), np.int64, len(words))
-        char = np.cumsum(left) - 1
+        # In the order of the tables, which makes looking draws up several times faster.
+        order = np.argsort(place)
+        place, left, char = place[order], left[order], (np.cumsum(left) - 1)[order]
         drawn = np.full(len(draws), -1, np.int32)
         while len(char):
             symbol = self.symbols[np.searchsorted(self.limits, (place << _BITS) + draws[char], "right")]
