@@ -200,7 +200,8 @@ def read_archives(archives: DataFrame, payload: bool = True) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
     paths = archives.select("path")
-    return paths.repartition(F.col("path")).mapInArrow(read, RECORD + ", payload binary" * payload)
+    # With a stated number of tasks Spark does not join them, as it would for so short a list.
+    return paths.repartitionByRange(max(1, paths.count()), "path").mapInArrow(read, RECORD + ", payload binary" * payload)
 
 
 def page_of(record_id: Column) -> Column:
