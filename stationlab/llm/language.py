@@ -2,13 +2,15 @@
 
 A suffix automaton per language holds sample text of that language. A text is
 parsed greedily into the longest phrases that occur in the sample; the
-language that needs the fewest phrases per letter wins, since each phrase
-costs about log2(sample size) bits to point at. Samples are cut to one size,
-so the counts compare directly.
+language that needs the fewest bits wins. A phrase takes log2(sample size)
+bits to point at and some for its length, so samples may differ in size. A
+letter that the sample lacks takes as much as a phrase of a full sample, or
+tiny samples would win by knowing nothing.
 """
 
 from __future__ import annotations
 
+import math
 import re
 
 import pyarrow as pa
@@ -25,7 +27,11 @@ SAMPLE_CHARACTERS = 4_000
 SAMPLE_LETTERS = 30_000
 # Words whose phrase counts a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 300_000
-_COUNT_BITS = 40
+# Bits for the length of a phrase.
+LENGTH_BITS = 2
+# Costs are whole numbers of 1 / _UNIT bits.
+_UNIT = 256
+_COST_BITS = 48
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -74,21 +80,31 @@ def phrase_count(text: str, moves: list[dict[str, int]]) -> int:
     return count
 
 
+def phrase_cost(size: int) -> int:
+    """What a phrase in a sample of ``size`` letters costs."""
+    return round((math.log2(size) + LENGTH_BITS) * _UNIT)
+
+
 class LanguageModel:
-    """Phrase counts of words under the automaton of every language.
+    """Costs of words under the automaton of every language.
 
-    The counts of one word are kept in one integer, ``_COUNT_BITS`` bits for
+    The costs of one word are kept in one integer, ``_COST_BITS`` bits for
     each language, so that a text is summed up without arrays.
     """
 
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.languages = [language for language, _ in samples]
         self.automata = [suffix_automaton(text) for _, text in samples]
+        self.phrase_costs = [phrase_cost(len(text)) for _, text in samples]
         self.known: dict[str, int] = {}
 
     def _learn(self, word: str) -> None:
         padded = f" {word} "
-        self.known[word] = sum(phrase_count(padded, m) << (_COUNT_BITS * i) for i, m in enumerate(self.automata))
+        full, costs = phrase_cost(SAMPLE_LETTERS), 0
+        for i, (moves, cost) in enumerate(zip(self.automata, self.phrase_costs)):
+            unknown = sum(ch not in moves[0] for ch in padded)
+            costs += ((phrase_count(padded, moves) - unknown) * cost + unknown * full) << (_COST_BITS * i)
+        self.known[word] = costs
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and a score from 0.5 (a tie) to 1; ``und`` and 0 without letters or languages.
@@ -105,11 +121,11 @@ class LanguageModel:
         for word in set(words).difference(known):
             self._learn(word)
         total = sum(map(known.__getitem__, words))
-        counts = [total >> (_COUNT_BITS * i) & ((1 << _COUNT_BITS) - 1) for i in range(len(self.languages))]
-        if len(counts) == 1:
+        costs = [total >> (_COST_BITS * i) & ((1 << _COST_BITS) - 1) for i in range(len(self.languages))]
+        if len(costs) == 1:
             return self.languages[0], 1.0
-        best, second = sorted(counts)[:2]
-        return self.languages[counts.index(best)], second / (best + second)
+        best, second = sorted(costs)[:2]
+        return self.languages[costs.index(best)], second / (best + second)
 
 
 def language_samples(labelled: DataFrame, language: str = "lang", text: str = "text", doc_id: str = "doc_id") -> tuple[tuple[str, str], ...]:
@@ -117,7 +133,7 @@ def language_samples(labelled: DataFrame, language: str = "lang", text: str = "t
 
     Documents are taken in order of a hash of their id. Only the sample
     reaches the driver: ``SAMPLE_DOCUMENTS`` times ``SAMPLE_CHARACTERS`` per
-    language. Languages get equally many letters, those of the smallest sample.
+    language. Each language has up to ``SAMPLE_LETTERS`` letters, however few others have.
     """
     usable = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull() & F.col(doc_id).isNotNull()).select(
         F.col(language).alias("language"), F.col(doc_id).alias("id"), F.substring(F.col(text), 1, SAMPLE_CHARACTERS).alias("text")
@@ -127,9 +143,7 @@ def language_samples(labelled: DataFrame, language: str = "lang", text: str = "t
     words: dict[str, dict[str, None]] = {}
     for row in usable.join(F.broadcast(picked), ["language", "id"]).orderBy("language", "place", "text").collect():
         words.setdefault(row["language"], {}).update(dict.fromkeys(_WORD.findall(row["text"].lower())))
-    sizes = {language: sum(len(w) + 1 for w in own) for language, own in words.items()}
-    limit = min([SAMPLE_LETTERS, *(n for n in sizes.values() if n)])
-    return tuple((language, " " + " ".join(words[language])[:limit] + " ") for language in sorted(words) if sizes[language])
+    return tuple((language, " " + " ".join(words[language])[:SAMPLE_LETTERS] + " ") for language in sorted(words) if words[language])
 
 
 def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], text: str = "text") -> DataFrame:

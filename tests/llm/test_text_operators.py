@@ -35,6 +35,15 @@ def test_language_of_odd_texts(spark):
     assert [r.lang_score for r in language.identify(odd_docs(spark), ()).collect()] == [0.0] * len(ODD)
 
 
+@pytest.mark.parametrize("rare", ["abc", "documentaçãoessi"])
+def test_a_rare_label_leaves_other_languages_alone(spark, data_dir, rare):
+    docs = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet")).select("doc_id", "lang", "text").where("lang is not null")
+    labelled = docs.where("doc_id % 2 = 0").unionByName(spark.createDataFrame([(-1, "pt", rare)], docs.schema))
+    start = F.substring_index("text", " ", 30)
+    found = language.identify(docs.where("doc_id % 2 = 1").withColumn("text", start), language.language_samples(labelled))
+    assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
+
+
 def test_phrases_are_longest_matches():
     moves = language.suffix_automaton("abcabx")
     assert [language.phrase_count(t, moves) for t in ("abcab", "abxabc", "zz", "")] == [1, 2, 2, 0]
