@@ -17,9 +17,10 @@ from stationlab.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language, such as empty ones and rows of digits; fill in missing labels."""
-    found = language.identify(docs, language.language_samples(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop documents without a letter, such as empty ones and rows of digits; fill in missing labels where any are known."""
+    found = language.identify(docs.where(F.col("text").rlike(r"\p{L}")), language.language_samples(docs))
+    learned = F.when(F.col("lang_score") > 0, F.col("lang_pred"))
+    return found.withColumn("lang", F.coalesce("lang", learned)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stationlab.llm import fingerprints, language, licenses, packing, queries, secret_scan, subwords
 
 ODD = ["", None, " ", "\n\t", "é" * 50, "z" * 5000, "<|endoftext|> it's 'S 12½ K İx", "日本語 🎉 \x00 ▁ <0x41>", "x y\x1cz\x85 ."]
@@ -44,6 +45,15 @@ def test_a_rare_label_leaves_other_languages_alone(spark, data_dir, rare):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
 
 
+def test_texts_are_kept_when_no_language_is_known(spark):
+    schema = "doc_id long, text string, lang string"
+    rows = [(1, "clean words", None), (2, "12 34", None), (3, None, None), (4, "日本", None)]
+    kept = corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, schema), "")
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, None), (4, None)]
+    labelled = spark.createDataFrame([*rows, (5, "other words", "und"), (6, "", "en")], schema)
+    assert sorted((r.doc_id, r.lang) for r in corpus_pipeline.identify_language(spark, labelled, "").collect()) == [(1, "und"), (4, "und"), (5, "und")]
+
+
 def test_phrases_are_longest_matches():
     moves = language.suffix_automaton("abcabx")
     assert [language.phrase_count(t, moves) for t in ("abcab", "abxabc", "zz", "")] == [1, 2, 2, 0]
@@ -62,6 +72,7 @@ def test_phrases_are_longest_matches():
         ('passphrase = "changeme-example"', []),
         ("a = b\nb = a\npwd = a", []),
         ("the secret of the sea", []),
+        ("db_pwd = read_Pwd1(path)\nconnect(user_pwd=user_pwd)", []),
     ],
 )
 def test_secrets_found(text, kinds):
