@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -91,33 +92,55 @@ def name_value_pairs(text: str) -> Iterator[tuple[str, str, int, int, bool]]:
 
 def _lexed(text: str) -> list[tuple[str, int, int, float]]:
     """Literals that reach a sensitive name, directly or through other names."""
-    literals: dict[str, tuple[str, int, int]] = {}
-    aliases: dict[str, str] = {}
-    wanted: list[tuple[str, float]] = []
-    found: dict[tuple[int, int], float] = {}
 
-    def report(literal: tuple[str, int, int], weight: float) -> None:
-        score = weight * literal_weight(literal[0])
-        if score >= MIN_SCORE:
-            found[literal[1:]] = max(score, found.get(literal[1:], 0.0))
+    def called(value: str, end: int) -> bool:
+        return text[end : end + 1] in ("(", "[") and bool(_IDENTIFIER.match(value))
+
+    pairs = list(name_value_pairs(text))
+    assigned: dict[str, list[int]] = {}
+    for i, (name, value, _, end, quoted) in enumerate(pairs):
+        places = assigned.setdefault(name, [])
+        # A call may well return what the name held before, so it doesn't count.
+        if quoted or not called(value, end):
+            places.append(i)
+    # The assignment whose literal each one ends at; None if it ends at none.
+    origin: dict[int, int | None] = {}
+    found: dict[tuple[int, int], float] = {}
 
-    for name, value, start, end, quoted in name_value_pairs(text):
-        weight = name_weight(name)
+    def before(i: int) -> int | None:
+        """The assignment that gave the value of assignment ``i``: the last one above it, else the first below; ``i`` for a literal."""
+        _, value, _, _, quoted = pairs[i]
         if quoted or not _IDENTIFIER.match(value):
-            literals.setdefault(name, (value, start, end))
-            if weight:
-                report((value, start, end), weight)
+            return i
+        places = assigned.get(value)
+        if places is None:
+            return None
+        at = bisect_left(places, i)
+        if at:
+            return places[at - 1]
+        return next((p for p in places[:2] if p != i), None)
+
+    for i, (name, *_) in enumerate(pairs):
+        weight = name_weight(name)
+        if not weight:
+            continue
+        path, at, end = [], i, None
+        while at is not None and at not in origin:
+            path.append(at)
+            origin[at] = None
+            following = before(at)
+            if following == at:
+                end = at
+                break
+            at = following
         else:
-            aliases.setdefault(name, value)
-            if weight:
-                wanted.append((value, weight))
-    for name, weight in wanted:
-        seen = set()
-        while name not in literals and name in aliases and name not in seen:
-            seen.add(name)
-            name = aliases[name]
-        if name in literals:
-            report(literals[name], weight)
+            end = None if at is None else origin[at]
+        origin.update(dict.fromkeys(path, end))
+        if end is not None:
+            _, literal, first, last, _ = pairs[end]
+            score = weight * literal_weight(literal)
+            if score >= MIN_SCORE:
+                found[first, last] = max(score, found.get((first, last), 0.0))
     return [(NAMED, start, end, score) for (start, end), score in found.items()]
 
 

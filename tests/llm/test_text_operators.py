@@ -79,6 +79,12 @@ def test_secrets_found(text, kinds):
     assert [s[0] for s in secret_scan.secret_spans(text)] == kinds
 
 
+def test_a_name_given_anew_brings_its_latest_secret():
+    first, second, third = "Zk39fjQ0plmX", "Qw9xx77abZpp", "mN4rT8vLs2Kd"
+    text = f'x = "{first}"\ndb_pwd = x\nx = "{second}"\nx = strip(x)\napi_pwd = x\nlog_pwd = later\nlater = "{third}"\nlater = "no-Secret-at-all1"'
+    assert [text[a:b] for _, a, b, _ in secret_scan.secret_spans(text)] == [first, second, third]
+
+
 def test_secrets_are_redacted_and_odd_texts_kept(spark):
     docs = odd_docs(spark)
     assert [r.text for r in secret_scan.redact_secrets(docs).orderBy("doc_id").collect()] == ODD
