@@ -91,7 +91,11 @@ def name_value_pairs(text: str) -> Iterator[tuple[str, str, int, int, bool]]:
 
 
 def _lexed(text: str) -> list[tuple[str, int, int, float]]:
-    """Literals that reach a sensitive name, directly or through other names."""
+    """Literals that reach a sensitive name, directly or through other names.
+
+    An unquoted value that is no name in the text is a literal itself, as in
+    configuration files, unless it is called or indexed.
+    """
 
     def called(value: str, end: int) -> bool:
         return text[end : end + 1] in ("(", "[") and bool(_IDENTIFIER.match(value))
@@ -109,12 +113,12 @@ def _lexed(text: str) -> list[tuple[str, int, int, float]]:
 
     def before(i: int) -> int | None:
         """The assignment that gave the value of assignment ``i``: the last one above it, else the first below; ``i`` for a literal."""
-        _, value, _, _, quoted = pairs[i]
+        _, value, _, end, quoted = pairs[i]
         if quoted or not _IDENTIFIER.match(value):
             return i
         places = assigned.get(value)
         if places is None:
-            return None
+            return None if called(value, end) else i
         at = bisect_left(places, i)
         if at:
             return places[at - 1]

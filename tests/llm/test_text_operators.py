@@ -72,6 +72,8 @@ def test_phrases_are_longest_matches():
         ('passphrase = "changeme-example"', []),
         ("a = b\nb = a\npwd = a", []),
         ("the secret of the sea", []),
+        ("SECRET_KEY=k3yA9xQ27LmZ", ["named"]),
+        ("db_pwd: Tr0ub4dor3x\nhost: db1", ["named"]),
         ("db_pwd = read_Pwd1(path)\nconnect(user_pwd=user_pwd)", []),
     ],
 )
