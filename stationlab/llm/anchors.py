@@ -53,6 +53,25 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def _mixed_words(joined: np.ndarray) -> np.ndarray:
+    """A hash of the 8 bytes from each place on."""
+    padded = np.concatenate([joined, np.zeros(8, np.uint8)])
+    words = np.lib.stride_tricks.as_strided(padded.view(), shape=(len(joined), 8), strides=(1, 1))
+    return _mix(np.ascontiguousarray(words).view(np.uint64).ravel() + np.uint64(_BASE))
+
+
+def _contents(mixed: np.ndarray, first: np.ndarray, last: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of the bytes from ``first`` up to ``last + width``, from running sums of mixed words that lie inside."""
+    n = len(mixed)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed * _powers(_BASE, n))])
+    return _mix((sums[last + width - 7] - sums[first]) * _powers(_BASE_INVERSE, n)[first] + (last - first).astype(np.uint64))
+
+
+def window_hashes(joined: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of the ``width``-byte windows that start at ``first``."""
+    return _contents(_mixed_words(joined), first, first, width)
+
+
 def segments(joined: np.ndarray, bounds: np.ndarray, width: int) -> Segments:
     """Cut texts into segments of windows that share an anchor.
 
@@ -66,9 +85,7 @@ def segments(joined: np.ndarray, bounds: np.ndarray, width: int) -> Segments:
         empty = np.zeros(0, np.int64)
         return Segments(empty, empty, empty, empty.astype(np.uint64), empty.astype(np.uint64))
     n = len(joined)
-    padded = np.concatenate([joined, np.zeros(8, np.uint8)])
-    words = np.lib.stride_tricks.as_strided(padded.view(), shape=(n, 8), strides=(1, 1))
-    mixed = _mix(np.ascontiguousarray(words).view(np.uint64).ravel() + np.uint64(_BASE))
+    mixed = _mixed_words(joined)
     seeds = n - SEED + 1
     hashed = mixed[:seeds].copy()
     for k in range(8, SEED, 8):
@@ -92,8 +109,4 @@ def segments(joined: np.ndarray, bounds: np.ndarray, width: int) -> Segments:
     head = np.flatnonzero(new)
     tail = np.append(head[1:], len(text)) - 1
     first, last = where[head], where[tail]
-    # Hash of joined[first : last + width] from running sums of mixed 8-byte words that lie inside it.
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed * _powers(_BASE, n))])
-    length = last - first
-    content = (sums[last + width - 7] - sums[first]) * _powers(_BASE_INVERSE, n)[first] + length.astype(np.uint64)
-    return Segments(text[head], first, last, hashed[at[head]], _mix(content))
+    return Segments(text[head], first, last, hashed[at[head]], _contents(mixed, first, last, width))

@@ -10,6 +10,8 @@ strings together without moving the texts:
    bytes are fetched; the suffixes of each shard of them are sorted, the
    shards' transforms merged (see ``suffixes``), and every interval of the
    merged order with a common prefix of ``width`` bytes is one repeated string.
+   An anchor with very many segments, as a passage in much of the corpus has,
+   would fill one task. Its windows meet by their own hash instead.
 3. What repeats is cut from each document.
 
 Copies within a batch are settled before anything is moved, so a text copied
@@ -22,10 +24,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlab.llm.anchors import segments
+from stationlab.llm.anchors import segments, window_hashes
 from stationlab.llm.suffixes import merge, sorted_shard
 from stationlab.llm.workers import each, held
 from stationlab.session import work_dir
@@ -37,9 +39,11 @@ BUCKET_BYTES = 8 << 20
 _CHUNK = 1 << 18
 # Bytes of text whose repeats are settled before anything is moved.
 _PART = 8 << 20
-# Suffixes per shard, and those merged at a time; one anchor is never split.
+# Suffixes per shard, and those merged at a time; anchors merged are not split.
 _SHARD = 1 << 14
 _MERGED = 3 << 14
+# Different segments of one anchor that are merged; with more, windows meet by hash.
+BUSY = 1 << 12
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 _SEGMENT = "doc_id long, first long, last long"
@@ -123,8 +127,11 @@ def _unpacked(raw: bytes, n: int) -> np.ndarray:
     return np.frombuffer(raw, {2: "<u2", 4: "<i4", 8: "<i8"}[len(raw) // n]).astype(np.int64)
 
 
-def _compared(table: pa.Table) -> pa.Table:
-    """Repeats among the segments of one bucket; those that only share an anchor keep it for a closer look."""
+def _compared(table: pa.Table, busy: int = BUSY) -> pa.Table:
+    """Repeats among the segments of one bucket; those that only share an anchor keep it for a closer look.
+
+    Anchors that more than ``busy`` different segments share are marked.
+    """
     parts = {True: [], False: []}
     for row in table.to_batches():
         for place, first, windows, hashes in zip(*(row.column(c).to_pylist() for c in ("place", "first", "windows", "hashes"))):
@@ -135,19 +142,19 @@ def _compared(table: pa.Table) -> pa.Table:
     rows = []
     if parts[False]:
         doc, first, last = (np.concatenate(x) for x in list(zip(*parts[False]))[:3])
-        rows.append((doc, first, last, np.zeros(len(doc), np.int64), np.zeros(len(doc), bool)))
+        rows.append((doc, first, last, np.zeros(len(doc), np.int64), np.zeros(len(doc), bool), np.zeros(len(doc), bool)))
     if parts[True]:
         doc, first, last, anchor, content = (np.concatenate(x) for x in zip(*parts[True]))
         order, new = _firsts(anchor, content, doc, first)
         a = anchor[order]
         group = np.cumsum(np.append(True, a[1:] != a[:-1])) - 1
-        shared = (np.bincount(group, weights=new) > 1)[group]
-        keep = ~new | shared
+        sharing = np.bincount(group, weights=new)[group]
+        keep = ~new | (sharing > 1)
         r = order[keep]
-        rows.append((doc[r], first[r], last[r], anchor[r].view(np.int64), new[keep]))
+        rows.append((doc[r], first[r], last[r], anchor[r].view(np.int64), new[keep], (new & (sharing > busy))[keep]))
     columns = [np.concatenate(x) for x in zip(*rows)]
     return pa.table({
-        "doc_id": columns[0], "first": columns[1], "last": columns[2], "anchor": pa.array(columns[3], mask=~columns[4]),
+        "doc_id": columns[0], "first": columns[1], "last": columns[2], "anchor": pa.array(columns[3], mask=~columns[4]), "busy": columns[5],
     })
 
 
@@ -190,12 +197,47 @@ def repeated_strings(strings: list[bytes], width: int) -> Iterator[tuple[int, in
     earliest = np.full(int(run.max(initial=0)) + 1, n)
     np.minimum.at(earliest, run, at)
     again = np.sort(at[at != earliest[run]])
-    if len(again):
-        cut = np.flatnonzero((np.diff(again) != 1) | (owner[again[1:]] != owner[again[:-1]]))
-        for a, b in zip(again[np.append(0, cut + 1)].tolist(), again[np.append(cut, len(again) - 1)].tolist()):
-            yield int(owner[a]), int(within[a]), int(within[b])
+    for a, b in zip(*(x.tolist() for x in _runs(again, owner))):
+        yield int(owner[a]), int(within[a]), int(within[b])
+
+
+def _runs(places: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last of each run of consecutive ``places`` with one owner."""
+    breaks = np.ones(len(places) + 1, bool)
+    breaks[1:-1] = (np.diff(places) != 1) | (owner[places[1:]] != owner[places[:-1]])
+    return places[breaks[:-1]] if len(places) else places, places[breaks[1:]] if len(places) else places
 
 
+def _hashed_windows(width: int):
+    """Turn batches of segments into their windows, each with its hash as ``key``.
+
+    Of equal windows in a batch only the first needs comparing. The others are
+    ``known`` repeats, given as runs with their document as key, so that a
+    window has one row per batch at most, however frequent it is.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc, first, strings = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_pylist()
+            if not strings:
+                continue
+            length = np.array([len(s) for s in strings])
+            windows = length - width + 1
+            owner = np.repeat(np.arange(len(strings)), windows)
+            within = np.arange(len(owner)) - (np.cumsum(windows) - windows)[owner]
+            key = window_hashes(np.frombuffer(b"".join(strings), np.uint8), (np.cumsum(length) - length)[owner] + within, width).view(np.int64)
+            doc, place = doc[owner], first[owner] + within
+            order = np.lexsort((place, doc, key))
+            new = np.ones(len(order), bool)
+            new[1:] = key[order[1:]] != key[order[:-1]]
+            opened = order[new]
+            a, b = _runs(np.sort(order[~new]), owner)
+            yield pa.RecordBatch.from_pydict({
+                "key": np.append(key[opened], doc[a]), "known": np.arange(len(opened) + len(a)) >= len(opened),
+                "doc_id": np.append(doc[opened], doc[a]), "first": np.append(place[opened], place[a]), "last": np.append(place[opened], place[b]),
+            })
+
+    return find
 
 
 def _merged(table: pa.Table, width: int) -> pa.Table:
@@ -219,7 +261,7 @@ def _merged(table: pa.Table, width: int) -> pa.Table:
     return pa.table(dict(zip(("doc_id", "first", "last"), columns)))
 
 
-def repeated_windows(docs: DataFrame, width: int = WIDTH, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_windows(docs: DataFrame, width: int = WIDTH, doc_id: str = "doc_id", text: str = "text", busy: int = BUSY) -> DataFrame:
     """Runs of windows that repeat an earlier one: ``doc_id`` and byte offsets ``first`` and ``last`` of their starts.
 
     ``width`` is a multiple of 4, at least 40. Ids are unique integers; rows
@@ -235,17 +277,25 @@ def repeated_windows(docs: DataFrame, width: int = WIDTH, doc_id: str = "doc_id"
     buckets = size // BUCKET_BYTES + 1
 
     cut = texts.mapInArrow(_segment_rows(width, buckets), "bucket int, place binary, first binary, windows binary, hashes binary")
-    compared = cut.groupBy("bucket").applyInArrow(_compared, f"{_SEGMENT}, anchor long")
+    compared = cut.groupBy("bucket").applyInArrow(lambda table: _compared(table, busy), f"{_SEGMENT}, anchor long, busy boolean")
     compared.write.parquet(f"{folder}/segments")
     compared = spark.read.parquet(f"{folder}/segments")
 
     string = F.substring("text", F.col("first").cast("int") + 1, (F.col("last") - F.col("first")).cast("int") + width)
-    shared = compared.where("anchor is not null").join(texts, "doc_id").select(
+    shared = compared.where("anchor is not null and not busy").join(texts, "doc_id").select(
         F.pmod("anchor", F.lit(buckets)).alias("bucket"), "anchor", "doc_id", "first", string.alias("string")
     )
     merged = shared.groupBy("bucket").applyInArrow(lambda table: _merged(table, width), _SEGMENT)
     merged.write.parquet(f"{folder}/merged")
-    return compared.where("anchor is null").drop("anchor").unionByName(spark.read.parquet(f"{folder}/merged"))
+    found = compared.where("anchor is null").drop("anchor", "busy").unionByName(spark.read.parquet(f"{folder}/merged"))
+    if compared.where("busy").isEmpty():
+        return found
+    crowded = compared.where("busy").join(texts, "doc_id").select("doc_id", "first", string.alias("string"))
+    windows = crowded.mapInArrow(_hashed_windows(width), f"key long, known boolean, {_SEGMENT}")
+    place = F.rank().over(Window.partitionBy("known", "key").orderBy("doc_id", "first"))
+    again = windows.withColumn("place", place).where("known or place > 1").select("doc_id", "first", "last")
+    again.write.parquet(f"{folder}/crowded")
+    return found.unionByName(spark.read.parquet(f"{folder}/crowded"))
 
 
 def cut_repeats(

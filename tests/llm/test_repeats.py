@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from stationlab.llm.repeats import cut_repeats
+from stationlab.llm.repeats import _hashed_windows, cut_repeats, repeated_windows
 from stationlab.llm.suffixes import merge, sorted_shard
 
 WIDTH = 40
@@ -52,6 +53,34 @@ def test_matches_brute_force(spark, seed):
     assert left.columns == ["doc_id", "text", "kept", "n_bytes", "n_removed", "n_spans"]
 
 
+def test_a_passage_in_many_surroundings(spark):
+    rng = random.Random(3)
+    some = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage, texts = some(70), made_up_texts(4)
+    texts += [(1000 + i, some(50) + passage[: rng.choice((70, 55))] + rng.choice("xyz") + some(50)) for i in range(300)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(5)
+    found = {}
+    for busy in (10, 10**6):
+        runs = repeated_windows(docs, WIDTH, busy=busy).collect()
+        found[busy] = {(r.doc_id, at) for r in runs for at in range(r.first, r.last + 1)}
+    seen, again = set(), set()
+    for doc, text in texts:
+        raw = (text or "").encode()
+        for at in range(len(raw) - WIDTH + 1):
+            again |= {(doc, at)} if raw[at : at + WIDTH] in seen else set()
+            seen.add(raw[at : at + WIDTH])
+    assert found[10] == found[10**6] == again
+
+
+def test_a_frequent_window_meets_others_once_per_batch():
+    strings = [bytes(range(60)) + i.to_bytes(2) for i in range(500)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(500)), "first": [7] * 500, "string": strings})
+    rows = pa.Table.from_batches(_hashed_windows(WIDTH)(iter([batch]))).to_pylist()
+    different = {s[at : at + WIDTH] for s in strings for at in range(len(s) - WIDTH + 1)}
+    assert sum(not r["known"] for r in rows) == len(different)
+    assert {(r["doc_id"], r["first"]) for r in rows if r["known"]} == {(i, 7) for i in range(1, 500)}
+
+
 def test_repeated_rows_and_missing_ids_keep_their_text(spark):
     text = " ".join(f"word{i}" for i in range(40))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id long, text string")
