@@ -80,35 +80,52 @@ def likeness(a: Column, b: Column) -> Column:
     return agree(a, b)
 
 
+def _sketched(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``id``, a digest of the shingle set (null without a word) and a hash of each band, for every text."""
+    checkpoint_dir(docs.sparkSession)
+
+    @F.arrow_udf("struct<content:binary,bands:array<bigint>>")
+    def sketch(texts: pa.Array) -> pa.Array:
+        rows, width = [], 2 * BAND_VALUES
+        for t in each(texts):
+            hashes = np.unique(shingle_hashes(t))
+            raw = signature(hashes).tobytes()
+            bands = [xxhash.xxh64_intdigest(raw[i : i + width], i) - (1 << 63) for i in range(0, len(raw) - width + 1, width)]
+            rows.append({"content": xxhash.xxh128_digest(hashes.tobytes()), "bands": bands} if len(hashes) else {"content": None, "bands": []})
+        return pa.array(rows, pa.struct([("content", pa.binary()), ("bands", pa.list_(pa.int64()))]))
+
+    found = docs.select(F.col(doc_id).alias("id"), sketch.asNondeterministic()(F.col(text)).alias("s"))
+    return found.select("id", "s.content", "s.bands").checkpoint()
+
+
+def _shingles(text: Column) -> Column:
+    @F.arrow_udf("array<bigint>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        return pa.array([np.unique(shingle_hashes(t)).view(np.int64) for t in each(texts)], pa.list_(pa.int64()))
+
+    return shingles(text)
+
+
 def near_duplicate_links(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """Verified links (``src``, ``dst``, ``similarity``) between texts with different shingle sets.
+    """Verified links (``src``, ``dst``, ``similarity``) that connect texts with different shingle sets.
 
     Texts with equal sets are one class, named by its smallest id. Classes
     that share a band are candidates. In each band the smallest class not
     linked yet is compared with all others, until none is left: classes
-    linked to one another stay connected without comparing every pair.
+    linked to one another stay connected without comparing every pair, so
+    two that are linked to a third may have no link of their own.
     Texts without a word are left out.
     """
-    spark = docs.sparkSession
-    checkpoint_dir(spark)
+    return _links(_sketched(docs, doc_id, text), docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), similarity)
 
-    @F.arrow_udf("struct<shingles:array<bigint>,bands:array<string>>")
-    def sketch(texts: pa.Array) -> pa.Array:
-        rows = []
-        for t in each(texts):
-            hashes = np.unique(shingle_hashes(t))
-            raw = signature(hashes).tobytes().hex()
-            width = 4 * BAND_VALUES
-            bands = [f"{i}:{raw[i : i + width]}" for i in range(0, len(raw) - width + 1, width)]
-            rows.append({"shingles": hashes.view(np.int64), "bands": bands if len(hashes) else []})
-        return pa.array(rows, pa.struct([("shingles", pa.list_(pa.int64())), ("bands", pa.list_(pa.string()))]))
-
-    sketched = docs.select(F.col(doc_id).alias("id"), sketch(F.col(text)).alias("s")).where(F.size("s.bands") > 0)
-    classes = sketched.groupBy(F.col("s.shingles").alias("shingles"), F.col("s.bands").alias("bands")).agg(F.min("id").alias("id")).checkpoint()
+
+def _links(sketched: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    classes = sketched.where("content is not null").groupBy("content").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     banded = classes.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = banded.join(shared, "band", "left_semi").checkpoint()
-    sets = classes.select("id", "shingles")
+    # Only texts that share a band are looked at again.
+    sets = texts.join(members.select("id").distinct(), "id", "left_semi").select("id", _shingles(F.col("text")).alias("shingles")).checkpoint()
     waiting, found = members, None
     while not waiting.isEmpty():
         leaders = waiting.groupBy("band").agg(F.min("id").alias("src"))
@@ -127,10 +144,21 @@ def near_duplicate_links(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
         waiting = waiting.join(settled, ["band", "id"], "left_anti").checkpoint()
         found = compared if found is None else found.unionByName(compared)
     if found is None:
-        return classes.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(1.0).alias("similarity")).limit(0)
+        return members.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(1.0).alias("similarity"))
     return found.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"), "similarity").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """``node`` and ``component`` of every class of texts that has a near duplicate."""
-    return connected_components(near_duplicate_links(docs, doc_id, text, similarity))
+    """``node``, ``class`` and ``component`` of every text, copies and texts without a duplicate included.
+
+    ``class`` is the smallest id with the same shingles and ``component`` the
+    smallest id that near duplicates lead to. A text without a word stands alone.
+    """
+    sketched = _sketched(docs, doc_id, text)
+    links = _links(sketched, docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), similarity)
+    components = connected_components(links).withColumnRenamed("node", "class")
+    worded = sketched.where("content is not null").select("id", "content")
+    classes = worded.groupBy("content").agg(F.min("id").alias("class")).join(components, "class", "left")
+    found = worded.join(classes, "content").select(F.col("id").alias("node"), "class", F.coalesce("component", "class").alias("component"))
+    alone = sketched.where("content is null").select(F.col("id").alias("node"), F.col("id").alias("class"), F.col("id").alias("component"))
+    return found.unionByName(alone)

@@ -130,11 +130,13 @@ def test_near_duplicate_links_are_verified(spark):
     rng = random.Random(8)
     base = [[f"{rng.randrange(10**6)}" for _ in range(300)] for _ in range(4)]
     texts = [" ".join(b[:i] + ["edit"] + b[i + 1 :]) for b in base for i in range(0, 60, 10)] + ["", None, "alone here", " ".join(base[0][:150])]
+    texts += ["copies of one text"] * 30
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     groups = {}
     for r in fingerprints.near_duplicate_groups(docs).collect():
         groups.setdefault(r.component, set()).add(r.node)
-    assert groups == {6 * g: set(range(6 * g, 6 * g + 6)) for g in range(4)}
+    linked = {6 * g: set(range(6 * g, 6 * g + 6)) for g in range(4)}
+    assert groups == linked | {i: {i} for i in range(24, 28)} | {28: set(range(28, 58))}
     assert fingerprints.near_duplicate_links(docs.limit(0)).count() == 0
 
 
