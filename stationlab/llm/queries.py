@@ -6,13 +6,15 @@ Each takes the session and a folder holding ``documents``, ``pages`` and
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlab.llm import language, licenses, neighbours, packing, repeats, secret_scan, simhash, subwords, warc
-from stationlab.session import work_dir
+from stationlab.llm import collocations, language, licenses, lines, neighbours, packing, repeats, secret_scan, simhash, subwords, vector_codes, warc
+from stationlab.llm.lookups import attach
+from stationlab.session import checkpoint_dir, work_dir
 from stationlab.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -133,3 +135,32 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the 100-byte strings that an earlier one has."""
     left = repeats.cut_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def distinct_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the lines that an earlier one has."""
+    left = lines.drop_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """A 16-byte code for every vector, its error and that of all vectors with the same label.
+
+    ``codebooks_sha256`` digests the codebooks behind the codes: all integers
+    in order, joined by commas.
+    """
+    vectors = read_table(spark, root, "embeddings")
+    books = vector_codes.fit_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    checkpoint_dir(spark)
+    # A null label is a label of its own.
+    label = F.coalesce(F.concat(F.lit("="), F.col("label").cast("string")), F.lit(""))
+    coded = vectors.where(vector_codes.usable(F.col("embedding"))).select("vec_id", label.alias("label"), vector_codes.encode(F.col("embedding"), books).alias("found"))
+    coded = coded.select("vec_id", "label", "found.*").checkpoint()
+    errors = coded.groupBy("label").agg(F.count(F.lit(1)).alias("copies"), F.sum("error").alias("label_error")).checkpoint()
+    return attach(coded, errors, "label", "vec_id").select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest collocations of every language."""
+    return collocations.collocations(read_table(spark, root, "documents"))
