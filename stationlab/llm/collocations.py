@@ -7,9 +7,10 @@ counting runs over the dictionary. Neighbouring chunks overlap by the window,
 one word less than the longest phrase, and a phrase belongs to the chunk that
 holds it before its last window: each occurrence is counted once.
 
-A phrase can only be frequent if its parts are, so longer phrases are counted
-only where a bitmap of fixed size admits their parts. The bitmap may admit
-too many phrases, never too few.
+A phrase can only be frequent if its parts are. Phrases are therefore counted
+by a short hash first, longer ones only where their parts may be frequent, and
+a bitmap of fixed size remembers which may. Only those are then counted word
+for word: the bitmap may admit too many phrases, never too few.
 """
 
 from __future__ import annotations
@@ -33,8 +34,9 @@ TOP = 2000
 OVERLAP = MAX_WORDS - 1
 # Average number of words from trigger to trigger.
 SPACING = 64
-# Bits of the map of frequent parts, 8 MB.
-PLACES = 1 << 26
+# Numbers that phrases are hashed to, and bits of the map of those that may be frequent (8 MB).
+PLACES = 1 << 40
+ADMITTED = 1 << 26
 # Words that a worker holds at a time, beyond one chunk.
 BLOCK_WORDS = 1 << 19
 
@@ -47,6 +49,7 @@ _NORMAL = bytes.maketrans(
 )
 
 _CHUNK = pa.schema([("lang", pa.string()), ("chunk", pa.binary()), ("last", pa.bool_()), ("words", pa.int64()), ("copies", pa.int64())])
+_PLACE = pa.schema([("place", pa.int64()), ("copies", pa.int64())])
 _PHRASE = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("copies", pa.int64())])
 
 
@@ -68,11 +71,6 @@ def _places(hashes: np.ndarray, size: int) -> np.ndarray:
     return place
 
 
-def _place(phrase: Column) -> Column:
-    """The number that ``_places`` gives a phrase."""
-    return F.aggregate(F.split(phrase, " "), F.lit(0).cast("long"), lambda place, word: (place * _FACTOR + F.crc32(word.cast("binary"))) % PLACES)
-
-
 def chunks(words: list[bytes]) -> Iterator[tuple[list[bytes], bool]]:
     """Overlapping chunks of a text and whether they are its last."""
     triggers = np.flatnonzero(_places(_hashes(words), OVERLAP) % SPACING == 0).tolist()
@@ -113,70 +111,86 @@ def parse(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     return found.groupBy("lang", "chunk", "last", "words").agg(F.sum("copies").alias("copies"))
 
 
-def _phrases(chunked: list[list[bytes]], last: list[bool], sizes: Sequence[int], part: int, admitted: np.ndarray | None) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """For each size, the phrases that the chunks count and the number of each one's chunk; all their parts are admitted."""
-    words = [word for chunk in chunked for word in chunk]
-    lengths = np.fromiter(map(len, chunked), np.int64, len(chunked))
-    chunk = np.repeat(np.arange(len(chunked)), lengths)
-    left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(words))
-    own = left > np.where(last, 0, OVERLAP)[chunk]
-    fit = np.fromiter(map(_BREAK.__ne__, words), bool, len(words))
-    good = fit
-    if admitted is not None:
-        place = _places(_hashes(words), part)
-        good = (admitted[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-        for i in range(part):
-            good &= fit[i : i + len(good)]
-    for size in sizes:
-        count = max(len(words) - size + 1, 0)
-        chosen = own[:count] & (left[:count] >= size)
-        for i in range(size - part + 1):
-            chosen &= good[i : i + count]
-        at = np.flatnonzero(chosen)
-        yield chunk[at], [b" ".join(words[i : i + size]) for i in at.tolist()]
-
-
-def count_phrases(dictionary: DataFrame, sizes: Sequence[int], min_count: int, parts: DataFrame | None = None, part: int = 1) -> DataFrame:
-    """``lang``, ``phrase`` and ``count`` of all phrases of the given numbers of words that occur ``min_count`` times.
-
-    ``parts`` may name all frequent phrases of ``part`` words; others than
-    those made of them are then left out early.
-    """
-    admitted = None if parts is None else _bitmap(parts)
+class _Block:
+    """Words of several chunks in a row, with what is needed to find their phrases."""
+
+    def __init__(self, rows: list[tuple[str, list[bytes], bool, int]]):
+        langs, chunks, last, copies = zip(*rows)
+        lengths = np.fromiter(map(len, chunks), np.int64, len(chunks))
+        self.words = [word for chunk in chunks for word in chunk]
+        self.langs, self.copies = pa.array(langs, pa.string()), np.array(copies, np.int64)
+        self.chunk = np.repeat(np.arange(len(chunks)), lengths)
+        self.left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(self.words))
+        self.own = self.left > np.where(last, 0, OVERLAP)[self.chunk]
+        self.fit = np.fromiter(map(_BREAK.__ne__, self.words), bool, len(self.words))
+        self.hashes = _hashes(self.words)
+
+    def starts(self, size: int, part: int, admitted: np.ndarray) -> np.ndarray:
+        """Where the phrases of ``size`` words start that the chunks count and whose runs of ``part`` words are all admitted."""
+        count = max(len(self.words) - size + 1, 0)
+        chosen = self.own[:count] & (self.left[:count] >= size)
+        for i in range(size):
+            chosen &= self.fit[i : i + count]
+        if part:
+            place = _places(self.hashes, part) % ADMITTED
+            good = (admitted[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+            for i in range(size - part + 1):
+                chosen &= good[i : i + count]
+        return np.flatnonzero(chosen)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+    for batch in batches:
+        rows, held = [], 0
+        for lang, chunk, last, copies in zip(*(each(batch[c]) for c in ("lang", "chunk", "last", "copies"))):
+            rows.append((lang, chunk.split(b" "), last, copies))
+            held += len(rows[-1][1])
+            if held > BLOCK_WORDS:
+                yield _Block(rows)
+                rows, held = [], 0
+        if rows:
+            yield _Block(rows)
+
+
+def _summed(columns: list[pa.Array], schema: pa.Schema) -> list[pa.RecordBatch]:
+    """Rows that are equal but for their copies, the last column, as one."""
+    keys = schema.names[:-1]
+    return pa.table(columns, schema.names).group_by(keys).aggregate([("copies", "sum")]).rename_columns(schema.names).cast(schema).to_batches()
+
+
+def _admit(dictionary: DataFrame, sizes: Sequence[int], part: int, admitted: np.ndarray, min_count: int) -> np.ndarray:
+    """``admitted`` with the bits of all phrases of ``sizes`` words that may be frequent."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block, held = [], 0
-            for row in zip(*(each(batch[c]) for c in ("lang", "chunk", "last", "copies"))):
-                words = row[1].split(b" ")
-                block.append((row[0], words, row[2], row[3]))
-                held += len(words)
-                if held > BLOCK_WORDS:
-                    yield from counted(block)
-                    block, held = [], 0
-            if block:
-                yield from counted(block)
-
-    def counted(block: list[tuple[str, list[bytes], bool, int]]) -> Iterator[pa.RecordBatch]:
-        langs, chunked, last, copies = zip(*block)
-        langs, copies = pa.array(langs, pa.string()), np.array(copies, np.int64)
-        for chunk, phrases in _phrases(chunked, last, sizes, part, admitted):
-            table = pa.table([langs.take(pa.array(chunk)), pa.array(phrases, pa.binary()), copies[chunk]], _PHRASE.names)
-            groups = table.group_by(["lang", "phrase"]).aggregate([("copies", "sum")])
-            yield from groups.rename_columns(_PHRASE.names).cast(_PHRASE).to_batches()
-
-    found = dictionary.select("lang", "chunk", "last", "copies").mapInArrow(count, "lang string, phrase string, copies long")
-    return found.groupBy("lang", "phrase").agg(F.sum("copies").alias("count")).where(F.col("count") >= min_count)
+        for block in _blocks(batches):
+            for size in sizes:
+                at = block.starts(size, part, admitted)
+                yield from _summed([pa.array(_places(block.hashes, size)[at]), pa.array(block.copies[block.chunk[at]])], _PLACE)
+
+    places = dictionary.mapInArrow(count, "place long, copies long").groupBy("place").agg(F.sum("copies").alias("copies")).where(F.col("copies") >= min_count)
+    bit = F.col("place") % ADMITTED + 1
+    maps = places.groupBy(F.bitmap_bucket_number(bit).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    admitted = admitted.copy()
+    for block, bits in maps.collect():
+        admitted[(block - 1) * len(bits) : block * len(bits)] |= np.frombuffer(bits, np.uint8)
+    return admitted
+
+
+def frequent_phrases(dictionary: DataFrame, min_count: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``count`` of all phrases of up to 5 words that occur ``min_count`` times."""
+    admitted = np.zeros(ADMITTED // 8, np.uint8)
+    for sizes, part in (([1], 0), ([2], 1), (range(3, MAX_WORDS + 1), 2)):
+        admitted = _admit(dictionary, sizes, part, admitted, min_count)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            for size in range(1, MAX_WORDS + 1):
+                at = block.starts(size, size, admitted)
+                chunk, phrases = block.chunk[at], [b" ".join(block.words[i : i + size]) for i in at.tolist()]
+                yield from _summed([block.langs.take(pa.array(chunk)), pa.array(phrases, pa.binary()), pa.array(block.copies[chunk])], _PHRASE)
 
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """The places of phrases as bits; its size is fixed."""
-    place = _place(F.col("phrase")) + 1
-    blocks = phrases.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    bits = np.zeros(PLACES // 8, np.uint8)
-    for block, found in blocks.collect():
-        bits[(block - 1) * len(found) : block * len(found)] = np.frombuffer(found, np.uint8)
-    return bits
+    found = dictionary.mapInArrow(count, "lang string, phrase string, copies long")
+    return found.groupBy("lang", "phrase").agg(F.sum("copies").alias("count")).where(F.col("count") >= min_count)
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = MIN_COUNT, top: int = TOP) -> DataFrame:
@@ -200,15 +214,13 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_co
     dictionary = spark.read.parquet(path)
     total = dictionary.groupBy("lang").agg(F.sum(F.col("words") * F.col("copies")).alias("n"))
 
-    words = count_phrases(dictionary, [1], min_count).checkpoint()
-    pairs = count_phrases(dictionary, [2], min_count, words, 1).checkpoint()
-    longer = count_phrases(dictionary, range(3, MAX_WORDS + 1), min_count, pairs, 2).checkpoint()
-    candidates = pairs.unionByName(longer)
-    scored = _scored(candidates, words.unionByName(candidates), broadcast_if_small(total))
+    counts = frequent_phrases(dictionary.select("lang", "chunk", "last", "copies"), min_count).checkpoint()
+    candidates = counts.where(F.contains("phrase", F.lit(" ")))
+    scored = _scored(candidates, counts, broadcast_if_small(total))
 
     # Within a longer phrase that is as frequent, so is every phrase in between: one word more decides.
     parts = F.split("phrase", " ")
-    within = longer.select("lang", F.explode(F.array(_join(F.slice(parts, 1, F.size(parts) - 1)), _join(F.slice(parts, 2, F.size(parts))))).alias("phrase"), F.col("count").alias("a"))
+    within = candidates.where(F.size(parts) > 2).select("lang", F.explode(F.array(_join(F.slice(parts, 1, F.size(parts) - 1)), _join(F.slice(parts, 2, F.size(parts))))).alias("phrase"), F.col("count").alias("a"))
     return _ranked(scored.join(within, ["lang", "phrase", "a"], "left_anti"), top)
 
 
