@@ -16,7 +16,6 @@ for word: the bitmap may admit too many phrases, never too few.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +36,11 @@ SPACING = 64
 # Numbers that phrases are hashed to, and bits of the map of those that may be frequent (8 MB).
 PLACES = 1 << 40
 ADMITTED = 1 << 26
-# Words that a worker holds at a time, beyond one chunk.
-BLOCK_WORDS = 1 << 19
+# Bytes of text that a worker looks at together, beyond one text.
+BLOCK_BYTES = 1 << 21
 
 _FACTOR = 1_000_003
+_MIX = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
 # Stands between pieces of text that no phrase crosses; it is itself a separator, so no word equals it.
 _BREAK = b"."
 _SEPARATORS = b".,;:!?\n\x0b\x0c\r"
@@ -53,55 +53,63 @@ _PLACE = pa.schema([("place", pa.int64()), ("copies", pa.int64())])
 _PHRASE = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("copies", pa.int64())])
 
 
-def split_words(text: bytes) -> list[bytes]:
-    """Lower-cased words of a UTF-8 text, with a break wherever pieces of text end."""
-    return text.translate(_NORMAL).replace(b"..", _BREAK).replace(_BREAK, b" . ").split()
+def normal_text(text: bytes) -> bytes:
+    """Lower-cased words of a UTF-8 text between single spaces, with a break wherever pieces of text end."""
+    return b" ".join(text.translate(_NORMAL).replace(b"..", _BREAK).replace(_BREAK, b" . ").split())
 
 
-def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(crc32, words), np.int64, len(words))
+class _Words:
+    """Where the words of a normal text start and end, which are no breaks, and a hash of each."""
 
+    def __init__(self, text: bytes):
+        self.text = text
+        codes = np.frombuffer(text + bytes(8), np.uint8)
+        self.ends = np.append(np.flatnonzero(codes[: len(text)] == 32), len(text))
+        self.starts = np.append(0, self.ends[:-1] + 1)
+        length = self.ends - self.starts
+        self.fit = (length != 1) | (codes[self.starts] != _BREAK[0])
+        # Long words are told apart by their length and both ends; equal hashes only admit a few phrases more.
+        unused = (8 * (8 - np.minimum(length, 8))).astype(np.uint64)
+        head, tail = (codes[at[:, None] + np.arange(8)].view("<u8")[:, 0] << unused for at in (self.starts, np.maximum(self.starts, self.ends - 8)))
+        mixed = (head ^ (head >> np.uint64(29))) * _MIX[0] + (tail ^ (tail >> np.uint64(31))) * _MIX[1] + length.astype(np.uint64) * _MIX[2]
+        self.hashes = ((mixed ^ (mixed >> np.uint64(32))) * _MIX[0] >> np.uint64(24)).astype(np.int64)
 
-def _places(hashes: np.ndarray, size: int) -> np.ndarray:
-    """One number for each run of ``size`` words, below ``PLACES``."""
-    count = max(len(hashes) - size + 1, 0)
-    place = np.zeros(count, np.int64)
-    for i in range(size):
-        place = (place * _FACTOR + hashes[i : i + count]) % PLACES
-    return place
+    def places(self, size: int) -> np.ndarray:
+        """One number for each run of ``size`` words, below ``PLACES``."""
+        count = max(len(self.starts) - size + 1, 0)
+        place = np.zeros(count, np.int64)
+        for i in range(size):
+            place = (place * _FACTOR + self.hashes[i : i + count]) % PLACES
+        return place
 
 
-def chunks(words: list[bytes]) -> Iterator[tuple[list[bytes], bool]]:
-    """Overlapping chunks of a text and whether they are its last."""
-    triggers = np.flatnonzero(_places(_hashes(words), OVERLAP) % SPACING == 0).tolist()
-    start = 0
-    for trigger in triggers:
-        if trigger:
-            yield words[start : trigger + OVERLAP], False
-            start = trigger
-    yield words[start:], True
+def chunks(text: bytes) -> Iterator[tuple[bytes, bool, int]]:
+    """Overlapping chunks of a normal text, whether they are its last, and how many words they count."""
+    words = _Words(text)
+    before = np.append(0, np.cumsum(words.fit))
+    triggers = np.flatnonzero(words.places(OVERLAP) % SPACING == 0)
+    bounds = [0, *triggers[triggers > 0].tolist()]
+    for start, end in zip(bounds, bounds[1:]):
+        yield text[words.starts[start] : words.ends[end + OVERLAP - 1]], False, int(before[end] - before[start])
+    yield text[words.starts[bounds[-1]] :], True, int(before[-1] - before[bounds[-1]])
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, held = [], 0
-
-    def counted() -> Iterator[pa.RecordBatch]:
-        columns = [pa.array(c, t) for c, t in zip(zip(*rows), _CHUNK.types[:4])]
-        groups = pa.table(columns, _CHUNK.names[:4]).group_by(_CHUNK.names[:4]).aggregate([([], "count_all")])
-        return groups.rename_columns(_CHUNK.names).cast(_CHUNK).to_batches()
+    def counted(rows: list[tuple[str, bytes, bool, int]]) -> list[pa.RecordBatch]:
+        return _summed([pa.array(c, t) for c, t in zip((*zip(*rows), [1] * len(rows)), _CHUNK.types)], _CHUNK)
 
     for batch in batches:
+        rows, held = [], 0
         for lang, text in zip(each(batch["lang"]), each(batch["text"])):
-            for chunk, last in chunks(split_words(text)) if text else ():
-                own = chunk if last else chunk[:-OVERLAP]
-                rows.append((lang, b" ".join(chunk), last, len(own) - own.count(_BREAK)))
-                held += len(chunk)
-                if held > BLOCK_WORDS:
-                    yield from counted()
-                    rows.clear()
-                    held = 0
-    if rows:
-        yield from counted()
+            normal = normal_text(text or b"")
+            if normal:
+                rows += [(lang, *chunk) for chunk in chunks(normal)]
+                held += len(normal)
+            if held > BLOCK_BYTES:
+                yield from counted(rows)
+                rows, held = [], 0
+        if rows:
+            yield from counted(rows)
 
 
 def parse(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -111,41 +119,43 @@ def parse(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     return found.groupBy("lang", "chunk", "last", "words").agg(F.sum("copies").alias("copies"))
 
 
-class _Block:
-    """Words of several chunks in a row, with what is needed to find their phrases."""
+class _Block(_Words):
+    """Several chunks in a row, with what is needed to find their phrases."""
 
-    def __init__(self, rows: list[tuple[str, list[bytes], bool, int]]):
+    def __init__(self, rows: list[tuple[str, bytes, bool, int]]):
         langs, chunks, last, copies = zip(*rows)
-        lengths = np.fromiter(map(len, chunks), np.int64, len(chunks))
-        self.words = [word for chunk in chunks for word in chunk]
+        super().__init__(b" ".join(chunks))
         self.langs, self.copies = pa.array(langs, pa.string()), np.array(copies, np.int64)
-        self.chunk = np.repeat(np.arange(len(chunks)), lengths)
-        self.left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(self.words))
+        chunk_ends = np.cumsum(np.fromiter(map(len, chunks), np.int64, len(chunks)) + 1) - 1
+        after = np.searchsorted(self.ends, chunk_ends) + 1
+        self.chunk = np.repeat(np.arange(len(chunks)), np.diff(after, prepend=0))
+        self.left = after[self.chunk] - np.arange(len(self.chunk))
         self.own = self.left > np.where(last, 0, OVERLAP)[self.chunk]
-        self.fit = np.fromiter(map(_BREAK.__ne__, self.words), bool, len(self.words))
-        self.hashes = _hashes(self.words)
 
-    def starts(self, size: int, part: int, admitted: np.ndarray) -> np.ndarray:
+    def at(self, size: int, part: int, admitted: np.ndarray) -> np.ndarray:
         """Where the phrases of ``size`` words start that the chunks count and whose runs of ``part`` words are all admitted."""
-        count = max(len(self.words) - size + 1, 0)
+        count = max(len(self.starts) - size + 1, 0)
         chosen = self.own[:count] & (self.left[:count] >= size)
         for i in range(size):
             chosen &= self.fit[i : i + count]
         if part:
-            place = _places(self.hashes, part) % ADMITTED
+            place = self.places(part) % ADMITTED
             good = (admitted[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
             for i in range(size - part + 1):
                 chosen &= good[i : i + count]
         return np.flatnonzero(chosen)
 
+    def phrases(self, at: np.ndarray, size: int) -> pa.Array:
+        return pa.array([self.text[a:b] for a, b in zip(self.starts[at].tolist(), self.ends[at + size - 1].tolist())], pa.binary())
+
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
     for batch in batches:
         rows, held = [], 0
-        for lang, chunk, last, copies in zip(*(each(batch[c]) for c in ("lang", "chunk", "last", "copies"))):
-            rows.append((lang, chunk.split(b" "), last, copies))
-            held += len(rows[-1][1])
-            if held > BLOCK_WORDS:
+        for row in zip(*(each(batch[c]) for c in ("lang", "chunk", "last", "copies"))):
+            rows.append(row)
+            held += len(row[1])
+            if held > BLOCK_BYTES:
                 yield _Block(rows)
                 rows, held = [], 0
         if rows:
@@ -164,8 +174,8 @@ def _admit(dictionary: DataFrame, sizes: Sequence[int], part: int, admitted: np.
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             for size in sizes:
-                at = block.starts(size, part, admitted)
-                yield from _summed([pa.array(_places(block.hashes, size)[at]), pa.array(block.copies[block.chunk[at]])], _PLACE)
+                at = block.at(size, part, admitted)
+                yield from _summed([pa.array(block.places(size)[at]), pa.array(block.copies[block.chunk[at]])], _PLACE)
 
     places = dictionary.mapInArrow(count, "place long, copies long").groupBy("place").agg(F.sum("copies").alias("copies")).where(F.col("copies") >= min_count)
     bit = F.col("place") % ADMITTED + 1
@@ -185,9 +195,9 @@ def frequent_phrases(dictionary: DataFrame, min_count: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             for size in range(1, MAX_WORDS + 1):
-                at = block.starts(size, size, admitted)
-                chunk, phrases = block.chunk[at], [b" ".join(block.words[i : i + size]) for i in at.tolist()]
-                yield from _summed([block.langs.take(pa.array(chunk)), pa.array(phrases, pa.binary()), pa.array(block.copies[chunk])], _PHRASE)
+                at = block.at(size, size, admitted)
+                chunk = pa.array(block.chunk[at])
+                yield from _summed([block.langs.take(chunk), block.phrases(at, size), pa.array(block.copies).take(chunk)], _PHRASE)
 
     found = dictionary.mapInArrow(count, "lang string, phrase string, copies long")
     return found.groupBy("lang", "phrase").agg(F.sum("copies").alias("count")).where(F.col("count") >= min_count)

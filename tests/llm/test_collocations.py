@@ -58,12 +58,14 @@ def test_matches_plain_counts(spark):
 
 def test_chunks_overlap_and_cover_the_text():
     rng = random.Random(3)
-    words = [rng.choice([b"a", b"b", b"c", b"d", b"."]) for _ in range(5000)]
-    found = list(collocations.chunks(words))
-    assert len(found) > 20 and [last for _, last in found] == [False] * (len(found) - 1) + [True]
-    assert [w for chunk, last in found for w in (chunk if last else chunk[: -collocations.OVERLAP])] == words
-    # The same passage elsewhere gives the same chunks, but for those at its ends.
-    moved = list(collocations.chunks([b"x"] * 77 + words))
+    words = [rng.choice([b"a", b"b", b"c", b"longer-than-eight", b"."]) for _ in range(5000)]
+    found = list(collocations.chunks(b" ".join(words)))
+    assert len(found) > 20 and [last for _, last, _ in found] == [False] * (len(found) - 1) + [True]
+    own = [chunk.split(b" ")[: None if last else -collocations.OVERLAP] for chunk, last, _ in found]
+    assert [w for part in own for w in part] == words
+    assert [len(part) - part.count(b".") for part in own] == [count for _, _, count in found]
+    # The same passage elsewhere gives the same chunks, but for the first.
+    moved = list(collocations.chunks(b" ".join([b"x"] * 77 + words)))
     assert moved[-len(found) + 1 :] == found[1:]
 
 
