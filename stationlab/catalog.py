@@ -6,14 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlab.plans import distances, jobs, metadata, readings
+from stationlab.plans import climate, distances, jobs, metadata, readings
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def catalog() -> dict[str, Query]:
     """Name -> function taking (spark, archive folder) and returning a DataFrame."""
-    modules = (readings, metadata, distances, jobs)
+    modules = (readings, metadata, distances, climate, jobs)
     out: dict[str, Query] = {}
     for module in modules:
         for name, value in vars(module).items():

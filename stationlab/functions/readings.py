@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def parse_value(text: Column) -> Column:
     return parse_decimal(text, DECIMAL_PATTERN)
 
 
+def is_element(element: Column, codes: Iterable[str]) -> Column:
+    """Whether a delivered element code, without its outer spaces, is one of ``codes``."""
+    return F.trim(element).isin(list(codes))
+
+
 def country_code(station_id: Column) -> Column:
     """The country code: the first two characters of a station id."""
     return F.substring(station_id, 1, 2)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlab.functions.readings import is_element
 from stationlab.operators.latest import dated_readings, latest_by_key
 from stationlab.schemas import CORE_ELEMENTS
 from stationlab.sources.daily import type_readings
@@ -19,10 +20,18 @@ from stationlab.sources.daily import type_readings
 
 def clean_current_readings(raw: DataFrame, elements) -> DataFrame:
     """The latest version of each reading of ``elements``, kept when it passed all checks and has a value."""
-    current = latest_by_key(dated_readings(raw.where(F.col("element").isin(list(elements)))))
+    current = latest_by_key(dated_readings(raw.where(is_element(F.col("element"), elements))))
     return current.where(F.col("quality_flag").isNull() & F.col("value").isNotNull())
 
 
+def clean_readings(raw: DataFrame, elements) -> DataFrame:
+    """``clean_current_readings`` of known stations: ``station_id``, ``obs_date``, ``element`` and ``value``.
+
+    At most one reading per station, day and element.
+    """
+    return clean_current_readings(raw, elements).where(F.col("station_id").isNotNull()).select("station_id", "obs_date", "element", "value")
+
+
 def daily_temperature_range(raw: DataFrame) -> DataFrame:
     """Per station and year: days with both a maximum and a minimum temperature, and their mean spread.
 
@@ -61,7 +70,7 @@ def coverage_gaps(raw: DataFrame, elements=CORE_ELEMENTS) -> DataFrame:
     history in one task and no join is needed.
     """
     days = (
-        type_readings(raw.where(F.col("element").isin(list(elements))))
+        type_readings(raw.where(is_element(F.col("element"), elements)))
         .where(F.col("obs_date").isNotNull() & F.col("station_id").isNotNull())
         .select("station_id", "element", "obs_date")
         .distinct()

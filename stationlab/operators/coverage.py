@@ -12,14 +12,14 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlab.functions.readings import country_code, parse_obs_date
+from stationlab.functions.readings import country_code, is_element, parse_obs_date
 from stationlab.schemas import CORE_ELEMENTS
 from stationlab.sources.daily import type_readings
 
 
 def valued_readings(raw: DataFrame, elements: Sequence[str]) -> DataFrame:
     """Typed readings of ``elements`` that have a station, a date and a value."""
-    typed = type_readings(raw.where(F.col("element").isin(list(elements))))
+    typed = type_readings(raw.where(is_element(F.col("element"), elements)))
     return typed.where(F.col("station_id").isNotNull() & F.col("obs_date").isNotNull() & F.col("value").isNotNull())
 
 

@@ -179,7 +179,7 @@ def station_year_activity(raw: DataFrame) -> DataFrame:
     per_station = typed.select(
         country_code(F.col("station_id")).alias("country_code"), "year", "station_id"
     ).distinct()
-    return per_station.groupBy("country_code", "year").agg(F.count(F.lit(1)).alias("station_count"))
+    return per_station.groupBy("country_code", "year").agg(F.count("station_id").alias("station_count"))
 
 
 def approx_station_counts(raw: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:

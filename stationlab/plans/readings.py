@@ -326,17 +326,6 @@ LEFT JOIN ({sql.DAILY_TYPED}) d ON s.station_id = d.station_id
 
 
 
-_CLEAN_CURRENT_SQL = f"""
-SELECT * FROM (
-  SELECT *, row_number() OVER (
-    PARTITION BY station_id, obs_date, element
-    ORDER BY loaded_at DESC, value DESC NULLS LAST, measurement_flag DESC NULLS LAST, quality_flag DESC NULLS LAST,
-             source_flag DESC NULLS LAST, obs_time DESC NULLS LAST) AS rn
-  FROM ({sql.DAILY_TYPED}) WHERE obs_date IS NOT NULL
-) WHERE rn = 1 AND quality_flag IS NULL AND value IS NOT NULL
-"""
-
-
 def temperature_range_by_station_year(spark: SparkSession, root: str) -> DataFrame:
     """Per station and year: days with both TMAX and TMIN, and the mean daily temperature range."""
     return climate.daily_temperature_range(tables.raw_daily(spark, root))
@@ -346,7 +335,7 @@ TEMPERATURE_RANGE_BY_STATION_YEAR_SQL = f"""
 WITH days AS (
   SELECT station_id, obs_date, max(value) FILTER (WHERE element = 'TMAX') AS tmax,
          max(value) FILTER (WHERE element = 'TMIN') AS tmin
-  FROM ({_CLEAN_CURRENT_SQL}) WHERE element IN ('TMAX', 'TMIN') GROUP BY station_id, obs_date
+  FROM ({sql.CLEAN_CURRENT}) WHERE element IN ('TMAX', 'TMIN') GROUP BY station_id, obs_date
 )
 SELECT station_id, CAST(year(obs_date) AS INTEGER) AS year, count(*) AS day_count, avg(tmax - tmin) AS mean_range
 FROM days WHERE tmax IS NOT NULL AND tmin IS NOT NULL GROUP BY 1, 2
@@ -360,7 +349,7 @@ def annual_precipitation_totals(spark: SparkSession, root: str) -> DataFrame:
 
 ANNUAL_PRECIPITATION_TOTALS_SQL = f"""
 SELECT station_id, CAST(year(obs_date) AS INTEGER) AS year, count(*) AS day_count, sum(value) AS total_precipitation
-FROM ({_CLEAN_CURRENT_SQL}) WHERE element = 'PRCP' GROUP BY 1, 2
+FROM ({sql.CLEAN_CURRENT}) WHERE element = 'PRCP' GROUP BY 1, 2
 """
 
 
@@ -409,7 +398,7 @@ TEMPERATURE_EXTREMES_BY_COUNTRY_YEAR_SQL = f"""
 WITH r AS (
   SELECT substr(station_id, 1, 2) AS country_code, CAST(year(obs_date) AS INTEGER) AS year, element, value,
          station_id, obs_date
-  FROM ({_CLEAN_CURRENT_SQL}) WHERE element IN ('TMAX', 'TMIN')
+  FROM ({sql.CLEAN_CURRENT}) WHERE element IN ('TMAX', 'TMIN')
 ), hi AS (
   SELECT country_code, year, value, station_id, obs_date,
          row_number() OVER (PARTITION BY country_code, year ORDER BY value DESC, station_id, obs_date) AS rn
@@ -434,7 +423,7 @@ def station_record_extremes(spark: SparkSession, root: str) -> DataFrame:
 
 STATION_RECORD_EXTREMES_SQL = f"""
 WITH r AS (
-  SELECT station_id, element, value, obs_date FROM ({_CLEAN_CURRENT_SQL})
+  SELECT station_id, element, value, obs_date FROM ({sql.CLEAN_CURRENT})
   WHERE element IN ('PRCP', 'SNOW', 'SNWD', 'TMAX', 'TMIN')
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY station_id, element ORDER BY value DESC, obs_date) AS hi_rank,

@@ -82,6 +82,26 @@ SELECT nullif(trim(station_id), '') AS station_id,
 FROM daily_obs
 """
 
+# The latest version of each reading, if it passed all checks and has a value.
+CLEAN_CURRENT = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY station_id, obs_date, element
+    ORDER BY loaded_at DESC, value DESC NULLS LAST, measurement_flag DESC NULLS LAST, quality_flag DESC NULLS LAST,
+             source_flag DESC NULLS LAST, obs_time DESC NULLS LAST) AS rn
+  FROM ({DAILY_TYPED}) WHERE obs_date IS NOT NULL
+) WHERE rn = 1 AND quality_flag IS NULL AND value IS NOT NULL
+"""
+
+# The same, of known stations.
+CLEAN_READINGS = f"SELECT station_id, obs_date, element, value FROM ({CLEAN_CURRENT}) WHERE station_id IS NOT NULL"
+
+# One parsed station per id: that of the smallest line.
+UNIQUE_STATIONS = f"""
+SELECT * FROM ({STATIONS.replace("FROM station_lines", "FROM (SELECT min(line) AS line FROM station_lines GROUP BY trim(substr(line, 1, 11)))")})
+WHERE station_id IS NOT NULL
+"""
+
 # Distinct readings over the eight delivered fields.
 DISTINCT_READINGS = """
 SELECT DISTINCT station_id, obs_date, element, value, measurement_flag, quality_flag, source_flag, obs_time

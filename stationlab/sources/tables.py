@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stationlab.functions.text import cut
 from stationlab.sources.fixed_width import parse_countries, parse_inventory, parse_states, parse_stations
 
 # Table names inside an archive folder, one Parquet file or folder each.
@@ -29,6 +31,13 @@ def stations(spark: SparkSession, root: str) -> DataFrame:
     return parse_stations(read_table(spark, root, STATION_LINES), "line")
 
 
+def unique_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed stations, one per id: of several lines only the smallest counts. Lines without an id are left out."""
+    lines = read_table(spark, root, STATION_LINES)
+    one = lines.groupBy(cut(F.col("line"), 1, 11).alias("id")).agg(F.min("line").alias("line"))
+    return parse_stations(one.where("id is not null"), "line")
+
+
 def inventory(spark: SparkSession, root: str) -> DataFrame:
     """Parsed inventory rows from the inventory lines table; repeated lines kept."""
     return parse_inventory(read_table(spark, root, INVENTORY_LINES), "line")

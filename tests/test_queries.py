@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from stationlab.plans import distances, jobs, metadata, readings
+from stationlab.plans import climate, distances, jobs, metadata, readings
 
 TABLES = ["daily_obs", "station_lines", "inventory_lines", "country_lines", "state_lines"]
 
@@ -83,6 +83,16 @@ CASES = [
     (jobs.mean_precipitation_export, readings.MEAN_PRECIPITATION_SQL),
     (jobs.daily_latest_upsert, jobs.DAILY_LATEST_UPSERT_SQL),
     (jobs.archive_layout, jobs.ARCHIVE_LAYOUT_SQL),
+    (climate.reading_history, climate.READING_HISTORY_SQL),
+    (climate.neighbour_temperature_check, climate.NEIGHBOUR_TEMPERATURE_CHECK_SQL),
+    (climate.quality_check_run, climate.QUALITY_CHECK_RUN_SQL),
+    (climate.climate_indices, climate.CLIMATE_INDICES_SQL),
+    (climate.temperature_anomaly_series, climate.TEMPERATURE_ANOMALY_SERIES_SQL),
+    (climate.station_temperature_trends, climate.STATION_TEMPERATURE_TRENDS_SQL),
+    (climate.daily_weather_table, climate.DAILY_WEATHER_TABLE_SQL),
+    (climate.station_break_detection, climate.STATION_BREAK_DETECTION_SQL),
+    (climate.unusual_temperature_days, climate.UNUSUAL_TEMPERATURE_DAYS_SQL),
+    (climate.gridded_daily_temperature, climate.GRIDDED_DAILY_TEMPERATURE_SQL),
 ]
 
 
