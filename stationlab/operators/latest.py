@@ -7,21 +7,16 @@ lowest. Taking that maximum is associative, commutative and idempotent, so
 any split of the input into batches, in any order, and any replay of a
 batch give the same table.
 
-The table is stored merge-on-read and by year: each batch goes to a folder of
-its own, and the current view reduces batches and snapshots by key.
-``compact`` folds the batches into a new snapshot of the years they touch.
-Nothing written is ever replaced, so no delivery can hide another one.
+The table is plain Parquet, partitioned by year. An upsert rewrites only the
+years that its batch touches.
 """
 
 from __future__ import annotations
 
-import json
-import re
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlab.session import checkpoint_dir
 from stationlab.sources.daily import type_readings
 
 KEY = ("station_id", "obs_date", "element")
@@ -32,8 +27,6 @@ CURRENT_SCHEMA = (
     "quality_flag string, source_flag string, obs_time string, loaded_at timestamp"
 )
 
-_BATCH_ID = re.compile(r"^[A-Za-z0-9_.-]+$")
-
 
 def dated_readings(raw: DataFrame) -> DataFrame:
     """Typed readings whose date parses, in the current-table columns."""
@@ -56,99 +49,36 @@ def latest_by_key(rows: DataFrame) -> DataFrame:
 
 
 class LatestReadings:
-    """A current-readings table under one folder, updated by idempotent batch upserts."""
+    """A current-readings table under one path, updated by batch upserts that may be repeated.
+
+    One writer at a time; readers should not read years that are being rewritten.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return root.getFileSystem(conf), jvm
-
-    def _list(self, sub: str) -> list[str]:
-        fs, jvm = self._fs()
-        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{sub}")
-        if not fs.exists(folder):
-            return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory())
-
-    def _written(self, sub: str) -> list[str]:
-        """Folders whose write was completed."""
-        fs, jvm = self._fs()
-        return [n for n in self._list(sub) if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{sub}/{n}/_SUCCESS"))]
-
-    def _read_text(self, path: str) -> str | None:
-        fs, jvm = self._fs()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return reader.readLine()
-        finally:
-            stream.close()
-
-    def _write_text(self, path: str, text: str) -> None:
-        fs, jvm = self._fs()
-        out = fs.create(jvm.org.apache.hadoop.fs.Path(path), True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        years = rows.withColumn("year", F.year("obs_date"))
-        years.hint("rebalance", "year").write.partitionBy("year").parquet(f"{self.path}/{path}")
-
-    def upsert(self, batch: DataFrame, batch_id: str) -> None:
-        """Merge one batch of typed, dated readings; replaying a batch changes nothing.
-
-        ``batch_id`` only names the delivery. Every call writes a new folder
-        under ``batches``, so an id used again adds its rows like any other.
-        """
-        if not _BATCH_ID.match(batch_id):
-            raise ValueError(f"batch id {batch_id!r} may only hold letters, digits, '.', '_' and '-'")
-        self._write(latest_by_key(batch), f"batches/{batch_id}-{uuid.uuid4().hex}")
-
-    def _snapshot(self) -> tuple[dict[str, str], set[str]]:
-        """The folder of each year in the latest complete snapshot, and the batches it covers."""
-        for name in reversed(self._written("snapshots")):
-            manifest = self._read_text(f"{self.path}/snapshots/{name}/_manifest.json")
-            if manifest is not None:
-                found = json.loads(manifest)
-                return found["years"], set(found["batches"])
-        return {}, set()
-
-    def _year_folders(self, batches: list[str]) -> list[str]:
-        return [f"batches/{b}/{y}" for b in batches for y in self._list(f"batches/{b}") if y.startswith("year=")]
-
-    def _merged(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], CURRENT_SCHEMA)
-        # Schema given: reading many folders then needs no look into their files.
-        return self.spark.read.schema(CURRENT_SCHEMA).parquet(*[f"{self.path}/{f}" for f in folders])
+        self.path = path
+        # An empty append makes a new table readable and leaves an existing one as it is.
+        self._write(spark.createDataFrame([], CURRENT_SCHEMA), "append")
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        years = rows.withColumn("year", F.year("obs_date")).hint("rebalance", "year")
+        years.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(self.path)
 
     def current(self) -> DataFrame:
-        """The current readings: the latest snapshot merged with the batches it does not cover."""
-        years, covered = self._snapshot()
-        fresh = self._year_folders([b for b in self._written("batches") if b not in covered])
-        rows = self._merged([*years.values(), *fresh]).select(*CURRENT_COLUMNS)
-        return latest_by_key(rows) if fresh else rows
-
-    def compact(self) -> None:
-        """Fold all batches into a snapshot; only years with new readings are rewritten."""
-        years, covered = self._snapshot()
-        batches = self._written("batches")
-        fresh = self._year_folders([b for b in batches if b not in covered])
-        if not fresh:
-            return
-        touched = {folder.rpartition("/")[2] for folder in fresh}
-        old = [folder for year, folder in years.items() if year in touched]
-        name = f"snapshots/{len(self._list('snapshots')):08d}"
-        self._write(latest_by_key(self._merged([*old, *fresh])), name)
-        manifest = {"batches": batches, "years": years | {y: f"{name}/{y}" for y in touched}}
-        self._write_text(f"{self.path}/{name}/_manifest.json", json.dumps(manifest))
+        """The current readings."""
+        return self._years().select(*CURRENT_COLUMNS)
+
+    def _years(self) -> DataFrame:
+        return self.spark.read.schema(f"{CURRENT_SCHEMA}, year int").parquet(self.path)
+
+    def upsert(self, batch: DataFrame) -> None:
+        """Merge typed, dated readings; only the years that they touch are rewritten.
+
+        The merged years are complete in the checkpoint folder before any of
+        them is replaced in the table.
+        """
+        checkpoint_dir(self.spark)
+        new = latest_by_key(batch).checkpoint()
+        touched = [year for year, in new.select(F.year("obs_date")).distinct().collect()]
+        old = self._years().where(F.col("year").isin(touched)).select(*CURRENT_COLUMNS)
+        self._write(latest_by_key(old.unionByName(new)).checkpoint(), "overwrite")

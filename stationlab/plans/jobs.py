@@ -254,21 +254,20 @@ def arrival_cuts(raw: DataFrame, batches: int) -> list:
 def run_latest_upsert(spark: SparkSession, raw: DataFrame, path: str, batches: int = 2) -> LatestReadings:
     """Merge the dated readings into a current-readings table in batches of arrival time.
 
-    Each batch is one upsert; the table is compacted at the end. Batches are
+    Each batch is one upsert. Batches are
     plain comparisons on ``loaded_at``, so they reach the Parquet scan and
     skip row groups of an archive stored in arrival order.
     """
     table = LatestReadings(spark, path)
     cuts = arrival_cuts(raw, batches)
     bounds = [None, *cuts, None]
-    for i, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:])):
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
         test = F.lit(True)
         if lo is not None:
             test = test & (F.col("loaded_at") >= F.lit(lo))
         if hi is not None:
             test = test & (F.col("loaded_at") < F.lit(hi))
-        table.upsert(dated_readings(raw.where(test)), f"part-{i:04d}")
-    table.compact()
+        table.upsert(dated_readings(raw.where(test)))
     return table
 
 

@@ -56,14 +56,13 @@ def test_latest_upsert_is_split_and_replay_invariant(spark, tmp_dir):
     table = LatestReadings(spark, f"{tmp_dir}/latest")
     late = dated.where(F.col("loaded_at") >= F.lit(dt.datetime(2015, 1, 3)))
     early = dated.where(F.col("loaded_at") < F.lit(dt.datetime(2015, 1, 3)))
-    table.upsert(late, "b1")
-    table.upsert(early, "b0")
+    table.upsert(late)
+    table.upsert(early)
     assert current_rows(table.current()) == whole
-    table.upsert(late, "b1")
+    table.upsert(late)
     assert current_rows(table.current()) == whole
-    table.compact()
-    assert current_rows(table.current()) == whole
-    table.upsert(early, "b2")
+    table = LatestReadings(spark, f"{tmp_dir}/latest")
+    table.upsert(early)
     assert current_rows(table.current()) == whole
     assert whole == sorted(brute_latest([tuple(r) for r in dated.collect()]).values())
 
@@ -75,20 +74,21 @@ def test_deliveries_to_one_table_add_up(spark, tmp_dir):
     path = f"{tmp_dir}/deliveries"
     jobs.run_latest_upsert(spark, first, path)
     jobs.run_latest_upsert(spark, second, path, batches=3)
+    files = lambda year: {f for f in LatestReadings(spark, path).current().inputFiles() if f"year={year}/" in f}
+    before = files(2015)
     table = jobs.run_latest_upsert(spark, later, path, batches=1)
     assert current_rows(table.current()) == whole
-    years, covered = table._snapshot()
-    # The last delivery touches one year, so the other one stays in its earlier snapshot.
-    assert years["year=2015"] != years["year=2016"].replace("2016", "2015")
+    # The last delivery touches one year, so the files of the other one stay.
+    assert before and files(2015) == before and files(2016)
     jobs.run_latest_upsert(spark, first, path)
     assert current_rows(table.current()) == whole
 
 
-def test_an_id_used_again_adds_its_rows(spark, tmp_dir):
+def test_batches_of_other_elements_add_up(spark, tmp_dir):
     rows = dated_readings(made_up_raw(spark, seed=23, n=80))
     table = LatestReadings(spark, f"{tmp_dir}/again")
     for element in ("PRCP", "TMAX"):
-        table.upsert(rows.where(F.col("element") == element), "daily")
+        table.upsert(rows.where(F.col("element") == element))
     assert current_rows(table.current()) == current_rows(latest_by_key(rows))
 
 
