@@ -78,7 +78,6 @@ class LatestReadings:
         them is replaced in the table.
         """
         checkpoint_dir(self.spark)
-        new = latest_by_key(batch).checkpoint()
-        touched = [year for year, in new.select(F.year("obs_date")).distinct().collect()]
+        touched = [year for year, in batch.select(F.year("obs_date")).distinct().collect()]
         old = self._years().where(F.col("year").isin(touched)).select(*CURRENT_COLUMNS)
-        self._write(latest_by_key(old.unionByName(new)).checkpoint(), "overwrite")
+        self._write(latest_by_key(old.unionByName(batch.select(*CURRENT_COLUMNS))).checkpoint(), "overwrite")

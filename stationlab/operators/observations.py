@@ -294,3 +294,17 @@ def head_readings(raw: DataFrame, n: int = 1000) -> DataFrame:
     """
     order = [F.col(c).asc_nulls_first() for c in READING_FIELDS]
     return readings(raw).orderBy(*order).limit(n)
+
+
+def storage_profile(files: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per yearly file, listed or with readings: its stored bytes, pieces of unknown size and rows.
+
+    ``files`` lists stored pieces by ``source_file`` and ``byte_size``; equal
+    pieces all count. The size is null if no piece's size is known.
+    """
+    stored = files.groupBy("source_file").agg(F.lit(True).alias("is_listed"), F.sum("byte_size").alias("byte_size"), F.count_if(F.col("byte_size").isNull()).alias("unknown_pieces"))
+    rows = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"))
+    return stored.join(rows, "source_file", "full").select(
+        "source_file", F.coalesce("is_listed", F.lit(False)).alias("is_listed"), "byte_size",
+        F.coalesce("unknown_pieces", F.lit(0)).cast("long").alias("unknown_pieces"), F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
+    )

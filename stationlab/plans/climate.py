@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlab.operators import anomalies, history, indices, quality, weather
+from stationlab.operators import anomalies, history, indices, quality, rainfall, weather, zones
+from stationlab.operators import observations as obs
 from stationlab.operators.geo import located
 from stationlab.plans import sql
 from stationlab.session import work_dir
@@ -254,3 +255,69 @@ SELECT obs_date, cell_latitude, cell_longitude, count(*) AS station_count, min(d
          / sum(1 / pow(distance, 2)) FILTER (WHERE distance > 0)) AS tmax_c
 FROM taken GROUP BY ALL
 """
+
+
+def climate_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Write the monthly normals of every station as a table and classify the stations into climate zones."""
+    path = work_dir(spark, "monthly-normals")
+    zones.monthly_normals(tables.raw_daily(spark, root)).write.parquet(path)
+    return zones.climate_zones(spark.read.parquet(path))
+
+
+CLIMATE_ZONES_SQL = f"""
+WITH m AS (
+  SELECT station_id, month, (avg(value) FILTER (WHERE element = 'TMAX') + avg(value) FILTER (WHERE element = 'TMIN')) / 20 AS t,
+         avg(value) FILTER (WHERE element = 'PRCP') / 10 * CASE WHEN month = 2 THEN 28 WHEN month IN (4, 6, 9, 11) THEN 30 ELSE 31 END AS p
+  FROM (SELECT *, month(obs_date) AS month FROM ({sql.CLEAN_READINGS})) GROUP BY station_id, month
+), y AS (
+  SELECT station_id, avg(t) AS mean_temp_c, sum(p) AS annual_prcp_mm, min(t) AS coldest, max(t) AS warmest,
+         CASE WHEN avg(t) FILTER (WHERE month NOT BETWEEN 4 AND 9) > avg(t) FILTER (WHERE month BETWEEN 4 AND 9)
+              THEN sum(p) FILTER (WHERE month NOT BETWEEN 4 AND 9) ELSE sum(p) FILTER (WHERE month BETWEEN 4 AND 9) END AS warm
+  FROM m WHERE t IS NOT NULL AND p IS NOT NULL GROUP BY station_id HAVING count(*) = 12
+)
+SELECT station_id, mean_temp_c, annual_prcp_mm,
+       CASE WHEN warmest < 10 THEN 'E'
+            WHEN annual_prcp_mm < 20 * mean_temp_c + CASE WHEN warm >= 0.7 * annual_prcp_mm THEN 280 WHEN warm <= 0.3 * annual_prcp_mm THEN 0 ELSE 140 END THEN 'B'
+            WHEN coldest >= 18 THEN 'A' WHEN coldest > 0 THEN 'C' ELSE 'D' END AS zone
+FROM y
+"""
+
+
+def drought_index_series(spark: SparkSession, root: str) -> DataFrame:
+    """How dry or wet every station's last three months were, compared with the same season in other years."""
+    return rainfall.drought_index(tables.raw_daily(spark, root))
+
+
+def rain_return_levels(spark: SparkSession, root: str) -> DataFrame:
+    """The daily rain that every station exceeds once in 10, 50 and 100 years."""
+    return rainfall.return_levels(tables.raw_daily(spark, root))
+
+
+RAIN_RETURN_LEVELS_SQL = f"""
+WITH y AS (
+  SELECT station_id, max(value) / 10 AS x FROM ({sql.CLEAN_READINGS}) WHERE element = 'PRCP' GROUP BY station_id, year(obs_date)
+), i AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY x) AS i FROM y),
+s AS (
+  SELECT station_id, count(*) AS n, max(x) AS highest, avg(x) AS m, (2 * sum((i - 1) * x) / (count(*) * (count(*) - 1)) - avg(x)) / ln(2) AS s
+  FROM i GROUP BY station_id HAVING count(*) >= 5
+)
+SELECT station_id, n AS year_count, highest AS highest_mm, m - 0.5772156649 * s - s * ln(-ln(1 - 1 / 10)) AS level_10_mm,
+       m - 0.5772156649 * s - s * ln(-ln(1 - 1 / 50)) AS level_50_mm, m - 0.5772156649 * s - s * ln(-ln(1 - 1 / 100)) AS level_100_mm
+FROM s
+"""
+
+
+def archive_storage_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Stored bytes and rows of each yearly file, also of files that are unlisted or empty."""
+    return obs.storage_profile(tables.read_table(spark, root, tables.ARCHIVE_FILES), tables.raw_daily(spark, root))
+
+
+ARCHIVE_STORAGE_PROFILE_SQL = """
+WITH files AS (
+  SELECT source_file, CAST(sum(byte_size) AS BIGINT) AS byte_size, count(*) FILTER (WHERE byte_size IS NULL) AS unknown_pieces
+  FROM archive_files GROUP BY source_file
+), rows AS (SELECT source_file, count(*) AS row_count FROM daily_obs GROUP BY source_file)
+SELECT coalesce(f.source_file, r.source_file) AS source_file, f.source_file IS NOT NULL AS is_listed, byte_size,
+       coalesce(unknown_pieces, 0) AS unknown_pieces, coalesce(row_count, 0) AS row_count
+FROM files f FULL JOIN rows r ON f.source_file = r.source_file
+"""

@@ -14,6 +14,7 @@ STATION_LINES = "station_lines"
 INVENTORY_LINES = "inventory_lines"
 COUNTRY_LINES = "country_lines"
 STATE_LINES = "state_lines"
+ARCHIVE_FILES = "archive_files"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

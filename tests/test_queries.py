@@ -8,7 +8,7 @@ import pytest
 
 from stationlab.plans import climate, distances, jobs, metadata, readings
 
-TABLES = ["daily_obs", "station_lines", "inventory_lines", "country_lines", "state_lines"]
+TABLES = ["daily_obs", "station_lines", "inventory_lines", "country_lines", "state_lines", "archive_files"]
 
 CASES = [
     (readings.quality_flag_report, readings.QUALITY_FLAG_REPORT_SQL),
@@ -93,6 +93,9 @@ CASES = [
     (climate.station_break_detection, climate.STATION_BREAK_DETECTION_SQL),
     (climate.unusual_temperature_days, climate.UNUSUAL_TEMPERATURE_DAYS_SQL),
     (climate.gridded_daily_temperature, climate.GRIDDED_DAILY_TEMPERATURE_SQL),
+    (climate.climate_zones, climate.CLIMATE_ZONES_SQL),
+    (climate.rain_return_levels, climate.RAIN_RETURN_LEVELS_SQL),
+    (climate.archive_storage_profile, climate.ARCHIVE_STORAGE_PROFILE_SQL),
 ]
 
 

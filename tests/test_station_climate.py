@@ -4,12 +4,12 @@ import datetime as dt
 import math
 import random
 from collections import defaultdict
-from statistics import mean, stdev
+from statistics import NormalDist, mean, stdev
 
 import pytest
 from pyspark.sql import functions as F
 
-from stationlab.operators import anomalies, history, indices, quality, weather
+from stationlab.operators import anomalies, history, indices, quality, rainfall, weather, zones
 from stationlab.operators.climate import clean_readings
 from stationlab.operators.latest import KEY, dated_readings, latest_by_key
 from stationlab.operators.surroundings import nearest_within, pairs_within
@@ -260,6 +260,59 @@ def test_gridded_temperature(archive, clean, stations):
     same_rows(rows_of(weather.gridded_temperature(archive.where("substring(obs_date, 7, 2) in ('01', '10', '19', '28')"), stations)), want)
 
 
+@pytest.fixture(scope="module")
+def rain(spark):
+    """Made-up rain of nine years at four stations: one with missing months, one always dry, one with short readings."""
+    rng, rows = random.Random(3), []
+    for day in range(0, 9 * 365, 6):
+        date = dt.date(2001, 1, 1) + dt.timedelta(day)
+        for station, amount in {"A": rng.choice([0, 0, 5, 80]), "B": rng.randrange(300), "C": 0, "D": 12.5 if date.year < 2005 else 0.1}.items():
+            if station != "B" or (date.year + date.month) % 7:
+                rows.append((station, date.strftime("%Y%m%d"), "PRCP", str(amount), None, None, None, None, "f", dt.datetime(2018, 1, 1)))
+    return spark.createDataFrame(rows, DAILY_RAW_SCHEMA).cache()
+
+
+def test_drought_index(rain):
+    months, seasons = defaultdict(list), defaultdict(dict)
+    for r in clean_readings(rain, ["PRCP"]).collect():
+        months[r.station_id, r.obs_date.year * 12 + r.obs_date.month - 1].append(r.value)
+    for s, n in list(months):
+        if all((s, n - i) in months for i in range(3)):
+            seasons[s, n % 12][n // 12] = mean([v for i in range(3) for v in months[s, n - i]]) / 10
+    want = []
+    for (s, month), found in seasons.items():
+        if len(found) >= 5:
+            for year, v in found.items():
+                rank = mean([1 + sum(w < v - 1e-6 for w in found.values()), sum(w < v + 1e-6 for w in found.values())])
+                want.append((s, year, month + 1, len(found), v, NormalDist().inv_cdf((rank - 0.44) / (len(found) + 0.12))))
+    assert len(want) > 200
+    same_rows(rows_of(rainfall.drought_index(rain)), want)
+
+
+def test_return_levels(rain):
+    years = defaultdict(dict)
+    for r in clean_readings(rain, ["PRCP"]).collect():
+        years[r.station_id][r.obs_date.year] = max(r.value / 10, years[r.station_id].get(r.obs_date.year, 0))
+    got = rows_of(rainfall.return_levels(rain))
+    assert [r[0] for r in got] == ["A", "B", "C", "D"]
+    for station, count, highest, *levels in got:
+        x = sorted(years[station].values())
+        scale = (2 * sum(i * v for i, v in enumerate(x)) / (len(x) * (len(x) - 1)) - mean(x)) / math.log(2)
+        assert (count, highest) == (len(x), x[-1])
+        assert levels == pytest.approx([mean(x) - 0.5772156649 * scale - scale * math.log(-math.log(1 - 1 / t)) for t in (10, 50, 100)], abs=1e-6)
+    assert got[2][3:] == (0.0, 0.0, 0.0)
+
+
+def test_climate_zones(spark):
+    # Made-up normals: (temperature, rain) in the northern summer half-year, then in the other half.
+    halves = {"polar": ((9, 50), (-20, 50)), "dry": ((25, 10), (10, 10)), "tropical": ((26, 200), (19, 100)), "temperate": ((18, 60), (4, 60)),
+              "continental": ((18, 60), (-9, 60)), "dry in its winter": ((20, 50), (10, 1)), "dry in its summer": ((20, 1), (10, 55)), "southern": ((10, 1), (20, 50))}
+    rows = [(s, m, float(half[0]), float(half[1])) for s, (north, south) in halves.items() for m in range(1, 13) for half in [north if 4 <= m <= 9 else south]]
+    rows += [("eleven months", m, 20.0, 50.0) for m in range(1, 12)] + [("no rain known", m, 20.0, None) for m in range(1, 13)]
+    got = {r.station_id: r.zone for r in zones.climate_zones(spark.createDataFrame(rows, "station_id string, month int, temp_c double, prcp_mm double")).collect()}
+    assert got == {"polar": "E", "dry": "B", "tropical": "A", "temperate": "C", "continental": "D", "dry in its winter": "B", "dry in its summer": "C", "southern": "B"}
+
+
 def test_points_within_a_radius_and_nearest_few(spark):
     rng = random.Random(9)
     points = {i: (rng.choice([rng.uniform(-90, 90), 89.9, 40 + rng.random()]), rng.choice([rng.uniform(-180, 180), 179.99, -179.99, 7 + rng.random()])) for i in range(250)}
