@@ -120,10 +120,8 @@ def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
     """A sampled segmentation of every document, and whether it decodes to the very text."""
     model = tokenizer_file(PIECE_MODEL)
     docs = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pieces = docs.withColumn("ids", subwords.sample_pieces(F.col("text"), F.col("doc_id"), model))
-    return pieces.select(
-        "doc_id", F.size("ids").alias("n_pieces"), (subwords.decode_pieces(F.col("ids"), model) == F.col("text")).alias("lossless"), "ids"
-    )
+    found = docs.select("doc_id", subwords.segment(F.col("text"), F.col("doc_id"), model).alias("found"))
+    return found.select("doc_id", F.size("found.ids").alias("n_pieces"), "found.lossless", "found.ids")
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

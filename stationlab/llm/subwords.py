@@ -51,8 +51,36 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
 
 
+class PieceDecoder:
+    """Turns piece ids of one model back into text."""
+
+    def __init__(self, model_file: str):
+        from sentencepiece import SentencePieceProcessor
+
+        model = SentencePieceProcessor(model_file=model_file)
+        pieces = [b""] * model.get_piece_size()
+        for i in range(len(pieces)):
+            if model.is_byte(i):
+                pieces[i] = bytes([int(model.id_to_piece(i)[3:5], 16)])
+            elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
+                pieces[i] = model.id_to_piece(i).replace(SPACE, " ").encode()
+        self.content = pa.array(pieces, pa.binary())
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of lists of piece ids; without the space that every encoded text begins with."""
+        pieces = self.content.take(ids.values)
+        _, ends, content = pieces.buffers()
+        ends = np.frombuffer(ends, np.int32, len(pieces) + 1)[ids.offsets.to_numpy()]
+        joined = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), content])
+        texts = pc.binary_replace_slice(pc.if_else(ids.is_null(), None, joined), 0, 1, b"")
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([None if t is None else t.decode("utf-8", "replace") for t in each(texts)], pa.string())
+
+
 class PieceSampler:
-    """Draws segmentations of texts under one model, and decodes piece ids."""
+    """Draws segmentations of texts under one model."""
 
     def __init__(self, model_file: str, sharpness: float):
         from ahocorasick import Automaton
@@ -73,7 +101,6 @@ class PieceSampler:
         self.covered = np.zeros(0x110000, bool)
         self.covered[ord(_BREAK)] = True
         # Models built by merging only rank their pieces; frequency falls about as 1 / rank.
-        content = [b""] * self.n_pieces
         self.pieces = Automaton()
         for rank, i in enumerate(ranked):
             piece = model.id_to_piece(i)
@@ -81,17 +108,15 @@ class PieceSampler:
             self.lengths[i], self.weights[i] = len(piece), (rank + 10.0) ** -sharpness
             if len(piece) == 1:
                 self.covered[ord(piece)] = True
-            content[i] = piece.replace(SPACE, " ").encode()
         self.pieces.make_automaton()
-        for byte, i in byte_ids.items():
-            content[i] = bytes([byte])
-        self.content = pa.array(content, pa.binary())
+        self.decoder = PieceDecoder(model_file)
         self._forget()
 
     def _forget(self) -> None:
         self.last_place: dict[str, int] = {}
         self.places = 0
-        self.limits, self.symbols = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.drawable = 0
+        self.limits, self.symbols = np.zeros(1 << 20, np.int64), np.zeros(1 << 20, np.int32)
 
     def _filter_forward(self, words: list[str]) -> None:
         """Add words to the tables of draws.
@@ -123,8 +148,11 @@ class PieceSampler:
         before = np.concatenate([[0], shares[last][:-1]])
         within = shares - np.repeat(before, np.diff(np.flatnonzero(last), prepend=-1))
         limits = ((ends + self.places) << _BITS) + np.where(last, 1 << _BITS, within)
-        self.limits = np.concatenate([self.limits, limits])
-        self.symbols = np.concatenate([self.symbols, symbols.astype(np.int32)])
+        end = self.drawable + len(limits)
+        if end > len(self.limits):
+            self.limits, self.symbols = (np.resize(table, 2 * end) for table in (self.limits, self.symbols))
+        self.limits[self.drawable : end], self.symbols[self.drawable : end] = limits, symbols
+        self.drawable = end
         self.last_place.update(zip(words, (np.append(breaks[1:], len(codes)) - 1 + self.places).tolist()))
         self.places += len(codes)
 
@@ -151,9 +179,9 @@ class PieceSampler:
         # In the order of the tables, which makes looking draws up several times faster.
         order = np.argsort(place)
         place, left, char = place[order], left[order], (np.cumsum(left) - 1)[order]
-        drawn = np.full(len(draws), -1, np.int32)
+        drawn, limits = np.full(len(draws), -1, np.int32), self.limits[: self.drawable]
         while len(char):
-            symbol = self.symbols[np.searchsorted(self.limits, (place << _BITS) + draws[char], "right")]
+            symbol = self.symbols[np.searchsorted(limits, (place << _BITS) + draws[char], "right")]
             drawn[char] = symbol
             length = self.lengths[symbol]
             left = left - length
@@ -171,18 +199,6 @@ class PieceSampler:
             ids[ids >= self.n_pieces] = self.byte_ids[spelled]
         return ids, np.diff(np.concatenate([[0], np.cumsum(sizes)])[text_ends], prepend=0)
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The texts of lists of piece ids; without the space that every encoded text begins with."""
-        pieces = self.content.take(ids.values)
-        _, ends, content = pieces.buffers()
-        ends = np.frombuffer(ends, np.int32, len(pieces) + 1)[ids.offsets.to_numpy()]
-        joined = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), content])
-        texts = pc.binary_replace_slice(pc.if_else(ids.is_null(), None, joined), 0, 1, b"")
-        try:
-            return texts.cast(pa.string())
-        except pa.ArrowInvalid:
-            return pa.array([None if t is None else t.decode("utf-8", "replace") for t in each(texts)], pa.string())
-
 
 def _blocks(texts: pa.Array, keys: pa.Array, seed: int):
     """Texts and the seeds of their draws, in blocks of about BLOCK_CHARS characters; a null text counts as empty."""
@@ -197,30 +213,40 @@ def _blocks(texts: pa.Array, keys: pa.Array, seed: int):
     yield block, seeds
 
 
-def sample_pieces(text: Column, key: Column, model_file: str, seed: int = 0, sharpness: float = SHARPNESS) -> Column:
-    """Piece ids of a sampled segmentation of ``text``, drawn by ``seed`` and the row's ``key``.
+def segment(text: Column, key: Column, model_file: str, seed: int = 0, sharpness: float = SHARPNESS) -> Column:
+    """``ids``, a sampled segmentation of ``text`` drawn by ``seed`` and the row's ``key``, and ``lossless``, whether it decodes to the very text.
 
-    Rows with equal keys and texts get equal pieces. A null text gives null,
-    an empty one no pieces; a null key counts as a key of its own. The model
-    must have a piece for every byte.
+    Rows with equal keys and texts get equal pieces. A null text gives null
+    ids, an empty one no pieces; a null key counts as a key of its own. The
+    model must have a piece for every byte.
     """
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids:array<int>,lossless:boolean>")
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
         sampler = held(PieceSampler, model_file, sharpness)
-        ids, counts = zip(*(sampler.encode(*block) for block in _blocks(texts, keys, seed)))
-        offsets = np.concatenate([[0], *counts]).cumsum().astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)), mask=texts.is_null())
+        found, lossless = [], []
+        for block, seeds in _blocks(texts, keys, seed):
+            ids, counts = sampler.encode(block, seeds)
+            found.append(pa.ListArray.from_arrays(pa.array(np.append(0, counts.cumsum()).astype(np.int32)), pa.array(ids)))
+            lossless += map(str.__eq__, block, each(sampler.decoder.decode(found[-1])))
+        rows = pa.concat_arrays(found)
+        rows = pa.ListArray.from_arrays(rows.offsets, rows.values, mask=texts.is_null())
+        return pa.StructArray.from_arrays([rows, pa.array(lossless, pa.bool_())], ["ids", "lossless"])
 
     # Taken as nondeterministic, so that several uses of the pieces don't sample them several times.
     return encode.asNondeterministic()(text, key.cast("string"))
 
 
-def decode_pieces(ids: Column, model_file: str, sharpness: float = SHARPNESS) -> Column:
+def sample_pieces(text: Column, key: Column, model_file: str, seed: int = 0, sharpness: float = SHARPNESS) -> Column:
+    """The piece ids alone that ``segment`` draws."""
+    return segment(text, key, model_file, seed, sharpness)["ids"]
+
+
+def decode_pieces(ids: Column, model_file: str) -> Column:
     """The text of an array of piece ids; the inverse of every segmentation. Null gives null."""
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        return held(PieceSampler, model_file, sharpness).decode(rows)
+        return held(PieceDecoder, model_file).decode(rows)
 
     return decode(ids)
