@@ -31,6 +31,10 @@ PASSAGES = {
 # diagonal may shift within one copy.
 MIN_LIKENESS = 0.7
 SHIFT = 3
+# Words of a document whose pairs are hashed together, and words seen on either
+# side of them; phrases must be shorter.
+WINDOW = 256
+CONTEXT = 64
 # Pairs of these words are too common to vote.
 COMMON = frozenset("a and any are as by except for in is it may not of or that the this to under with you".split())
 
@@ -85,16 +89,25 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", p
     match. Document ids must be unique.
     """
     words = docs.select(F.col(doc_id).alias("doc_id"), document_words(F.col(text)).alias("words"))
-    pairs = F.slice(F.zip_with("words", F.slice("words", 2, F.size("words") + 1), _pair), 1, F.greatest(F.size("words") - 1, F.lit(0)))
+    # Each word is joined with only the words around it, so that time grows with a text's length and no faster.
+    count = F.size("words")
+    windows = F.transform(
+        F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0)), F.lit(WINDOW)),
+        lambda i: F.struct(i.alias("first"), F.greatest(i - CONTEXT, F.lit(0)).alias("base"), F.slice("words", F.greatest(i - CONTEXT, F.lit(0)) + 1, WINDOW + 2 * CONTEXT).alias("near"),
+                           (i + WINDOW >= count).alias("last")),
+    )
+    own = F.slice("near", F.col("first") - F.col("base") + 1, WINDOW + 1)
+    pairs = F.slice(F.zip_with(own, F.slice(own, 2, WINDOW), _pair), 1, F.greatest(F.size(own) - 1, F.lit(0)))
     # The word before the end mark has no pair of its own, so that positions stay word numbers.
-    padding = F.when(F.size("words") > 0, F.array(F.lit(None).cast("long"))).otherwise(F.array().cast("array<bigint>"))
+    padding = F.when(F.size(own) > 0, F.array(F.lit(None).cast("long"))).otherwise(F.array().cast("array<bigint>"))
     end = F.array(_pair(F.lit(""), F.lit("")))
-    rolling = words.select("doc_id", "words", F.posexplode(F.concat(pairs, padding, end)).alias("position", "pair"))
+    hashed = words.select("doc_id", F.inline(windows)).select("doc_id", "first", "base", "near", F.when(F.col("last"), F.concat(pairs, padding, end)).otherwise(pairs).alias("pairs"))
+    rolling = hashed.select("doc_id", "first", "base", "near", F.posexplode("pairs").alias("step", "pair"))
     hits = rolling.join(F.broadcast(phrase_pairs(docs.sparkSession, phrases)), "pair")
 
-    start, length = F.col("position") - F.col("at"), F.size("phrase_words")
-    standing = (start >= 0) & (F.slice("words", F.greatest(start, F.lit(0)) + 1, length) == F.col("phrase_words"))
-    span = F.slice("words", F.greatest(start - SHIFT, F.lit(0)) + 1, length + 2 * SHIFT)
+    start, length = F.col("first") + F.col("step") - F.col("at"), F.size("phrase_words")
+    standing = (start >= 0) & (F.slice("near", F.greatest(start - F.col("base"), F.lit(0)) + 1, length) == F.col("phrase_words"))
+    span = F.slice("near", F.greatest(start - SHIFT - F.col("base"), F.lit(0)) + 1, length + 2 * SHIFT)
     share = F.size(F.array_intersect("phrase_words", span)) / F.size(F.array_distinct("phrase_words"))
     diagonals = (
         hits.select("doc_id", "phrase", "label", "exact", "voters", start.alias("start"),
