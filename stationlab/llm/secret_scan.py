@@ -154,8 +154,17 @@ def secret_spans(text: str) -> list[tuple[str, int, int, float]]:
     spans = [("assign", *m.span(), 1.0) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8] if assigns else []
     spans += [("access", *m.span(), 1.0) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 16]
     spans += [("hex", *m.span(), 1.0) for m in _HEX.finditer(text)]
-    base = sorted(s[1:3] for s in spans)
-    spans += [s for s in (_lexed(text) if assigns else ()) if not any(a < s[2] and s[1] < b for a, b in base)]
+    starts, ends = [], []
+    for start, end in sorted(s[1:3] for s in spans):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    for found in _lexed(text) if assigns else ():
+        before = bisect_left(starts, found[2])
+        if not before or ends[before - 1] <= found[1]:
+            spans.append(found)
     return sorted(spans, key=lambda s: (s[1], _ORDER[s[0]], s[2]))
 
 
