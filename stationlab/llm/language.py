@@ -113,7 +113,8 @@ class LanguageModel:
         cross words, so each distinct word is parsed once.
         """
         words = _WORD.findall((text or "").lower())
-        if not words or not self.languages:
+        # Numerals such as ½ count as word characters, but not as letters.
+        if not self.languages or not any(ch.isalpha() for word in words for ch in word):
             return UNDETERMINED, 0.0
         known = self.known
         if len(known) > REMEMBERED_WORDS:

@@ -72,12 +72,16 @@ def curve_keys(vectors: np.ndarray, curve: int) -> np.ndarray:
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
+    if len(np.unique(np.diff(column.offsets.to_numpy()))) > 1:
+        raise ValueError("vectors must all have the same number of components")
     values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     return values.reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
 
 def _best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """(query, vector, score) of the k best vectors that reach each query's floor; ties go to smaller ids."""
+    if queries.shape[1] != vectors.shape[1]:
+        raise ValueError("vectors must all have the same number of components")
     rough = queries @ vectors.T
     rough[query_ids[:, None] == ids] = -np.inf
     # The product may round equal vectors differently, so near ties are kept and scored one by one.

@@ -92,32 +92,50 @@ def _fields(head: bytes) -> dict[str, str]:
 
 
 def parse_record(member: bytes) -> dict:
-    """The fields of one record; raises ``WarcError`` if its frame or a digest is wrong."""
+    """The fields of one record of any type; raises ``WarcError`` if its frame or a digest is wrong.
+
+    The payload is what follows the HTTP header, if the block has one. What a
+    record does not state is null: many have no payload digest, and a revisit
+    may not tell the size of what it refers to.
+    """
     head, found, rest = member.partition(b"\r\n\r\n")
     if not found or not head.startswith(b"WARC/"):
         raise WarcError("a record does not begin with a WARC header")
     fields = _fields(head)
+    missing = {"warc-type", "warc-record-id", "content-length"} - fields.keys()
+    if missing or not fields["content-length"].isdecimal():
+        raise WarcError(f"a record lacks a valid {', '.join(sorted(missing)) or 'content-length'}")
     length = int(fields["content-length"])
     block, tail = rest[:length], rest[length:]
     if len(block) != length or tail != b"\r\n\r\n":
         raise WarcError("a block does not have its stated length")
-    if "warc-block-digest" in fields and fields["warc-block-digest"] != f"sha1:{_digest(block)}":
+    if not _matches(fields.get("warc-block-digest"), block):
         raise WarcError("a block does not match its digest")
-    http, _, payload = block.partition(b"\r\n\r\n")
-    digest, kind = fields["warc-payload-digest"].removeprefix("sha1:"), fields["warc-type"]
-    if kind == "response" and _digest(payload) != digest:
+    kind, digest, stated = fields["warc-type"], fields.get("warc-payload-digest"), None
+    payload = block
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+        stated = _fields(http).get("content-length", "")
+    if kind == "revisit":
+        payload = None
+    elif not _matches(digest, payload):
         raise WarcError("a payload does not match its digest")
     return {
         "record_id": fields["warc-record-id"].strip("<>"),
         "url": fields.get("warc-target-uri"),
         "record_type": kind,
         "refers_to": fields["warc-refers-to"].strip("<>") if "warc-refers-to" in fields else None,
-        "payload_digest": digest,
-        "payload_bytes": len(payload) if kind == "response" else int(_fields(http)["content-length"]),
-        "payload": payload if kind == "response" else None,
+        "payload_digest": digest and digest.removeprefix("sha1:"),
+        "payload_bytes": len(payload) if payload is not None else int(stated) if stated and stated.isdecimal() else None,
+        "payload": payload,
     }
 
 
+def _matches(digest: str | None, content: bytes) -> bool:
+    """Whether content has a SHA-1 digest; other kinds and missing ones are not checked."""
+    return digest is None or not digest.startswith("sha1:") or digest == f"sha1:{_digest(content)}"
+
+
 def _open(uri: str) -> tuple[pa.fs.FileSystem, str]:
     if uri.startswith("file:"):
         uri = "file:///" + uri.removeprefix("file:").lstrip("/")

@@ -1,6 +1,7 @@
 """WARC round trips, and nearest neighbours against brute force."""
 
 import base64
+import gzip
 import hashlib
 import io
 
@@ -38,6 +39,39 @@ def test_damaged_archives_are_errors():
         parse_record(next(gzip_members(io.BytesIO(record))).replace(b"payload\r\n", b"PAYLOAD\r\n"))
 
 
+def test_archives_written_by_others(spark, tmp_dir):
+    def record(kind, content_type, block, **fields):
+        lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:x:{kind}>", f"Content-Type: {content_type}", f"Content-Length: {len(block)}"]
+        lines += [f"{name.replace('_', '-')}: {value}" for name, value in fields.items()]
+        return gzip.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    # Made-up records of a crawl: its description, a request, an answer without a digest, notes, a picture, and a revisit of unknown size.
+    records = [
+        record("warcinfo", "application/warc-fields", b"software: x\r\n"),
+        record("request", "application/http; msgtype=request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n"),
+        record("response", "application/http; msgtype=response", b"HTTP/1.1 200 OK\r\n\r\nhello", WARC_Target_URI="http://a/"),
+        record("metadata", "application/warc-fields", b"via: b", WARC_Payload_Digest="md5:00"),
+        record("resource", "image/png", b"\x89PNG\r\n\r\n"),
+        record("revisit", "application/http; msgtype=response", b"HTTP/1.1 200 OK\r\n\r\n", WARC_Refers_To="<urn:x:response>", WARC_Payload_Digest="sha1:ABC"),
+    ]
+    with open(f"{tmp_dir}/crawl.warc.gz", "wb") as archive:
+        archive.write(b"".join(records))
+    got = read_archives(spark.createDataFrame([(f"file://{tmp_dir}/crawl.warc.gz",)], "path string")).collect()
+    assert [(r.record_type, r.payload_bytes, r.payload_digest, r.payload and bytes(r.payload)) for r in got] == [
+        ("warcinfo", 13, None, b"software: x\r\n"), ("request", 0, None, b""), ("response", 5, None, b"hello"), ("metadata", 6, "md5:00", b"via: b"),
+        ("resource", 8, None, b"\x89PNG\r\n\r\n"), ("revisit", None, "ABC", None),
+    ]
+    assert (got[2].url, got[5].refers_to) == ("http://a/", "urn:x:response")
+    with pytest.raises(WarcError, match="lacks"):
+        parse_record(b"WARC/1.0\r\nWARC-Type: response\r\n\r\n\r\n\r\n")
+
+
+def test_vectors_of_unequal_length_are_refused(spark):
+    vectors = spark.createDataFrame([(i, [1.0] * (3 + i % 2)) for i in range(8)], "vec_id long, embedding array<float>").coalesce(1)
+    with pytest.raises(Exception, match="same number of components"):
+        nearest_neighbours(vectors, "vec_id % 2 = 0", 3).collect()
+
+
 def test_empty_tables(spark, tmp_dir):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_archives(write_archives(pages, f"file://{tmp_dir}/none")).count() == 0

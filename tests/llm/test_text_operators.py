@@ -54,6 +54,11 @@ def test_texts_are_kept_when_no_language_is_known(spark):
     assert sorted((r.doc_id, r.lang) for r in corpus_pipeline.identify_language(spark, labelled, "").collect()) == [(1, "und"), (4, "und"), (5, "und")]
 
 
+def test_numerals_are_no_language():
+    model = language.LanguageModel((("en", " the cat "), ("fr", " le chat ")))
+    assert [model.predict(t)[0] for t in ("½ ²", "Ⅷ 12", "½ the")] == ["und", "und", "en"]
+
+
 def test_phrases_are_longest_matches():
     moves = language.suffix_automaton("abcabx")
     assert [language.phrase_count(t, moves) for t in ("abcab", "abxabc", "zz", "")] == [1, 2, 2, 0]
@@ -107,6 +112,28 @@ def test_license_names_match_brute_force(spark):
         assert got[i] == (len(tokens), sorted(places)), text
 
 
+def test_licenses_anywhere_in_a_long_text(spark):
+    # Made-up text: names and a passage that start at every distance from where the text is divided.
+    passage = next(iter(licenses.PASSAGES))
+    words, starts = [], []
+    for gap in range(250, 300):
+        words += ["w"] * gap
+        starts.append(len(words))
+        words += ["mit", "license"] if gap % 2 else passage.split()
+    rows = [(1, " ".join(words)), (2, "mit license"), (3, "mit"), (4, " ".join(["w"] * 256)), (5, " ".join(["w"] * 254 + ["mit", "license"]))]
+    found = {r.doc_id: r for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [m.start for m in found[1].matches] == starts
+    assert [found[i].n_words for i in range(1, 6)] == [len(words), 2, 1, 256, 256]
+    assert [[m.start for m in found[i].matches] for i in range(2, 6)] == [[0], [], [], [254]]
+
+
+def test_secrets_of_a_long_text():
+    # Made-up keys: many fixed patterns and many named literals side by side.
+    text = "\n".join(f'password = "pA55w0rd{i:06d}"\ndb_pwd = "k3yA9xQ{i:06d}"\n' for i in range(20_000))
+    spans = secret_scan.secret_spans(text)
+    assert Counter(kind for kind, *_ in spans) == {"assign": 20_000, "named": 20_000}
+
+
 def test_license_passages_with_changes(spark):
     passage = next(p for p, label in licenses.PASSAGES.items() if label == "bsd")
     changed = passage.replace("binary forms", "compiled binary forms").replace("permitted", "allowed")
