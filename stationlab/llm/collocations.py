@@ -15,6 +15,7 @@ for word: the bitmap may admit too many phrases, never too few.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -32,7 +33,7 @@ TOP = 2000
 # Words that neighbouring chunks share.
 OVERLAP = MAX_WORDS - 1
 # Average number of words from trigger to trigger.
-SPACING = 64
+SPACING = 128
 # Numbers that phrases are hashed to, and bits of the map of those that may be frequent (8 MB).
 PLACES = 1 << 40
 ADMITTED = 1 << 26
@@ -103,7 +104,8 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in zip(each(batch["lang"]), each(batch["text"])):
             normal = normal_text(text or b"")
             if normal:
-                rows += [(lang, *chunk) for chunk in chunks(normal)]
+                # Deflated, since the dictionary is as large as the texts; equal chunks stay equal.
+                rows += [(lang, zlib.compress(chunk, 1), *counts) for chunk, *counts in chunks(normal)]
                 held += len(normal)
             if held > BLOCK_BYTES:
                 yield from counted(rows)
@@ -113,7 +115,7 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def parse(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """The dictionary of distinct chunks per language: ``chunk``, ``last``, ``words`` (those it counts) and ``copies``."""
+    """The dictionary of distinct chunks per language: ``chunk`` (deflated), ``last``, ``words`` (those it counts) and ``copies``."""
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).cast("binary").alias("text"))
     found = texts.mapInArrow(_parsed, "lang string, chunk binary, last boolean, words long, copies long")
     return found.groupBy("lang", "chunk", "last", "words").agg(F.sum("copies").alias("copies"))
@@ -152,9 +154,9 @@ class _Block(_Words):
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
     for batch in batches:
         rows, held = [], 0
-        for row in zip(*(each(batch[c]) for c in ("lang", "chunk", "last", "copies"))):
-            rows.append(row)
-            held += len(row[1])
+        for lang, chunk, last, copies in zip(*(each(batch[c]) for c in ("lang", "chunk", "last", "copies"))):
+            rows.append((lang, zlib.decompress(chunk), last, copies))
+            held += len(rows[-1][1])
             if held > BLOCK_BYTES:
                 yield _Block(rows)
                 rows, held = [], 0

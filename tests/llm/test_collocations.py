@@ -60,7 +60,7 @@ def test_chunks_overlap_and_cover_the_text():
     rng = random.Random(3)
     words = [rng.choice([b"a", b"b", b"c", b"longer-than-eight", b"."]) for _ in range(5000)]
     found = list(collocations.chunks(b" ".join(words)))
-    assert len(found) > 20 and [last for _, last, _ in found] == [False] * (len(found) - 1) + [True]
+    assert len(found) > 10 and [last for _, last, _ in found] == [False] * (len(found) - 1) + [True]
     own = [chunk.split(b" ")[: None if last else -collocations.OVERLAP] for chunk, last, _ in found]
     assert [w for part in own for w in part] == words
     assert [len(part) - part.count(b".") for part in own] == [count for _, _, count in found]
