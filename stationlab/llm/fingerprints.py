@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stationlab.llm.workers import each
 from stationlab.operators.components import connected_components
+from stationlab.operators.sizing import broadcast_if_small
 from stationlab.session import checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -22,6 +23,8 @@ PERMUTATIONS = 128
 SIMILARITY = 0.8
 # Values per band: texts of similarity 0.8 share one of 25 bands but once in 20,000 times.
 BAND_VALUES = 5
+# How often one class leads each band before those still apart are compared pair by pair.
+LEADER_TURNS = 2
 # Shingles sent through all hash functions at a time.
 _BLOCK = 1024
 
@@ -81,21 +84,22 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def _sketched(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``id``, a digest of the shingle set (null without a word) and a hash of each band, for every text."""
+    """``id``, a digest of the shingle set (null without a word), its size and a hash of each band, for every text."""
     checkpoint_dir(docs.sparkSession)
 
-    @F.arrow_udf("struct<content:binary,bands:array<bigint>>")
+    @F.arrow_udf("struct<content:binary,size:int,bands:array<bigint>>")
     def sketch(texts: pa.Array) -> pa.Array:
         rows, width = [], 2 * BAND_VALUES
         for t in each(texts):
             hashes = np.unique(shingle_hashes(t))
             raw = signature(hashes).tobytes()
             bands = [xxhash.xxh64_intdigest(raw[i : i + width], i) - (1 << 63) for i in range(0, len(raw) - width + 1, width)]
-            rows.append({"content": xxhash.xxh128_digest(hashes.tobytes()), "bands": bands} if len(hashes) else {"content": None, "bands": []})
-        return pa.array(rows, pa.struct([("content", pa.binary()), ("bands", pa.list_(pa.int64()))]))
+            content = xxhash.xxh128_digest(hashes.tobytes()) if len(hashes) else None
+            rows.append({"content": content, "size": len(hashes), "bands": bands if len(hashes) else []})
+        return pa.array(rows, pa.struct([("content", pa.binary()), ("size", pa.int32()), ("bands", pa.list_(pa.int64()))]))
 
     found = docs.select(F.col(doc_id).alias("id"), sketch.asNondeterministic()(F.col(text)).alias("s"))
-    return found.select("id", "s.content", "s.bands").checkpoint()
+    return found.select("id", "s.*").checkpoint()
 
 
 def _shingles(text: Column) -> Column:
@@ -110,41 +114,53 @@ def near_duplicate_links(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     """Verified links (``src``, ``dst``, ``similarity``) that connect texts with different shingle sets.
 
     Texts with equal sets are one class, named by its smallest id. Classes
-    that share a band are candidates. In each band the smallest class not
-    linked yet is compared with all others, until none is left: classes
-    linked to one another stay connected without comparing every pair, so
-    two that are linked to a third may have no link of their own.
+    that share a band are candidates. First one class of each band is compared
+    with all others there, which joins large groups of near copies without
+    comparing every pair. Then every two classes of a band that are still
+    apart are compared too. So the links join just those texts that
+    all links would join, but not every linked pair is among them.
     Texts without a word are left out.
     """
     return _links(_sketched(docs, doc_id, text), docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), similarity)
 
 
 def _links(sketched: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    classes = sketched.where("content is not null").groupBy("content").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
-    banded = classes.select("id", F.explode("bands").alias("band"))
+    classes = sketched.where("content is not null").groupBy("content", "size").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
+    banded = classes.select("id", "size", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = banded.join(shared, "band", "left_semi").checkpoint()
     # Only texts that share a band are looked at again.
-    sets = texts.join(members.select("id").distinct(), "id", "left_semi").select("id", _shingles(F.col("text")).alias("shingles")).checkpoint()
-    waiting, found = members, None
-    while not waiting.isEmpty():
-        leaders = waiting.groupBy("band").agg(F.min("id").alias("src"))
-        pairs = members.join(leaders, "band").where("id != src").select("band", "src", F.col("id").alias("dst"))
+    sets = texts.join(broadcast_if_small(members.select("id").distinct()), "id", "left_semi").select("id", _shingles(F.col("text")).alias("shingles")).checkpoint()
+
+    def linked(pairs: DataFrame) -> DataFrame:
         both = F.size(F.array_intersect("a", "b"))
-        compared = (
-            pairs.select("src", "dst").distinct()
+        # Sets of very different size cannot be alike.
+        return (
+            pairs.where(F.least("m", "n") >= similarity * F.greatest("m", "n")).select("src", "dst").distinct()
             .join(sets.select(F.col("id").alias("src"), F.col("shingles").alias("a")), "src")
             .join(sets.select(F.col("id").alias("dst"), F.col("shingles").alias("b")), "dst")
             .select("src", "dst", (both / (F.size("a") + F.size("b") - both)).alias("similarity"))
             .where(F.col("similarity") >= similarity)
             .checkpoint()
         )
-        linked = pairs.join(compared, ["src", "dst"]).select("band", F.col("dst").alias("id"))
-        settled = linked.unionByName(leaders.select("band", F.col("src").alias("id")))
-        waiting = waiting.join(settled, ["band", "id"], "left_anti").checkpoint()
-        found = compared if found is None else found.unionByName(compared)
-    if found is None:
-        return members.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(1.0).alias("similarity"))
+
+    found, placed = None, members.withColumn("group", F.col("id"))
+    for turn in range(LEADER_TURNS + 1):
+        apart = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("band")
+        mixed = placed.join(apart, "band", "left_semi")
+        one = mixed
+        if turn < LEADER_TURNS:
+            # Bands choose different leaders, so that a large group of near copies soon hangs together.
+            first = F.min(F.struct(F.xxhash64("id", "band", F.lit(turn)).alias("order"), "id", "size", "group"))
+            one = mixed.groupBy("band").agg(first.alias("leader")).select("band", "leader.*")
+        src = one.select("band", F.col("id").alias("src"), F.col("size").alias("m"), "group")
+        dst = mixed.select("band", F.col("id").alias("dst"), F.col("size").alias("n"), F.col("group").alias("other"))
+        pairs = src.join(dst, "band").where("group != other" if turn < LEADER_TURNS else "group < other")
+        links = linked(pairs)
+        found = links if found is None else found.unionByName(links)
+        if turn < LEADER_TURNS:
+            groups = connected_components(found).select(F.col("node").alias("id"), "component")
+            placed = members.join(groups, "id", "left").select("band", "id", "size", F.coalesce("component", "id").alias("group")).checkpoint()
     return found.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"), "similarity").distinct()
 
 

@@ -167,6 +167,25 @@ def test_near_duplicate_links_are_verified(spark):
     assert fingerprints.near_duplicate_links(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_groups_are_those_of_all_linked_pairs(spark, seed):
+    # Made-up texts: windows of one list of words that slide apart, so that groups hang together by single links.
+    rng = random.Random(seed)
+    words = [f"{rng.randrange(10**6)}" for _ in range(700)]
+    starts = [*range(95, 59, -1), *range(145, 181), 100, 140]
+    texts = [" ".join(words[start : start + 400]) for start in starts]
+    hashes = [set(fingerprints.shingle_hashes(t).tolist()) for t in texts]
+    bands = [{(i, tuple(p[i : i + 5])) for i in range(0, 125, 5)} for p in (fingerprints.signature(fingerprints.shingle_hashes(t)).tolist() for t in texts)]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if bands[i] & bands[j] and len(hashes[i] & hashes[j]) >= 0.8 * len(hashes[i] | hashes[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.component for r in fingerprints.near_duplicate_groups(docs).orderBy("node").collect()] == group
+
+
 def test_sampled_pieces_decode_to_the_text(spark):
     model = queries.tokenizer_file(queries.PIECE_MODEL)
     docs = odd_docs(spark).withColumn("text", F.concat("text", F.lit(" and ordinary words, twice  spaced")))
