@@ -7,7 +7,7 @@ the last one returns the place of every document in the training sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.llm import language, packing, repeats, secret_scan, simhash
@@ -18,9 +18,10 @@ from stationlab.sources.tables import read_table
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, such as empty ones and rows of digits; fill in missing labels where any are known."""
-    found = language.identify(docs.where(F.col("text").rlike(r"\p{L}")), language.language_samples(docs))
+    lettered, names = _set_aside(docs.where(F.col("text").rlike(r"\p{L}")), "lang_pred", "lang_score")
+    found = language.identify(lettered, language.language_samples(docs))
     learned = F.when(F.col("lang_score") > 0, F.col("lang_pred"))
-    return found.withColumn("lang", F.coalesce("lang", learned)).select(*docs.columns)
+    return found.withColumn("lang", F.coalesce("lang", learned)).select(*names)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,9 +31,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; documents of which nothing is left go."""
-    left = repeats.cut_repeats(docs, as_text=True)
+    own, names = _set_aside(docs, "kept", "n_bytes", "n_removed", "n_spans")
+    left = repeats.cut_repeats(own, as_text=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    return _with_text(left.withColumn("text", text), docs).where((F.col("n_removed") == 0) | (F.col("text") != "")).select(*docs.columns)
+    return _with_text(left.withColumn("text", text), docs).where((F.col("n_removed") == 0) | (F.col("text") != "")).select(*names)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,6 +48,12 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.pack(pieces.select("doc_id", "piece", "start", "length"), SEQUENCE_TOKENS)
 
 
+def _set_aside(docs: DataFrame, *results: str) -> tuple[DataFrame, list[Column]]:
+    """Documents whose columns don't clash with an operator's results, and what to select to have them back as they were."""
+    aside = {c: f"documents' {c}" for c in results if c in docs.columns}
+    return docs.withColumnsRenamed(aside), [F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns]
+
+
 def _with_text(changed: DataFrame, docs: DataFrame) -> DataFrame:
     """Bring ``n_chars``, where documents have it, in line with a changed text."""
     if "n_chars" not in docs.columns:
