@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +46,22 @@ def fixed_dir(spark: SparkSession, name: str, source: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
 
 
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of every query that ends within the block, so that long jobs don't pile them up.
+
+    For jobs of several passes whose results are written or checkpointed; a
+    DataFrame that is run twice shuffles again.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def build_session(app_name: str = "stationlab", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the settings the operators are tuned for.
 
