@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from stationlab.llm.workers import each
 from stationlab.operators.sizing import broadcast_if_small
-from stationlab.session import checkpoint_dir, work_dir
+from stationlab.session import checkpoint_dir, freed_shuffles, work_dir
 
 MAX_WORDS = 5
 MIN_COUNT = 100
@@ -222,11 +222,11 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_co
     spark = docs.sparkSession
     checkpoint_dir(spark)
     path = work_dir(spark, "chunks")
-    parse(docs, text, lang).write.parquet(path)
-    dictionary = spark.read.parquet(path)
+    with freed_shuffles(spark):
+        parse(docs, text, lang).write.parquet(path)
+        dictionary = spark.read.parquet(path)
+        counts = frequent_phrases(dictionary.select("lang", "chunk", "last", "copies"), min_count).checkpoint()
     total = dictionary.groupBy("lang").agg(F.sum(F.col("words") * F.col("copies")).alias("n"))
-
-    counts = frequent_phrases(dictionary.select("lang", "chunk", "last", "copies"), min_count).checkpoint()
     candidates = counts.where(F.contains("phrase", F.lit(" ")))
     scored = _scored(candidates, counts, broadcast_if_small(total))
 

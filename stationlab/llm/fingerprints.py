@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stationlab.llm.workers import each
 from stationlab.operators.components import connected_components
 from stationlab.operators.sizing import broadcast_if_small
-from stationlab.session import checkpoint_dir
+from stationlab.session import checkpoint_dir, freed_shuffles
 
 SHINGLE_WORDS = 5
 PERMUTATIONS = 128
@@ -121,7 +121,8 @@ def near_duplicate_links(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     all links would join, but not every linked pair is among them.
     Texts without a word are left out.
     """
-    return _links(_sketched(docs, doc_id, text), docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), similarity)
+    with freed_shuffles(docs.sparkSession):
+        return _links(_sketched(docs, doc_id, text), docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), similarity)
 
 
 def _links(sketched: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -170,9 +171,10 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     ``class`` is the smallest id with the same shingles and ``component`` the
     smallest id that near duplicates lead to. A text without a word stands alone.
     """
-    sketched = _sketched(docs, doc_id, text)
-    links = _links(sketched, docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), similarity)
-    components = connected_components(links).withColumnRenamed("node", "class")
+    with freed_shuffles(docs.sparkSession):
+        sketched = _sketched(docs, doc_id, text)
+        links = _links(sketched, docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), similarity)
+        components = connected_components(links).withColumnRenamed("node", "class")
     worded = sketched.where("content is not null").select("id", "content")
     classes = worded.groupBy("content").agg(F.min("id").alias("class")).join(components, "class", "left")
     found = worded.join(classes, "content").select(F.col("id").alias("node"), "class", F.coalesce("component", "class").alias("component"))
