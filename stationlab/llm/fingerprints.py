@@ -23,6 +23,9 @@ PERMUTATIONS = 128
 SIMILARITY = 0.8
 # Values per band: texts of similarity 0.8 share one of 25 bands but once in 20,000 times.
 BAND_VALUES = 5
+# Share of equal fingerprint values below which shingles are not compared. Texts of
+# similarity 0.8 fall below it once in 100 million times, far less often than they share no band.
+ALIKE_ENOUGH = 0.6
 # How often one class leads each band before those still apart are compared pair by pair.
 LEADER_TURNS = 2
 # Shingles sent through all hash functions at a time.
@@ -84,24 +87,28 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def _sketched(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``id``, a digest of the shingle set (null without a word), its size and a hash of each band, for every text."""
+    """``id``, a digest of the shingle set (null without a word), its size and the fingerprint's bytes, for every text."""
     checkpoint_dir(docs.sparkSession)
 
-    @F.arrow_udf("struct<content:binary,size:int,bands:array<bigint>>")
+    @F.arrow_udf("struct<content:binary,size:int,print:binary>")
     def sketch(texts: pa.Array) -> pa.Array:
-        rows, width = [], 2 * BAND_VALUES
+        rows = []
         for t in each(texts):
             hashes = np.unique(shingle_hashes(t))
-            raw = signature(hashes).tobytes()
-            bands = [xxhash.xxh64_intdigest(raw[i : i + width], i) - (1 << 63) for i in range(0, len(raw) - width + 1, width)]
-            content = xxhash.xxh128_digest(hashes.tobytes()) if len(hashes) else None
-            rows.append({"content": content, "size": len(hashes), "bands": bands if len(hashes) else []})
-        return pa.array(rows, pa.struct([("content", pa.binary()), ("size", pa.int32()), ("bands", pa.list_(pa.int64()))]))
+            found = (xxhash.xxh128_digest(hashes.tobytes()), len(hashes), signature(hashes).tobytes())
+            rows.append(dict(zip(("content", "size", "print"), found if len(hashes) else (None, 0, None))))
+        return pa.array(rows, pa.struct([("content", pa.binary()), ("size", pa.int32()), ("print", pa.binary())]))
 
     found = docs.select(F.col(doc_id).alias("id"), sketch.asNondeterministic()(F.col(text)).alias("s"))
     return found.select("id", "s.*").checkpoint()
 
 
+def _bands(prints: Column) -> Column:
+    """A hash of each band of a fingerprint's bytes."""
+    width = 2 * BAND_VALUES
+    return F.array(*[F.xxhash64(F.substring(prints, i * width + 1, width), F.lit(i)) for i in range(PERMUTATIONS // BAND_VALUES)])
+
+
 def _shingles(text: Column) -> Column:
     @F.arrow_udf("array<bigint>")
     def shingles(texts: pa.Array) -> pa.Array:
@@ -126,19 +133,35 @@ def near_duplicate_links(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
 
 def _links(sketched: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    classes = sketched.where("content is not null").groupBy("content", "size").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
-    banded = classes.select("id", "size", F.explode("bands").alias("band"))
+    classes = sketched.where("content is not null").groupBy("content", "size").agg(F.min("id").alias("id"), F.first("print").alias("print"))
+    banded = classes.select("id", "size", F.explode(_bands(F.col("print"))).alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = banded.join(shared, "band", "left_semi").checkpoint()
     # Only texts that share a band are looked at again.
-    sets = texts.join(broadcast_if_small(members.select("id").distinct()), "id", "left_semi").select("id", _shingles(F.col("text")).alias("shingles")).checkpoint()
+    wanted = broadcast_if_small(members.select("id").distinct())
+    sets = texts.join(wanted, "id", "left_semi").select("id", _shingles(F.col("text")).alias("shingles")).checkpoint()
+    prints = sketched.join(wanted, "id", "left_semi").select("id", "print").checkpoint()
+    least_alike = ALIKE_ENOUGH / SIMILARITY * similarity
+    compared = None
 
     def linked(pairs: DataFrame) -> DataFrame:
-        both = F.size(F.array_intersect("a", "b"))
+        nonlocal compared
         # Sets of very different size cannot be alike.
+        sized = pairs.where(F.least("m", "n") >= similarity * F.greatest("m", "n"))
+        new = sized.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+        if compared is not None:
+            new = new.join(compared, ["src", "dst"], "left_anti")
+        new = new.checkpoint()
+        compared = new if compared is None else compared.unionByName(new)
+        # Fingerprints are a small part of the size of shingle sets, so they travel first.
+        alike = (
+            new.join(prints.select(F.col("id").alias("src"), F.hex("print").alias("a")), "src")
+            .join(prints.select(F.col("id").alias("dst"), F.hex("print").alias("b")), "dst")
+            .where(likeness(F.col("a"), F.col("b")) >= least_alike).select("src", "dst").checkpoint()
+        )
+        both = F.size(F.array_intersect("a", "b"))
         return (
-            pairs.where(F.least("m", "n") >= similarity * F.greatest("m", "n")).select("src", "dst").distinct()
-            .join(sets.select(F.col("id").alias("src"), F.col("shingles").alias("a")), "src")
+            alike.join(sets.select(F.col("id").alias("src"), F.col("shingles").alias("a")), "src")
             .join(sets.select(F.col("id").alias("dst"), F.col("shingles").alias("b")), "dst")
             .select("src", "dst", (both / (F.size("a") + F.size("b") - both)).alias("similarity"))
             .where(F.col("similarity") >= similarity)
@@ -151,8 +174,10 @@ def _links(sketched: DataFrame, texts: DataFrame, similarity: float) -> DataFram
         mixed = placed.join(apart, "band", "left_semi")
         one = mixed
         if turn < LEADER_TURNS:
-            # Bands choose different leaders, so that a large group of near copies soon hangs together.
-            first = F.min(F.struct(F.xxhash64("id", "band", F.lit(turn)).alias("order"), "id", "size", "group"))
+            # At first bands of the same texts have the same leader, which saves comparisons;
+            # then each has its own, so that texts unlike the first leader soon hang together too.
+            rank = F.xxhash64("id", "band", F.lit(turn)) if turn else F.xxhash64("id")
+            first = F.min(F.struct(rank.alias("order"), "id", "size", "group"))
             one = mixed.groupBy("band").agg(first.alias("leader")).select("band", "leader.*")
         src = one.select("band", F.col("id").alias("src"), F.col("size").alias("m"), "group")
         dst = mixed.select("band", F.col("id").alias("dst"), F.col("size").alias("n"), F.col("group").alias("other"))
@@ -162,7 +187,7 @@ def _links(sketched: DataFrame, texts: DataFrame, similarity: float) -> DataFram
         if turn < LEADER_TURNS:
             groups = connected_components(found).select(F.col("node").alias("id"), "component")
             placed = members.join(groups, "id", "left").select("band", "id", "size", F.coalesce("component", "id").alias("group")).checkpoint()
-    return found.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"), "similarity").distinct()
+    return found
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
