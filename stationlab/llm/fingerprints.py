@@ -24,7 +24,7 @@ SIMILARITY = 0.8
 # Values per band: texts of similarity 0.8 share one of 25 bands but once in 20,000 times.
 BAND_VALUES = 5
 # Share of equal fingerprint values below which shingles are not compared. Texts of
-# similarity 0.8 fall below it once in 100 million times, far less often than they share no band.
+# similarity 0.8 fall below it once in 10 million times, far less often than they share no band.
 ALIKE_ENOUGH = 0.6
 # How often one class leads each band before those still apart are compared pair by pair.
 LEADER_TURNS = 2
