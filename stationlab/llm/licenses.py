@@ -1,15 +1,19 @@
 """License detection by diagonal voting, in DataFrame operations alone.
 
-Every pair of neighbouring words of a document is hashed and joined with the
-positions of the same pair in license phrases. A copy of a phrase puts its
-votes on one diagonal, the document position less the phrase position.
-Neighbouring diagonals, as inserted or dropped words leave them, are merged,
-and the words of the span are then compared with the phrase.
+Every pair and every eight neighbouring words of a document are hashed. Pairs
+are joined with their positions in license phrases, eights with theirs in whole
+license texts. A copy puts its votes on one diagonal, the document position
+less the position in the phrase or text. Neighbouring diagonals, as inserted or
+dropped words leave them, are merged, and the words are then compared.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from dataclasses import dataclass
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +31,11 @@ PASSAGES = {
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "this work is licensed under a creative commons attribution": "cc-by",
 }
+# Whole license texts, <label>.txt or <label>-<version>.txt.
+TEXTS = Path(__file__).parent / "license_texts"
+# Words hashed together to find parts of whole texts, and the words in a row that make a quotation.
+GRAM = 8
+QUOTED_WORDS = 20
 # Share of a passage's words that must stand at their place, and the words a
 # diagonal may shift within one copy.
 MIN_LIKENESS = 0.7
@@ -67,12 +76,44 @@ def _pair(first: Column, second: Column) -> Column:
     return F.xxhash64(first, second)
 
 
+_VOTERS = "phrase int, at int, lead int, needed double, phrase_words array<string>, label string, exact boolean"
+
+
 def phrase_pairs(spark: SparkSession, phrases: tuple[Phrase, ...] = PHRASES) -> DataFrame:
-    """One row per voting word pair of each phrase, and one for the end mark; its size is that of the phrase list."""
-    rows = [(n, i, *p.words[i : i + 2], len(p.votes()), list(p.words), p.label, p.exact) for n, p in enumerate(phrases) for i in p.votes()]
-    rows.append((_COUNT, 0, "", "", 1, [], "", True))
-    pairs = spark.createDataFrame(rows, "phrase int, at int, a string, b string, voters int, phrase_words array<string>, label string, exact boolean")
-    return pairs.withColumn("pair", _pair(F.col("a"), F.col("b"))).drop("a", "b")
+    """One row per voting word pair of each phrase, and one for the end mark; its size is that of the phrase list.
+
+    ``needed`` is the least number of votes, and ``lead`` how many words
+    before the pair ``phrase_words`` begin.
+    """
+    rows = []
+    for n, p in enumerate(phrases):
+        votes = p.votes()
+        needed = float(len(votes)) if p.exact else MIN_LIKENESS * len(votes) / 2
+        rows += [(n, i, i, needed, list(p.words), p.label, p.exact, *p.words[i : i + 2]) for i in votes]
+    rows.append((_COUNT, 0, 0, 1.0, [], "", True, "", ""))
+    return spark.createDataFrame(rows, f"{_VOTERS}, a string, b string").withColumn("pair", _pair(F.col("a"), F.col("b"))).drop("a", "b")
+
+
+@cache
+def text_grams(folder: Path = TEXTS) -> tuple[tuple[int, int, tuple[str, ...], str], ...]:
+    """(text, position, words, label) of every ``GRAM`` words in a row of the license texts, but for those of several labels."""
+    grams, labels = [], defaultdict(set)
+    for n, path in enumerate(sorted(folder.glob("*.txt"))):
+        words, label = [w for w in re.split(_BETWEEN, path.read_text().lower()) if w], path.stem.partition("-")[0]
+        for at in range(len(words) - GRAM + 1):
+            gram = tuple(words[at : at + GRAM])
+            grams.append((n, at, gram, label))
+            labels[gram].add(label)
+    return tuple(g for g in grams if len(labels[g[2]]) == 1)
+
+
+def quoted_grams(spark: SparkSession) -> DataFrame:
+    """The rows of ``text_grams`` as voters like those of ``phrase_pairs``; texts are numbered from -2 downwards."""
+    rows = [(-2 - n, at, 0, float(QUOTED_WORDS - GRAM + 1), list(words), label, False) for n, at, words, label in text_grams()]
+    hashes = [_pair(F.col("phrase_words")[i], F.col("phrase_words")[i + 1]) for i in range(0, GRAM, 2)]
+    while len(hashes) > 1:
+        hashes = [_pair(*hashes[i : i + 2]) for i in range(0, len(hashes), 2)]
+    return spark.createDataFrame(rows, _VOTERS).withColumn("pair", hashes[0])
 
 
 def document_words(text: Column) -> Column:
@@ -85,7 +126,10 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", p
 
     A match has ``label``, ``exact`` (one of the short names), ``start`` (its
     first word, from 0) and ``likeness`` (share of the phrase's words found
-    in its span, 1 for names). Null and empty texts have no words and no
+    in its span, 1 for names). At least ``QUOTED_WORDS`` words in a row from
+    any part of a whole license text are a match with likeness 1; words that
+    texts of several labels share tell nothing and are not counted. Passages
+    inside a quotation are matches of their own unless they begin where it does. Null and empty texts have no words and no
     match. Document ids must be unique.
     """
     words = docs.select(F.col(doc_id).alias("doc_id"), document_words(F.col(text)).alias("words"))
@@ -96,25 +140,36 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", p
         lambda i: F.struct(i.alias("first"), F.greatest(i - CONTEXT, F.lit(0)).alias("base"), F.slice("words", F.greatest(i - CONTEXT, F.lit(0)) + 1, WINDOW + 2 * CONTEXT).alias("near"),
                            (i + WINDOW >= count).alias("last")),
     )
-    own = F.slice("near", F.col("first") - F.col("base") + 1, WINDOW + 1)
-    pairs = F.slice(F.zip_with(own, F.slice(own, 2, WINDOW), _pair), 1, F.greatest(F.size(own) - 1, F.lit(0)))
+    own = F.slice("near", F.col("first") - F.col("base") + 1, WINDOW + GRAM - 1)
+    ended = (
+        words.select("doc_id", F.inline(windows))
+        .withColumn("own", own)
+        .withColumn("twos", F.zip_with("own", F.slice("own", 2, WINDOW + GRAM), _pair))
+        .withColumn("fours", F.zip_with("twos", F.slice("twos", 3, WINDOW + GRAM), _pair))
+    )
+    pairs = F.slice("twos", 1, F.least(F.greatest(F.size("own") - 1, F.lit(0)), F.lit(WINDOW)))
+    eights = F.slice(F.zip_with("fours", F.slice("fours", 5, WINDOW + GRAM), _pair), 1, F.greatest(F.size("own") - GRAM + 1, F.lit(0)))
     # The word before the end mark has no pair of its own, so that positions stay word numbers.
-    padding = F.when(F.size(own) > 0, F.array(F.lit(None).cast("long"))).otherwise(F.array().cast("array<bigint>"))
+    padding = F.when(F.size("own") > 0, F.array(F.lit(None).cast("long"))).otherwise(F.array().cast("array<bigint>"))
     end = F.array(_pair(F.lit(""), F.lit("")))
-    hashed = words.select("doc_id", F.inline(windows)).select("doc_id", "first", "base", "near", F.when(F.col("last"), F.concat(pairs, padding, end)).otherwise(pairs).alias("pairs"))
-    rolling = hashed.select("doc_id", "first", "base", "near", F.posexplode("pairs").alias("step", "pair"))
-    hits = rolling.join(F.broadcast(phrase_pairs(docs.sparkSession, phrases)), "pair")
-
-    start, length = F.col("first") + F.col("step") - F.col("at"), F.size("phrase_words")
-    standing = (start >= 0) & (F.slice("near", F.greatest(start - F.col("base"), F.lit(0)) + 1, length) == F.col("phrase_words"))
-    span = F.slice("near", F.greatest(start - SHIFT - F.col("base"), F.lit(0)) + 1, length + 2 * SHIFT)
+    hashed = ended.select("doc_id", "first", "base", "near", F.when(F.col("last"), F.concat(pairs, padding, end)).otherwise(pairs).alias("pairs"), eights.alias("eights"))
+    # Eights follow the pairs in one array, so that documents are gone through once.
+    rolling = hashed.select("doc_id", "first", "base", "near", F.size("pairs").alias("n_pairs"), F.posexplode(F.concat("pairs", "eights")).alias("step", "pair"))
+    voters = phrase_pairs(docs.sparkSession, phrases).unionByName(quoted_grams(docs.sparkSession))
+    hits = rolling.join(F.broadcast(voters), "pair")
+
+    quoted = F.col("phrase") < _COUNT
+    place = F.col("first") + F.col("step") - F.when(F.col("step") >= F.col("n_pairs"), F.col("n_pairs")).otherwise(0)
+    begin, length = place - F.col("lead"), F.size("phrase_words")
+    standing = (begin >= 0) & (F.slice("near", F.greatest(begin - F.col("base"), F.lit(0)) + 1, length) == F.col("phrase_words"))
+    span = F.slice("near", F.greatest(begin - SHIFT - F.col("base"), F.lit(0)) + 1, length + 2 * SHIFT)
     share = F.size(F.array_intersect("phrase_words", span)) / F.size(F.array_distinct("phrase_words"))
     diagonals = (
-        hits.select("doc_id", "phrase", "label", "exact", "voters", start.alias("start"),
-                    F.when(F.col("exact"), standing.cast("double")).otherwise(share).alias("likeness"))
-        .groupBy("doc_id", "phrase", "label", "exact", "voters", "start")
-        .agg(F.count(F.lit(1)).alias("votes"), F.max("likeness").alias("likeness"))
-        .where(F.when(F.col("exact"), (F.col("likeness") == 1) & (F.col("votes") == F.col("voters"))).otherwise(F.col("votes") > 1))
+        hits.select("doc_id", "phrase", "label", "exact", "needed", (place - F.col("at")).alias("start"), begin.alias("begin"),
+                    F.when(F.col("exact") | quoted, standing.cast("double")).otherwise(share).alias("likeness"))
+        .groupBy("doc_id", "phrase", "label", "exact", "needed", "start")
+        .agg(F.count(F.lit(1)).alias("votes"), F.max("likeness").alias("likeness"), F.min("begin").alias("begin"))
+        .where(F.when(F.col("exact"), (F.col("likeness") == 1) & (F.col("votes") == F.col("needed"))).otherwise(F.col("votes") > 1))
     )
     # Names stay on their own; of a passage, diagonals at most SHIFT apart are one copy.
     copies = Window.partitionBy("doc_id", "phrase").orderBy("start")
@@ -122,12 +177,12 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", p
     matches = (
         diagonals.withColumn("apart", apart.cast("int"))
         .withColumn("copy", F.sum("apart").over(copies.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("doc_id", "phrase", "label", "exact", "voters", "copy")
-        .agg(F.greatest(F.min("start"), F.lit(0)).alias("start"), F.sum("votes").alias("votes"), F.max("likeness").alias("likeness"))
-        .where(F.col("exact") | ((F.col("votes") >= MIN_LIKENESS * F.col("voters") / 2) & (F.col("likeness") >= MIN_LIKENESS)))
+        .groupBy("doc_id", "phrase", "label", "exact", "needed", "copy")
+        .agg(F.greatest(F.min("begin"), F.lit(0)).alias("start"), F.sum("votes").alias("votes"), F.max("likeness").alias("likeness"))
+        .where(F.col("exact") | ((F.col("votes") >= F.col("needed")) & (F.col("likeness") >= MIN_LIKENESS)))
     )
     found = F.when(F.col("phrase") != _COUNT, F.struct("start", "label", "exact", "likeness"))
     return matches.groupBy("doc_id").agg(
         F.max(F.when(F.col("phrase") == _COUNT, F.col("start"))).cast("long").alias("n_words"),
-        F.array_sort(F.collect_list(found)).alias("matches"),
+        F.array_sort(F.collect_set(found)).alias("matches"),
     )

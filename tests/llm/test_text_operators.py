@@ -134,6 +134,20 @@ def test_secrets_of_a_long_text():
     assert Counter(kind for kind, *_ in spans) == {"assign": 20_000, "named": 20_000}
 
 
+def test_parts_of_whole_licenses(spark):
+    """Forty words from the middle of each license are found where they stand, with one word changed too; 19 words are not."""
+    rows, expected = [], {}
+    for n, path in enumerate(sorted(licenses.TEXTS.glob("*.txt"))):
+        grams = {at: words for text, at, words, _ in licenses.text_grams() if text == n}
+        middle = next(at for at in sorted(grams) if at >= max(grams) // 2 and all(at + i in grams for i in range(33)))
+        part = [*grams[middle], *(grams[middle + i][-1] for i in range(1, 33))]
+        label = path.stem.partition("-")[0]
+        rows += [(3 * n, " ".join(["word"] * 250 + part)), (3 * n + 1, " ".join(part[:19])), (3 * n + 2, " ".join([*part[:16], "changed", *part[17:]]))]
+        expected |= {3 * n: ({label}, 250), 3 * n + 1: (set(), None), 3 * n + 2: ({label}, 0)}
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), phrases=()).collect()
+    assert {r.doc_id: ({m.label for m in r.matches}, min((m.start for m in r.matches), default=None)) for r in found} == expected
+
+
 def test_license_passages_with_changes(spark):
     passage = next(p for p, label in licenses.PASSAGES.items() if label == "bsd")
     changed = passage.replace("binary forms", "compiled binary forms").replace("permitted", "allowed")
