@@ -148,6 +148,14 @@ def test_parts_of_whole_licenses(spark):
     assert {r.doc_id: ({m.label for m in r.matches}, min((m.start for m in r.matches), default=None)) for r in found} == expected
 
 
+def test_licenses_of_odd_rows(spark):
+    """Null and empty texts have no words, columns named like inner ones don't matter, and an empty table gives no row."""
+    docs = spark.createDataFrame([(1, None, 5), (2, "", 5), (3, "...", 5), (4, "MIT License", None)], "doc_id long, text string, phrase int")
+    got = {r.doc_id: (r.n_words, [m.label for m in r.matches]) for r in licenses.find_licenses(docs).collect()}
+    assert got == {1: (0, []), 2: (0, []), 3: (0, []), 4: (2, ["mit"])}
+    assert licenses.find_licenses(docs.limit(0)).count() == 0
+
+
 def test_license_passages_with_changes(spark):
     passage = next(p for p, label in licenses.PASSAGES.items() if label == "bsd")
     changed = passage.replace("binary forms", "compiled binary forms").replace("permitted", "allowed")
