@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationlab.functions.geo import unit_vector
 from stationlab.operators.climate import clean_readings
 from stationlab.operators.sizing import broadcast_if_small
-from stationlab.operators.surroundings import pairs_within
+from stationlab.operators.surroundings import sums_within
 
 # Equal values in a row that make a sensor look stuck.
 STUCK_RUN = 10
@@ -56,18 +59,23 @@ def suspect_readings(raw: DataFrame) -> DataFrame:
 def neighbour_differences(raw: DataFrame, stations: DataFrame, radius_m: float = 100_000.0, element: str = "TMAX") -> DataFrame:
     """Every clean reading beside the mean of the same day's readings within a radius.
 
-    ``stations`` has one row per id, with both coordinates. Which stations are
-    neighbours is worked out once; each reading is then sent to its station's
-    neighbours and summed up there. Days are kept together for that, so sums
-    need no further shuffle. Readings without a neighbour that day are left out.
+    ``stations`` has one row per id, with both coordinates. Each day's readings
+    meet in one task, at most one per station, and only stations that report
+    that day are looked at. Readings without a neighbour that day are left out.
     """
-    points = stations.select(F.col("station_id").alias("id"), "latitude", "longitude")
-    pairs = pairs_within(points, points, radius_m).select(F.col("id").alias("station_id"), F.col("other").alias("target"))
-    sent = clean_readings(raw, [element]).select("station_id", "obs_date", "value").repartition("obs_date").join(broadcast_if_small(pairs), "station_id")
-    own = F.col("station_id") == F.col("target")
-    summed = sent.groupBy("target", "obs_date").agg(
-        F.max(F.when(own, F.col("value"))).alias("value"), F.count_if(~own).alias("neighbour_count"), F.avg(F.when(~own, F.col("value"))).alias("neighbour_mean")
-    )
-    return summed.where("value is not null and neighbour_count > 0").select(
-        F.col("target").alias("station_id"), "obs_date", "value", "neighbour_count", "neighbour_mean", (F.col("value") - F.col("neighbour_mean")).alias("difference")
-    )
+
+    def compare(day: pa.Table) -> pa.Table:
+        value = day["value"].to_numpy()
+        count, total = sums_within(np.column_stack([day[c].to_numpy() for c in "xyz"]), value, radius_m)
+        # A reading is no neighbour of its own.
+        count, total = count - 1, total - value
+        mean = total / np.maximum(count, 1)
+        found = day.select(["station_id", "obs_date", "value"])
+        for name, column in (("neighbour_count", count), ("neighbour_mean", mean), ("difference", value - mean)):
+            found = found.append_column(name, pa.array(column))
+        return found.filter(pa.array(count > 0))
+
+    places = stations.select("station_id", *[c.alias(n) for c, n in zip(unit_vector(F.col("latitude"), F.col("longitude")), "xyz")])
+    placed = clean_readings(raw, [element]).join(broadcast_if_small(places), "station_id").select("station_id", "obs_date", "value", *"xyz")
+    schema = "station_id string, obs_date date, value double, neighbour_count long, neighbour_mean double, difference double"
+    return placed.groupBy("obs_date").applyInArrow(compare, schema)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from itertools import product
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ from stationlab.functions.geo import cell_index, chord_for_distance, haversine_m
 from stationlab.session import checkpoint_dir
 
 _AROUND = list(product((-1, 0, 1), repeat=3))
+# Points that are compared one by one, and pairs of boxes looked at together.
+_LEAF, _BOX_PAIRS = 16, 4096
 
 
 def pairs_within(points: DataFrame, others: DataFrame, radius_m: float) -> DataFrame:
@@ -51,3 +54,57 @@ def nearest_within(points: DataFrame, count: int, radius_m: float) -> DataFrame:
         found = settled if found is None else found.unionByName(settled)
         waiting = waiting.join(served, "id", "left_anti")
     return found.select("id", "other", "distance_m")
+
+
+def _curve_order(places: np.ndarray) -> np.ndarray:
+    """The order of points along a curve that keeps near points together."""
+    cells, key = ((places + 1) * (1 << 19)).astype(np.int64), np.zeros(len(places), np.int64)
+    for bit in range(20, -1, -1):
+        for axis in range(3):
+            key = key << 1 | cells[:, axis] >> bit & 1
+    return np.argsort(key, kind="stable")
+
+
+def sums_within(places: np.ndarray, values: np.ndarray, radius_m: float) -> tuple[np.ndarray, np.ndarray]:
+    """For every point the number of points at most ``radius_m`` metres away, itself included, and the sum of their values.
+
+    ``places`` are unit vectors. Points are held in boxes of boxes. A box that
+    lies within the radius of a whole other box is added to it at once, so
+    only points near the edge of a radius are compared one by one, and a
+    dense network costs little more per point than a thin one.
+    """
+    reach = chord_for_distance(radius_m) ** 2
+    depth = max(0, int(np.ceil(np.log2(max(len(places), 1) / _LEAF))))
+    order = _curve_order(places)
+    # The last point fills up the boxes, without a weight.
+    filled = np.pad(order, (0, (_LEAF << depth) - len(order)), mode="edge")
+    points, weights = places[filled], np.column_stack([np.ones(len(filled)), values[filled]])
+    weights[len(order) :] = 0
+    low, high, held = ([f(x.reshape(-1, _LEAF, x.shape[1]), axis=1)] for f, x in ((np.min, points), (np.max, points), (np.sum, weights)))
+    for _ in range(depth):
+        for f, levels in ((np.minimum, low), (np.maximum, high), (np.add, held)):
+            levels.append(f(levels[-1][::2], levels[-1][1::2]))
+    sums = [np.zeros_like(x) for x in held]
+    found = np.zeros((len(filled) // _LEAF, _LEAF, 2))
+    leaves, leaf_weights = points.reshape(-1, _LEAF, 3), weights.reshape(-1, _LEAF, 2)
+
+    def visit(level: int, a: np.ndarray, b: np.ndarray) -> None:
+        for i in range(0, len(a), _BOX_PAIRS):
+            one, other = a[i : i + _BOX_PAIRS], b[i : i + _BOX_PAIRS]
+            up, down = high[level][one] - low[level][other], high[level][other] - low[level][one]
+            within = (np.maximum(up, down) ** 2).sum(axis=1) <= reach
+            np.add.at(sums[level], one[within], held[level][other[within]])
+            apart = (np.maximum(0, np.maximum(-up, -down)) ** 2).sum(axis=1) > reach
+            one, other = one[~within & ~apart], other[~within & ~apart]
+            if level:
+                visit(level - 1, (2 * one[:, None] + [0, 0, 1, 1]).ravel(), (2 * other[:, None] + [0, 1, 0, 1]).ravel())
+            elif len(one):
+                distances = sum((leaves[one, :, None, k] - leaves[other, None, :, k]) ** 2 for k in range(3))
+                np.add.at(found, one, (distances <= reach).astype(float) @ leaf_weights[other])
+
+    visit(depth, np.zeros(1, np.int64), np.zeros(1, np.int64))
+    for level in range(depth, 0, -1):
+        sums[level - 1] += np.repeat(sums[level], 2, axis=0)
+    total = np.empty((len(order), 2))
+    total[order] = (found + sums[0][:, None]).reshape(-1, 2)[: len(order)]
+    return total[:, 0].astype(np.int64), total[:, 1]

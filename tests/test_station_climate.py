@@ -6,13 +6,15 @@ import random
 from collections import defaultdict
 from statistics import NormalDist, mean, stdev
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stationlab.functions.geo import chord_for_distance
 from stationlab.operators import anomalies, history, indices, quality, rainfall, weather, zones
 from stationlab.operators.climate import clean_readings
 from stationlab.operators.latest import KEY, dated_readings, latest_by_key
-from stationlab.operators.surroundings import nearest_within, pairs_within
+from stationlab.operators.surroundings import nearest_within, pairs_within, sums_within
 from stationlab.schemas import DAILY_RAW_SCHEMA
 
 # Made-up stations: a cluster, two at one place, one on a cell's centre, the poles and both sides of the 180° meridian.
@@ -130,6 +132,29 @@ def test_neighbour_differences(archive, clean, stations):
     same_rows(rows_of(quality.neighbour_differences(archive, stations)), want)
 
 
+def test_neighbours_in_a_crowded_place(spark):
+    """Made-up stations, all at one place but one; those that do not report that day cost nothing."""
+    places = spark.range(30_000).selectExpr("format_string('AA%05d', id) AS station_id", "50.0 + if(id = 0, 2, 0) AS latitude", "10.0 AS longitude")
+    read = places.where("station_id < 'AA06001'").selectExpr(
+        "station_id", "'20150101' AS obs_date", "'TMAX' AS element", "string(int(substring(station_id, 3)) % 2) AS value", "string(null) AS measurement_flag",
+        "string(null) AS quality_flag", "string(null) AS source_flag", "string(null) AS obs_time", "'f' AS source_file", "timestamp'2015-01-02' AS loaded_at",
+    )
+    got = quality.neighbour_differences(read, places).groupBy("value", "neighbour_count", "neighbour_mean", "difference").count().collect()
+    same_rows(sorted(map(tuple, got)), [(0.0, 5999, 3000 / 5999, -3000 / 5999, 3000), (1.0, 5999, 2999 / 5999, 3000 / 5999, 3000)])
+
+
+@pytest.mark.parametrize("count", [1, 16, 17, 1500])
+def test_sums_within_a_radius(count):
+    rng = np.random.default_rng(count)
+    places = rng.normal([0.6, 0.5, 0.62], 0.02, (count, 3))
+    places /= np.linalg.norm(places, axis=1)[:, None]
+    places[count // 2 :: 3] = places[0]
+    values = rng.integers(-300, 400, count).astype(float)
+    near = ((places[:, None] - places[None]) ** 2).sum(axis=2) <= chord_for_distance(100_000) ** 2
+    found, total = sums_within(places, values, 100_000)
+    assert (found == near.sum(axis=1)).all() and total == pytest.approx(near @ values)
+
+
 def test_yearly_indices(archive, clean):
     years = defaultdict(lambda: defaultdict(dict))
     for (s, day, e), v in clean.items():
