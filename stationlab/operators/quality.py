@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationlab.functions.geo import unit_vector
 from stationlab.operators.climate import clean_readings
-from stationlab.operators.sizing import broadcast_if_small
+from stationlab.operators.sizing import broadcast_if_small, tasks_for
 from stationlab.operators.surroundings import sums_within
 
 # Equal values in a row that make a sensor look stuck.
@@ -31,19 +31,21 @@ def suspect_readings(raw: DataFrame) -> DataFrame:
 
     Repeats are gone before readings move to their station, so a station has
     at most one row per day and element, and all checks share that shuffle.
+    Its tasks grow in number with the archive, not in size.
     """
-    clean = clean_readings(raw, ["TMAX", "TMIN", "SNOW"]).repartition("station_id")
+    clean = clean_readings(raw, ["TMAX", "TMIN", "SNOW"]).repartition(tasks_for(raw), "station_id")
     day = Window.partitionBy("station_id", "obs_date")
     series = Window.partitionBy("station_id", "element").orderBy("obs_date")
-    run = Window.partitionBy("station_id", "element", "run")
     month = Window.partitionBy("station_id", "element", F.month("obs_date"))
     value, element = F.col("value"), F.col("element")
     highest, lowest = (F.max(F.when(element == e, value)).over(day) for e in ("TMAX", "TMIN"))
     seen = (
         clean.withColumns({"highest": highest, "lowest": lowest})
-        .withColumn("changed", F.coalesce((value != F.lag("value").over(series)).cast("int"), F.lit(0)))
-        .withColumn("run", F.sum("changed").over(series))
-        .withColumns({"equal": F.count(F.lit(1)).over(run), "mean": F.avg("value").over(month), "spread": F.stddev_samp("value").over(month)})
+        .withColumns({"place": F.row_number().over(series), "before": F.lag("value").over(series)})
+        .withColumn("equal", F.col("place") + 1 - F.max(F.when(F.col("before").isNull() | (value != F.col("before")), F.col("place"))).over(series))
+        # A long run reaches its full length here or within the next few readings; no other run can.
+        .withColumn("equal", F.max("equal").over(series.rowsBetween(0, STUCK_RUN - 1)))
+        .withColumns({"mean": F.avg("value").over(month), "spread": F.stddev_samp("value").over(month)})
     )
     temperature = element != "SNOW"
     failed = {

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationlab.functions.geo import chord_for_distance
-from stationlab.operators import anomalies, history, indices, quality, rainfall, weather, zones
+from stationlab.operators import anomalies, history, indices, quality, rainfall, sizing, weather, zones
 from stationlab.operators.climate import clean_readings
 from stationlab.operators.latest import KEY, dated_readings, latest_by_key
 from stationlab.operators.surroundings import nearest_within, pairs_within, sums_within
@@ -121,6 +121,13 @@ def test_suspect_readings(archive, clean):
     assert rows_of(quality.suspect_readings(archive)) == sorted(want)
 
 
+def test_quality_checks_keep_tasks_small(archive, monkeypatch):
+    want = rows_of(quality.suspect_readings(archive))
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", archive.count() // 20)
+    found = quality.suspect_readings(archive)
+    assert found.rdd.getNumPartitions() > 20 and rows_of(found) == want
+
+
 def test_neighbour_differences(archive, clean, stations):
     want = []
     for (s, day, e), v in clean.items():
