@@ -110,6 +110,7 @@ class PieceSampler:
                 self.covered[ord(piece)] = True
         self.pieces.make_automaton()
         self.decoder = PieceDecoder(model_file)
+        self.content = self.decoder.content
         self._forget()
 
     def _forget(self) -> None:
