@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlab.llm.workers import each
@@ -28,6 +28,8 @@ BAND_VALUES = 5
 ALIKE_ENOUGH = 0.6
 # How often one class leads each band before those still apart are compared pair by pair.
 LEADER_TURNS = 2
+# Classes of one band that are compared pair by pair; in a larger band, rare shingles choose the pairs.
+CROWD = 50
 # Shingles sent through all hash functions at a time.
 _BLOCK = 1024
 
@@ -117,6 +119,25 @@ def _shingles(text: Column) -> Column:
     return shingles(text)
 
 
+def _sharing_rare_shingles(classes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of classes of different groups, among them all whose shingle sets are alike.
+
+    Each set is put in order of how many sets hold a shingle. The first one
+    that two alike sets share stands early in both, since all they share follows it.
+    """
+    held = classes.join(sets, "id").select("id", "size", "group", F.explode("shingles").alias("shingle"))
+    counts = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
+    order = Window.partitionBy("id").orderBy("holders", "shingle")
+    rest = F.col("size") - F.row_number().over(order) + 1
+    placed = held.join(counts, "shingle").withColumn("rest", rest).where((F.col("holders") > 1) & (F.col("rest") >= similarity * F.col("size") - 1e-6))
+    shared = similarity / (1 + similarity)
+    src = placed.select("shingle", F.col("id").alias("src"), F.col("size").alias("m"), "group", F.col("rest").alias("left"))
+    dst = placed.select("shingle", F.col("id").alias("dst"), F.col("size").alias("n"), F.col("group").alias("other"), F.col("rest").alias("right"))
+    near = (src["shingle"] == dst["shingle"]) & (F.col("group") != F.col("other")) & (F.col("m") <= F.col("n"))
+    enough = F.least("left", "right") >= shared * (F.col("m") + F.col("n")) - 1e-6
+    return src.where(F.col("left") >= 2 * shared * F.col("m") - 1e-6).join(dst, near & enough).select("src", "m", "dst", "n")
+
+
 def near_duplicate_links(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """Verified links (``src``, ``dst``, ``similarity``) that connect texts with different shingle sets.
 
@@ -124,7 +145,8 @@ def near_duplicate_links(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     that share a band are candidates. First one class of each band is compared
     with all others there, which joins large groups of near copies without
     comparing every pair. Then every two classes of a band that are still
-    apart are compared too. So the links join just those texts that
+    apart are compared too, but in crowded bands only if they share one of
+    their rarest shingles, as all alike sets do. So the links join just those texts that
     all links would join, but not every linked pair is among them.
     Texts without a word are left out.
     """
@@ -172,8 +194,12 @@ def _links(sketched: DataFrame, texts: DataFrame, similarity: float) -> DataFram
     for turn in range(LEADER_TURNS + 1):
         apart = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("band")
         mixed = placed.join(apart, "band", "left_semi")
-        one = mixed
-        if turn < LEADER_TURNS:
+        one, rare = mixed, None
+        if turn == LEADER_TURNS:
+            crowded = mixed.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD).select("band")
+            rare = _sharing_rare_shingles(mixed.join(crowded, "band", "left_semi").select("id", "size", "group").distinct(), sets, similarity)
+            one = mixed = mixed.join(crowded, "band", "left_anti")
+        else:
             # At first bands of the same texts have the same leader, which saves comparisons;
             # then each has its own, so that texts unlike the first leader soon hang together too.
             rank = F.xxhash64("id", "band", F.lit(turn)) if turn else F.xxhash64("id")
@@ -182,7 +208,7 @@ def _links(sketched: DataFrame, texts: DataFrame, similarity: float) -> DataFram
         src = one.select("band", F.col("id").alias("src"), F.col("size").alias("m"), "group")
         dst = mixed.select("band", F.col("id").alias("dst"), F.col("size").alias("n"), F.col("group").alias("other"))
         pairs = src.join(dst, "band").where("group != other" if turn < LEADER_TURNS else "group < other")
-        links = linked(pairs)
+        links = linked(pairs if rare is None else pairs.select("src", "m", "dst", "n").unionByName(rare))
         found = links if found is None else found.unionByName(links)
         if turn < LEADER_TURNS:
             groups = connected_components(found).select(F.col("node").alias("id"), "component")

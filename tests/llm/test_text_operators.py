@@ -220,6 +220,30 @@ def test_sampled_pieces_decode_to_the_text(spark):
     assert {r.doc_id: r.ids for r in other} != {r.doc_id: r.ids for r in rows}
 
 
+def test_crowds_of_half_alike_texts_are_not_compared_pair_by_pair(spark):
+    """Made-up texts: one of 40 words with a word or two of its own in each copy, some of them changed once more at the end."""
+    rng, texts = random.Random(3), {}
+    base = [f"w{i}" for i in range(40)]
+    for i in range(300):
+        words = list(base)
+        for place in rng.sample(range(5, 35), 2):
+            words[place] = f"x{i}"
+        texts[2 * i] = " ".join(words)
+        if i % 10 == 0:
+            texts[2 * i + 1] = " ".join([*words, f"y{i}"])
+    sets = {i: set(fingerprints.shingle_hashes(t).view(np.int64).tolist()) for i, t in texts.items()}
+    alike = {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    classes = spark.createDataFrame([(i, len(x), i) for i, x in sets.items()], "id long, size int, group long")
+    shingles = spark.createDataFrame([(i, list(x)) for i, x in sets.items()], "id long, shingles array<long>")
+    found = {(min(r.src, r.dst), max(r.src, r.dst)) for r in fingerprints._sharing_rare_shingles(classes, shingles, 0.8).collect()}
+    assert len(alike) >= 30 and alike <= found and len(found) < 10 * len(texts)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    groups = {i: i for i in texts}
+    for a, b in sorted(alike) * 3:
+        groups[a] = groups[b] = min(groups[a], groups[b])
+    assert {r.node: r.component for r in fingerprints.near_duplicate_groups(docs).collect()} == groups
+
+
 def test_cuts_are_drawn_with_their_probabilities(spark):
     sampler = subwords.PieceSampler(queries.tokenizer_file(queries.PIECE_MODEL), 1.0)
     pieces = {p.decode(): w for p, w in zip(sampler.content.to_pylist(), sampler.weights) if w > 1e-8}
