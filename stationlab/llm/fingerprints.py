@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stationlab.llm.workers import each
 from stationlab.operators.components import connected_components
-from stationlab.operators.sizing import broadcast_if_small
+from stationlab.operators.sizing import broadcast_if_small, tasks_for
 from stationlab.session import checkpoint_dir, freed_shuffles
 
 SHINGLE_WORDS = 5
@@ -159,6 +159,8 @@ def _links(sketched: DataFrame, texts: DataFrame, similarity: float) -> DataFram
     banded = classes.select("id", "size", F.explode(_bands(F.col("print"))).alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = banded.join(shared, "band", "left_semi").checkpoint()
+    # Every task of a checkpoint writes a file; pairs are small, so few tasks write them.
+    tasks = tasks_for(members)
     # Only texts that share a band are looked at again.
     wanted = broadcast_if_small(members.select("id").distinct())
     sets = texts.join(wanted, "id", "left_semi").select("id", _shingles(F.col("text")).alias("shingles")).checkpoint()
@@ -173,13 +175,13 @@ def _links(sketched: DataFrame, texts: DataFrame, similarity: float) -> DataFram
         new = sized.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
         if compared is not None:
             new = new.join(compared, ["src", "dst"], "left_anti")
-        new = new.checkpoint()
+        new = new.repartition(tasks).checkpoint()
         compared = new if compared is None else compared.unionByName(new)
         # Fingerprints are a small part of the size of shingle sets, so they travel first.
         alike = (
             new.join(prints.select(F.col("id").alias("src"), F.hex("print").alias("a")), "src")
             .join(prints.select(F.col("id").alias("dst"), F.hex("print").alias("b")), "dst")
-            .where(likeness(F.col("a"), F.col("b")) >= least_alike).select("src", "dst").checkpoint()
+            .where(likeness(F.col("a"), F.col("b")) >= least_alike).select("src", "dst").repartition(tasks).checkpoint()
         )
         both = F.size(F.array_intersect("a", "b"))
         return (
@@ -187,7 +189,7 @@ def _links(sketched: DataFrame, texts: DataFrame, similarity: float) -> DataFram
             .join(sets.select(F.col("id").alias("dst"), F.col("shingles").alias("b")), "dst")
             .select("src", "dst", (both / (F.size("a") + F.size("b") - both)).alias("similarity"))
             .where(F.col("similarity") >= similarity)
-            .checkpoint()
+            .repartition(tasks).checkpoint()
         )
 
     found, placed = None, members.withColumn("group", F.col("id"))

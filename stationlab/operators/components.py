@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlab.operators.sizing import tasks_for
 from stationlab.session import checkpoint_dir
 
 # Rounds after which the loop stops with an error; a graph of 10^9 nodes
@@ -58,9 +59,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         .distinct()
         .checkpoint()
     )
+    # Every task of a checkpoint writes a file, so rounds over few edges run in few tasks.
+    tasks = tasks_for(current)
     for _ in range(MAX_ROUNDS):
-        large = _large_star(current).checkpoint()
-        small = _small_star(large).checkpoint()
+        large = _large_star(current).coalesce(tasks).checkpoint()
+        small = _small_star(large).coalesce(tasks).checkpoint()
         if _same_edges(small, current):
             current = small
             break

@@ -2,11 +2,13 @@
 
 import math
 import random
+from pathlib import Path
 
 import pytest
 
 from stationlab.operators import geo
 from stationlab.operators.components import connected_components
+from stationlab.session import checkpoint_dir
 
 # Made-up island stations (latitude, longitude), on both sides of the 180° meridian.
 ISLANDS = [
@@ -163,6 +165,19 @@ def test_connected_components_of_a_long_chain(spark):
     assert len(labels) == 63
 
 
+def test_rounds_over_few_edges_write_few_files(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+        before = set(folder.rglob("rdd-*"))
+        connected_components(spark.createDataFrame([(i, i + 1) for i in range(60)], "src long, dst long"))
+        files = [len(list(d.glob("part-*"))) for d in set(folder.rglob("rdd-*")) - before]
+    finally:
+        spark.conf.unset(setting)
+    assert len(files) > 3 and sum(n > 1 for n in files) <= 1
+
+
 def test_distance_to_station_and_radius(spark):
     stations = island_stations(spark)
     dist = {r.station_id: r.distance_m for r in geo.distance_to_station(stations, "IS000000006").collect()}
