@@ -157,8 +157,10 @@ def near_duplicate_links(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 def _links(sketched: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     classes = sketched.where("content is not null").groupBy("content", "size").agg(F.min("id").alias("id"), F.first("print").alias("print"))
     banded = classes.select("id", "size", F.explode(_bands(F.col("print"))).alias("band"))
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    members = banded.join(shared, "band", "left_semi").checkpoint()
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # The text that a large group was copied from agrees with most of the group, so it has the most company.
+    company = F.sum("n").over(Window.partitionBy("id"))
+    members = banded.join(shared, "band").select("band", "id", "size", company.alias("company")).checkpoint()
     # Every task of a checkpoint writes a file; pairs are small, so few tasks write them.
     tasks = tasks_for(members)
     # Only texts that share a band are looked at again.
@@ -202,9 +204,9 @@ def _links(sketched: DataFrame, texts: DataFrame, similarity: float) -> DataFram
             rare = _sharing_rare_shingles(mixed.join(crowded, "band", "left_semi").select("id", "size", "group").distinct(), sets, similarity)
             one = mixed = mixed.join(crowded, "band", "left_anti")
         else:
-            # At first bands of the same texts have the same leader, which saves comparisons;
-            # then each has its own, so that texts unlike the first leader soon hang together too.
-            rank = F.xxhash64("id", "band", F.lit(turn)) if turn else F.xxhash64("id")
+            # At first the text with the most company leads all its bands, which joins what was copied from it
+            # and saves comparisons; then each band has its own leader, so that texts unlike the first hang together too.
+            rank = F.xxhash64("id", "band", F.lit(turn)) if turn else -F.col("company")
             first = F.min(F.struct(rank.alias("order"), "id", "size", "group"))
             one = mixed.groupBy("band").agg(first.alias("leader")).select("band", "leader.*")
         src = one.select("band", F.col("id").alias("src"), F.col("size").alias("m"), "group")
@@ -214,7 +216,7 @@ def _links(sketched: DataFrame, texts: DataFrame, similarity: float) -> DataFram
         found = links if found is None else found.unionByName(links)
         if turn < LEADER_TURNS:
             groups = connected_components(found).select(F.col("node").alias("id"), "component")
-            placed = members.join(groups, "id", "left").select("band", "id", "size", F.coalesce("component", "id").alias("group")).checkpoint()
+            placed = members.join(groups, "id", "left").select("band", "id", "size", "company", F.coalesce("component", "id").alias("group")).checkpoint()
     return found
 
 

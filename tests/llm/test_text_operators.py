@@ -244,6 +244,36 @@ def test_crowds_of_half_alike_texts_are_not_compared_pair_by_pair(spark):
     assert {r.node: r.component for r in fingerprints.near_duplicate_groups(docs).collect()} == groups
 
 
+def test_copies_of_one_text_leave_few_pairs_to_compare(spark, monkeypatch):
+    """Made-up texts: one of 150 words and many copies of it, each with one to six words changed."""
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(150)]
+    texts = {400: " ".join(base)}
+    for i in range(400):
+        words = list(base)
+        for place in rng.sample(range(150), rng.randint(1, 6)):
+            words[place] = f"x{rng.randrange(10**6)}"
+        texts[i] = " ".join(words)
+    sets = {i: set(fingerprints.shingle_hashes(t).tolist()) for i, t in texts.items()}
+    groups = {i: i for i in texts}
+    for a in sorted(texts):
+        for b in range(a):
+            if groups[a] != groups[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((groups[a], groups[b]))
+                groups = {i: low if g == high else g for i, g in groups.items()}
+    pairs, sharing = [], fingerprints._sharing_rare_shingles
+
+    def counted(*args):
+        found = sharing(*args)
+        pairs.append(found.count())
+        return found
+
+    monkeypatch.setattr(fingerprints, "_sharing_rare_shingles", counted)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.node: r.component for r in fingerprints.near_duplicate_groups(docs).collect()} == groups
+    assert len(set(groups.values())) > 100 and sum(pairs) < len(texts)
+
+
 def test_cuts_are_drawn_with_their_probabilities(spark):
     sampler = subwords.PieceSampler(queries.tokenizer_file(queries.PIECE_MODEL), 1.0)
     pieces = {p.decode(): w for p, w in zip(sampler.content.to_pylist(), sampler.weights) if w > 1e-8}
